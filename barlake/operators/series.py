@@ -201,3 +201,16 @@ def theme_breadth(members: DataFrame, changes: DataFrame) -> DataFrame:
         (F.col("avgdiff") - prev_avg).alias("chgdiff"),
     )
     return out
+
+
+def stack_series(*frames: DataFrame) -> DataFrame:
+    """Row-wise stack of (series, dt, close) frames; repeated dates stay.
+
+    This is a union by column name, not a join on dates: a date missing in
+    one series is simply absent there.
+    """
+    out = None
+    for f in frames:
+        part = f.select("series", "dt", "close")
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out

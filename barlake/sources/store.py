@@ -91,6 +91,8 @@ def upsert(
     batch = latest_per_key(batch, keys, order_col)
     if existing is None:
         merged = batch
+    elif not partition_cols:
+        merged = latest_per_key(existing.select(*batch.columns).unionByName(batch), keys, order_col)
     else:
         existing = existing.select(*batch.columns)
         moved = existing.join(batch.select(*keys), keys, "left_semi").select(*partition_cols)
@@ -99,18 +101,23 @@ def upsert(
         merged = latest_per_key(old.unionByName(batch), keys, order_col)
     renumber(merged).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
     staged = spark.read.parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    writer = staged.write.mode("overwrite")
+    if partition_cols:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 
-def quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected feed rows with their ``reject_reason``."""
-    rejects.write.mode("append").parquet(path)
+def quarantine(rejects: DataFrame, path: str, key: str = "seq") -> None:
+    """Append rejected feed rows with their ``reject_reason``.
+
+    Rows already quarantined (same ``key``) are not appended again, so a
+    repeated load leaves the quarantine unchanged.
+    """
+    spark = rejects.sparkSession
+    existing = read_if_exists(spark, path)
+    new = rejects if existing is None else rejects.join(existing.select(key), key, "left_anti")
+    new.write.mode("append").parquet(path)
 
 
 def replace_range(
