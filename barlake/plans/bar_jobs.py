@@ -299,3 +299,27 @@ def bar_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per instrument and instruments per market of the daily load."""
     return audits.load_summary(daily(spark, data_dir))
+
+
+def daily_bars_to_database(spark: SparkSession, data_dir: str, url: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the daily bar table into per-market database tables and read it back.
+
+    The cleaned bars are staged once as Parquet, so each per-market insert
+    reads the staged copy instead of recomputing the cleaning.  Inserts are
+    batched; the read-back splits each table by ``day_num`` into parallel
+    range reads.  Without ``url`` an embedded in-process database is used.
+    """
+    from barlake.sources import jdbc
+
+    out = out_dir or new_run_dir(spark, "daily_bars_to_database")
+    db = url or jdbc.embedded_url()
+    routed = daily(spark, data_dir).withColumn("target_table", target_table("day"))
+    routed.write.mode("overwrite").partitionBy("target_table").parquet(f"{out}/staged")
+    staged = spark.read.parquet(f"{out}/staged")
+    tables = [f"stock_day_{m}" for m in (*MARKET_TABLES.values(), CATCH_ALL)]
+    jdbc.write_routed(staged, db, "target_table", tables)
+    back = None
+    for t in tables:
+        part = jdbc.read_table(spark, db, t, partition_column="day_num")
+        back = part if back is None else back.unionByName(part)
+    return back.select(*B.bar_columns("day_num"))

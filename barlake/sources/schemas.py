@@ -8,11 +8,8 @@ inference pass over the files and a stable plan when files change.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
-
-def _ddl(*parts: str) -> StructType:
-    return StructType.fromDDL(", ".join(parts))
+def _ddl(*parts: str) -> str:
+    return ", ".join(parts)
 
 
 def _strings(*names: str) -> str:
@@ -55,7 +52,8 @@ TICK_FIELDS = (
     "change_sign", "trade_strength", "session_type", "market_phase", "time_to_open",
 )
 
-SCHEMAS: dict[str, StructType] = {
+# DDL strings, accepted by ``spark.read.schema`` and ``readStream.schema``.
+SCHEMAS: dict[str, str] = {
     "instruments": _ddl(
         "stock_code string, stock_name string, market_type string, listed_on date, lot_size int"
     ),
