@@ -64,6 +64,7 @@ def conform_bar_feed(feed: DataFrame) -> DataFrame:
     typed = feed.select(
         "seq",
         "fetched_at",
+        "page_no",
         clean_text("period").alias("period"),
         clean_text("market_type").alias("market_type"),
         code.alias("stock_code"),
