@@ -79,39 +79,21 @@ def bar_start(ts: Column, minutes: int) -> Column:
 def tick_minute_bars(tr: DataFrame, intervals: tuple[int, ...] = (5, 30)) -> DataFrame:
     """OHLCV bars per code for each interval, labelled by bucket start.
 
-    Ticks are aggregated once into the finest interval; coarser intervals
-    that are multiples of it are rolled up from those partial bars (first
-    and last are carried with their ordering key), so the tick table is
-    scanned and shuffled once whatever the number of intervals (the
-    repeated partial-bar subplan is shared through exchange reuse).
+    Each tick is expanded into one (interval, bucket) pair per interval and
+    all bars are built by a single partial aggregation, so the tick table
+    is scanned and shuffled once whatever the number of intervals; the
+    expansion is combined away map-side before the shuffle.
     """
-    base = min(intervals)
-    fine = tr.groupBy("stock_code", bar_start(F.col("event_ts"), base).alias("bar_start")).agg(
-        F.min(_order()).alias("_first"),
-        F.max(_order()).alias("_last"),
-        *_first_last(_order()),
-        F.count(F.lit(1)).alias("trade_count"),
-    )
-    cols = ["stock_code", "interval_min", "bar_start", "open_price", "high_price",
-            "low_price", "close_price", "volume", "trade_count"]
-    out = None
-    for minutes in intervals:
-        if minutes == base:
-            part = fine.withColumn("interval_min", F.lit(minutes))
-        else:
-            if minutes % base:
-                raise ValueError(f"interval {minutes} is not a multiple of {base}")
-            part = fine.groupBy("stock_code", bar_start(F.col("bar_start"), minutes).alias("bar_start")).agg(
-                F.min_by("open_price", F.col("_first")).alias("open_price"),
-                F.max("high_price").alias("high_price"),
-                F.min("low_price").alias("low_price"),
-                F.max_by("close_price", F.col("_last")).alias("close_price"),
-                F.sum("volume").alias("volume"),
-                F.sum("trade_count").alias("trade_count"),
-            ).withColumn("interval_min", F.lit(minutes))
-        part = part.select(*cols)
-        out = part if out is None else out.unionByName(part)
-    return out
+    buckets = F.explode(
+        F.array(*[
+            F.struct(F.lit(m).alias("interval_min"), bar_start(F.col("event_ts"), m).alias("bar_start"))
+            for m in intervals
+        ])
+    ).alias("_b")
+    expanded = tr.select("stock_code", "event_ts", "seq", "price", "qty", buckets)
+    return expanded.groupBy(
+        "stock_code", F.col("_b.interval_min").alias("interval_min"), F.col("_b.bar_start").alias("bar_start")
+    ).agg(*_first_last(_order()), F.count(F.lit(1)).alias("trade_count"))
 
 
 def duplicate_tick_audit(ticks: DataFrame) -> DataFrame:
