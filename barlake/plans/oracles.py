@@ -254,3 +254,120 @@ FROM order_notices
 SERIES_STACK_SQL = """
 SELECT series, dt, close FROM series_quotes WHERE dt >= DATE '2021-01-01'
 """
+
+
+def _abs0(expr: str) -> str:
+    return f"CASE WHEN {expr} = '' THEN 0::BIGINT ELSE abs({_int(expr)}) END"
+
+
+_MINUTE_BARS = f"""
+WITH m AS (
+    SELECT seq, interval_min, {_t('market_type')} AS market_type, {_t('stock_code')} AS stock_code,
+           {_t('conclusion_time')} AS ct,
+           {_abs0(_t('open_price'))} AS open_price, {_abs0(_t('high_price'))} AS high_price,
+           {_abs0(_t('low_price'))} AS low_price, {_abs0(_t('close_price'))} AS close_price,
+           {_abs0(f"CASE WHEN {_t('close_price')} = '0' THEN '0' ELSE {_t('volume')} END")} AS volume
+    FROM minute_feed
+),
+timed AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(ct, '[0-9]{{14}}')
+                     AND try_strptime(substr(ct, 1, 8), '%Y%m%d') IS NOT NULL
+                     AND try_cast(substr(ct, 9, 2) AS INT) < 24 AND try_cast(substr(ct, 11, 2) AS INT) < 60
+                     AND try_cast(substr(ct, 13, 2) AS INT) < 60
+                THEN make_timestamp(
+                    (CAST(CAST(try_strptime(substr(ct, 1, 8), '%Y%m%d') AS DATE) - DATE '1970-01-01' AS BIGINT) * 86400
+                     + try_cast(substr(ct, 9, 2) AS BIGINT) * 3600 + try_cast(substr(ct, 11, 2) AS BIGINT) * 60
+                     + try_cast(substr(ct, 13, 2) AS BIGINT) - 32400) * 1000000)
+           END AS conclusion_time
+    FROM m
+),
+winners AS (
+    SELECT * FROM timed
+    WHERE stock_code IS NOT NULL AND stock_code <> '' AND conclusion_time IS NOT NULL
+      AND open_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL
+      AND close_price IS NOT NULL AND volume IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY stock_code, interval_min, conclusion_time ORDER BY seq DESC) = 1
+),
+names AS (
+    SELECT {_t('stock_code')} AS code, nullif({_t('stock_name')}, '') AS stock_name FROM instruments
+),
+minute_bars AS (
+    SELECT w.stock_code, n.stock_name, w.interval_min,
+           CAST(row_number() OVER (PARTITION BY w.market_type, w.stock_code, w.interval_min
+                                   ORDER BY w.conclusion_time DESC) AS INTEGER) AS min_num,
+           w.conclusion_time, w.volume, w.close_price, w.open_price, w.high_price, w.low_price, w.market_type
+    FROM winners w LEFT JOIN names n ON n.code = w.stock_code
+)"""
+
+MINUTE_BAR_LOAD_SQL = _MINUTE_BARS + """
+SELECT * FROM minute_bars
+"""
+
+LATEST_MINUTE_BARS_SQL = _MINUTE_BARS + """
+SELECT * FROM minute_bars WHERE interval_min = 5 AND min_num <= 78
+"""
+
+PRICE_EXTREMES_SQL = _DAILY_BARS + """,
+ext AS (
+    SELECT stock_code, dt, close_price,
+           max(high_price) OVER w AS high_250,
+           min(low_price) OVER w AS low_250,
+           max(high_price) OVER y AS ytd_high, min(low_price) OVER y AS ytd_low,
+           list(struct_pack(h := high_price, l := low_price, d := dt)) OVER w AS win
+    FROM daily_bars
+    WINDOW w AS (PARTITION BY stock_code ORDER BY dt ROWS BETWEEN 249 PRECEDING AND CURRENT ROW),
+           y AS (PARTITION BY stock_code, year(dt) ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT stock_code, dt, high_250,
+       list_max(list_transform(list_filter(win, lambda x: x.h = high_250), lambda x: x.d)) AS high_250_date,
+       low_250,
+       list_max(list_transform(list_filter(win, lambda x: x.l = low_250), lambda x: x.d)) AS low_250_date,
+       CASE WHEN high_250 <> 0 THEN 100.0::DOUBLE * CAST(close_price - high_250 AS DOUBLE) / CAST(high_250 AS DOUBLE) END
+           AS high_ratio_250,
+       CASE WHEN low_250 <> 0 THEN 100.0::DOUBLE * CAST(close_price - low_250 AS DOUBLE) / CAST(low_250 AS DOUBLE) END
+           AS low_ratio_250,
+       ytd_high, ytd_low
+FROM ext
+"""
+
+THEME_BREADTH_SQL = _DAILY_BARS + _CHANGES + """,
+members AS (
+    SELECT DISTINCT ON (tmid, stock_code) tmid, stock_code FROM theme_members
+),
+theme_names AS (
+    SELECT tmid, min(tmcode) AS tmcode, min(tmname) AS tmname FROM theme_members GROUP BY tmid
+),
+per_day AS (
+    SELECT m.tmid, c.dt, CAST(count(*) AS INTEGER) AS totcnt,
+           CAST(count(*) FILTER (WHERE c.change_rate > 0) AS INTEGER) AS upcnt,
+           CAST(count(*) FILTER (WHERE c.change_rate < 0) AS INTEGER) AS dncnt,
+           avg(c.change_rate) AS avgdiff, sum(c.volume) AS vol
+    FROM members m JOIN price_changes c ON c.stock_code = m.stock_code
+    WHERE c.change_rate IS NOT NULL
+    GROUP BY m.tmid, c.dt
+)
+SELECT p.tmid, n.tmcode, n.tmname, p.dt, p.totcnt, p.upcnt, p.dncnt,
+       100.0::DOUBLE * p.upcnt / p.totcnt AS uprate,
+       CASE WHEN lag(p.vol) OVER w <> 0
+            THEN 100.0::DOUBLE * CAST(p.vol - lag(p.vol) OVER w AS DOUBLE) / CAST(lag(p.vol) OVER w AS DOUBLE) END
+           AS diff_vol,
+       p.avgdiff, p.avgdiff - lag(p.avgdiff) OVER w AS chgdiff
+FROM per_day p JOIN theme_names n USING (tmid)
+WINDOW w AS (PARTITION BY p.tmid ORDER BY p.dt)
+"""
+
+HEAVY_HITTER_CODES_SQL = _TRADES + """,
+counts AS (SELECT dt, stock_code, count(*) AS n FROM tr GROUP BY dt, stock_code),
+totals AS (SELECT dt, sum(n) AS total FROM counts GROUP BY dt)
+SELECT c.dt, c.stock_code, c.n::BIGINT AS est_count
+FROM counts c JOIN totals t USING (dt)
+WHERE c.n > t.total * 0.01
+"""
+
+APPROX_DISTINCT_CODES_PER_MINUTE_SQL = _TRADES + """
+SELECT make_timestamp(CAST(floor((event_us + 32400000000) / 60000000) * 60000000 - 32400000000 AS BIGINT))
+           AS minute_start,
+       count(*)::BIGINT AS n_trades, count(DISTINCT stock_code)::BIGINT AS est_codes
+FROM tr GROUP BY 1
+"""
