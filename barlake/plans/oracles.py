@@ -371,3 +371,134 @@ SELECT make_timestamp(CAST(floor((event_us + 32400000000) / 60000000) * 60000000
        count(*)::BIGINT AS n_trades, count(DISTINCT stock_code)::BIGINT AS est_codes
 FROM tr GROUP BY 1
 """
+
+
+def _period_bars(period: str, num_col: str) -> str:
+    """The typed bar table of one period, as the CTE ``period_bars``."""
+    return f"""
+WITH {_CONFORMED_BARS.strip()},
+winners AS (
+    SELECT * FROM rejects
+    WHERE period = '{period}' AND (reason IS NULL OR reason = 'code_too_long')
+    QUALIFY row_number() OVER (PARTITION BY stock_code, dt ORDER BY seq DESC) = 1
+),
+names AS (
+    SELECT {_t('stock_code')} AS code, nullif({_t('stock_name')}, '') AS stock_name FROM instruments
+),
+period_bars AS (
+    SELECT w.stock_code, n.stock_name, w.market_type,
+           CAST(row_number() OVER (PARTITION BY w.market_type, w.stock_code ORDER BY w.dt DESC) AS INTEGER)
+               AS {num_col},
+           w.dt, w.volume, w.trading_value, w.close_price, w.open_price, w.high_price, w.low_price
+    FROM winners w LEFT JOIN names n ON n.code = w.stock_code
+)"""
+
+
+WEEKLY_BAR_LOAD_SQL = _period_bars("week", "week_num") + "\nSELECT * FROM period_bars\n"
+MONTHLY_BAR_LOAD_SQL = _period_bars("month", "month_num") + "\nSELECT * FROM period_bars\n"
+
+MINUTE_TO_DAILY_ROLLUP_SQL = _MINUTE_BARS + """
+SELECT stock_code,
+       DATE '1970-01-01' + CAST(floor((epoch_us(conclusion_time) + 32400000000) / 86400000000) AS INTEGER) AS dt,
+       arg_min(open_price, conclusion_time) AS open_price, max(high_price) AS high_price,
+       min(low_price) AS low_price, arg_max(close_price, conclusion_time) AS close_price,
+       sum(volume)::BIGINT AS volume, CAST(count(*) AS INTEGER) AS n_bars
+FROM minute_bars WHERE interval_min = 5
+GROUP BY 1, 2
+"""
+
+THIRTY_FROM_FIVE_MINUTE_SQL = _MINUTE_BARS + """,
+b AS (
+    SELECT *, epoch_us(conclusion_time) + 32400000000 AS local_us FROM minute_bars WHERE interval_min = 5
+)
+SELECT stock_code,
+       make_timestamp(CAST(floor(local_us / 86400000000) * 86400000000
+                           + ceil((local_us - floor(local_us / 86400000000) * 86400000000) / 1800000000) * 1800000000
+                           - 32400000000 AS BIGINT)) AS bar_end,
+       arg_min(open_price, conclusion_time) AS open_price, max(high_price) AS high_price,
+       min(low_price) AS low_price, arg_max(close_price, conclusion_time) AS close_price,
+       sum(volume)::BIGINT AS volume, CAST(count(*) AS INTEGER) AS n_bars
+FROM b GROUP BY 1, 2
+"""
+
+BAR_ROLLUP_RECONCILIATION_SQL = _DAILY_BARS + """,
+rolled AS (
+    SELECT stock_code, min(dt) AS dt, arg_min(open_price, dt) AS open_price, max(high_price) AS high_price,
+           min(low_price) AS low_price, arg_max(close_price, dt) AS close_price, sum(volume) AS volume
+    FROM daily_bars GROUP BY stock_code, date_trunc('week', dt)
+),
+feed_weeks AS (
+    SELECT stock_code, dt, open_price, high_price, low_price, close_price, volume FROM (
+        SELECT *, row_number() OVER (PARTITION BY stock_code, dt ORDER BY seq DESC) AS _rn
+        FROM rejects WHERE period = 'week' AND (reason IS NULL OR reason = 'code_too_long')
+    ) WHERE _rn = 1
+)
+""" + """SELECT coalesce(f.stock_code, r.stock_code) AS stock_code, coalesce(f.dt, r.dt) AS dt,
+       f.close_price AS feed_close, r.close_price AS rollup_close,
+       f.volume AS feed_volume, r.volume::BIGINT AS rollup_volume,
+       CASE WHEN r.stock_code IS NULL THEN 'feed_only' WHEN f.stock_code IS NULL THEN 'rollup_only'
+            WHEN f.open_price = r.open_price AND f.high_price = r.high_price AND f.low_price = r.low_price
+                 AND f.close_price = r.close_price AND f.volume = r.volume THEN 'match'
+            ELSE 'mismatch' END AS status
+FROM feed_weeks f FULL OUTER JOIN rolled r ON f.stock_code = r.stock_code AND f.dt = r.dt
+"""
+
+PRICE_AS_OF_SQL = _DAILY_BARS + f""",
+requests AS (
+    SELECT {_t('stock_code')} AS stock_code, d AS base_date
+    FROM instruments, (SELECT unnest([DATE '2021-01-03', DATE '2022-07-17', DATE '2024-03-10', DATE '2024-12-29']) AS d)
+)
+SELECT q.stock_code, q.base_date, arg_max(b.dt, b.dt) AS bar_dt, arg_max(b.close_price, b.dt) AS value
+FROM requests q LEFT JOIN daily_bars b ON b.stock_code = q.stock_code AND b.dt <= q.base_date
+GROUP BY q.stock_code, q.base_date
+"""
+
+ADJUSTED_PRICES_SQL = _DAILY_BARS + """,
+actions AS (SELECT DISTINCT stock_code, ex_date, factor FROM corp_actions),
+f AS (
+    SELECT b.stock_code, b.dt,
+           CAST(coalesce(round(product(a.factor::DOUBLE), 8), 1) AS DECIMAL(38, 8)) AS factor
+    FROM daily_bars b LEFT JOIN actions a ON a.stock_code = b.stock_code AND a.ex_date > b.dt
+    GROUP BY b.stock_code, b.dt
+)
+SELECT b.stock_code, b.dt, f.factor,
+       CAST(round(CAST(b.open_price AS DECIMAL(38, 8)) * f.factor, 0) AS BIGINT) AS open_price,
+       CAST(round(CAST(b.high_price AS DECIMAL(38, 8)) * f.factor, 0) AS BIGINT) AS high_price,
+       CAST(round(CAST(b.low_price AS DECIMAL(38, 8)) * f.factor, 0) AS BIGINT) AS low_price,
+       CAST(round(CAST(b.close_price AS DECIMAL(38, 8)) * f.factor, 0) AS BIGINT) AS close_price,
+       CAST(round(CAST(CAST(b.volume AS DOUBLE) / CAST(f.factor AS DOUBLE) AS DECIMAL(38, 8)), 0) AS BIGINT) AS volume
+FROM daily_bars b JOIN f USING (stock_code, dt)
+"""
+
+WATCHLIST_BARS_SQL = _DAILY_BARS + f"""
+SELECT stock_code, dt, close_price, volume FROM daily_bars
+WHERE stock_code IN (SELECT {_t('stock_code')} FROM instruments WHERE {_t('market_type')} = '8')
+"""
+
+UPSERT_BARS_MERGE_SQL = f"""
+WITH {_CONFORMED_BARS.strip()},
+names AS (
+    SELECT {_t('stock_code')} AS code, nullif({_t('stock_name')}, '') AS stock_name FROM instruments
+),
+kept AS (
+    SELECT r.*, b.fetched_at FROM rejects r JOIN bar_feed b USING (seq)
+    WHERE r.period = 'day' AND (r.reason IS NULL OR r.reason = 'code_too_long')
+),
+target AS (
+    SELECT * FROM kept WHERE fetched_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+    QUALIFY row_number() OVER (PARTITION BY stock_code, dt ORDER BY seq DESC) = 1
+),
+batch AS (
+    SELECT * FROM kept WHERE fetched_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+    QUALIFY row_number() OVER (PARTITION BY stock_code, dt ORDER BY seq DESC) = 1
+),
+merged AS (
+    SELECT * FROM batch
+    UNION ALL
+    SELECT * FROM target t WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.stock_code = t.stock_code AND b.dt = t.dt)
+)
+SELECT m.stock_code, n.stock_name, m.market_type,
+       CAST(row_number() OVER (PARTITION BY m.market_type, m.stock_code ORDER BY m.dt DESC) AS INTEGER) AS day_num,
+       m.dt, m.volume, m.trading_value, m.close_price, m.open_price, m.high_price, m.low_price
+FROM merged m LEFT JOIN names n ON n.code = m.stock_code
+"""
