@@ -502,3 +502,93 @@ SELECT m.stock_code, n.stock_name, m.market_type,
        m.dt, m.volume, m.trading_value, m.close_price, m.open_price, m.high_price, m.low_price
 FROM merged m LEFT JOIN names n ON n.code = m.stock_code
 """
+
+
+_DEC = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)'"
+
+
+def _dbl(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, {_DEC}) THEN try_cast({expr} AS DOUBLE) END"
+
+
+def _dec(expr: str, p: int, s: int) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, {_DEC}) THEN try_cast({expr} AS DECIMAL({p},{s})) END"
+
+
+def _ymd(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[0-9]{{8}}') THEN CAST(try_strptime({expr}, '%Y%m%d') AS DATE) END"
+
+
+_WARRANT_TEXT = ("stock_code", "issuer", "series_no", "underlying", "right_type", "change_sign", "stock_name",
+                 "lp_name", "lp_name_1", "lp_name_2", "liquidation_flag", "full_margin_flag")
+_WARRANT_DATES = ("expiry", "last_trade_date", "listing_date", "lp_last_supply_date")
+_WARRANT_MAGNITUDES = ("close_price", "ask", "bid", "theoretical_price")
+_WARRANT_SIGNED = ("net_change", "volume", "trading_value", "prev_volume", "days_left")
+_WARRANT_DOUBLES = ("change_rate", "volume_ratio", "parity", "gearing", "breakeven_rate", "capital_fulcrum",
+                    "implied_vol", "delta", "leverage", "strike", "conversion_ratio", "lp_holding_ratio",
+                    "breakeven_point", "disparity_rate")
+_WARRANT_ALL = _WARRANT_TEXT + _WARRANT_DATES + _WARRANT_MAGNITUDES + _WARRANT_SIGNED + _WARRANT_DOUBLES
+
+WARRANT_QUOTES_TYPED_SQL = "SELECT seq, snapshot_date, " + ", ".join(
+    [f"nullif({_t(c)}, '') AS {c}" for c in _WARRANT_TEXT]
+    + [f"{_ymd(_t(c))} AS {c}" for c in _WARRANT_DATES]
+    + [f"abs({_int(_t(c))}) AS {c}" for c in _WARRANT_MAGNITUDES]
+    + [f"{_int(_t(c))} AS {c}" for c in _WARRANT_SIGNED]
+    + [f"{_dbl(_t(c))} AS {c}" for c in _WARRANT_DOUBLES]
+) + " FROM warrant_quotes\n"
+
+_WARRANT_ROWS = "WITH rows AS (\n    SELECT seq, snapshot_date, " + ", ".join(
+    f"{_t(c)} AS {c}" for c in _WARRANT_ALL
+) + """
+    FROM warrant_quotes
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, trim(stock_code, ' ' || chr(9)) ORDER BY seq DESC) = 1
+),
+latest AS (
+    SELECT * FROM rows WHERE snapshot_date = (SELECT max(snapshot_date) FROM rows)
+)"""
+
+WARRANT_SEARCH_SQL = _WARRANT_ROWS + f"""
+SELECT snapshot_date, stock_code, stock_name, issuer, underlying, right_type, {_ymd('expiry')} AS expiry,
+       abs({_int('close_price')}) AS close_price, abs({_int('volume')}) AS volume
+FROM rows WHERE issuer = '누리증권' AND underlying = 'KOSPI200' AND right_type = '1'
+"""
+
+EXPIRY_SCREEN_SQL = _WARRANT_ROWS + f"""
+SELECT stock_code, stock_name, issuer, underlying, right_type, expiry, {_int('volume')} AS volume
+FROM latest WHERE expiry = '20250109' AND {_int('volume')} > 10000
+"""
+
+WARRANT_SORT_TOP_SQL = _WARRANT_ROWS + f""",
+keyed AS (SELECT stock_code, stock_name, {_dec('trading_value', 20, 2)} AS sort_value FROM latest)
+SELECT CAST(row_number() OVER (ORDER BY sort_value DESC NULLS LAST, stock_code) AS INTEGER) AS sort_rank,
+       stock_code, stock_name, sort_value
+FROM keyed
+QUALIFY sort_rank <= 100
+"""
+
+WARRANT_MOVER_RANKING_SQL = _WARRANT_ROWS + f""",
+live AS (
+    SELECT *, {_dec('change_rate', 10, 2)} AS rate FROM rows
+    WHERE NOT coalesce({_int('days_left')} <= 0, false) AND {_dec('change_rate', 10, 2)} IS NOT NULL
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY snapshot_date ORDER BY rate DESC, stock_code) AS INTEGER) AS rank
+    FROM live
+)
+SELECT snapshot_date, rank, stock_code, stock_name, abs({_int('close_price')}) AS close_price, change_sign,
+       {_int('net_change')} AS net_change, rate AS change_rate, coalesce({_int('volume')}, 0) AS volume,
+       coalesce({_int('trading_value')}, 0) AS trading_value
+FROM ranked WHERE coalesce({_int('trading_value')}, 0) > 0
+"""
+
+WARRANT_SCREEN_REPORT_SQL = _WARRANT_ROWS + f""",
+kept AS (
+    SELECT * FROM latest
+    WHERE upper(underlying) = 'KOSPI200' AND upper(issuer) IN ('누리증권', '하늘투자')
+      AND substr(expiry, 1, 6) IN ('202501', '202502', '202503') AND {_int('volume')} > 0
+)
+SELECT CAST(row_number() OVER (ORDER BY coalesce({_int('trading_value')}, 0) DESC, stock_code) AS INTEGER) AS sort_rank,
+       stock_code, stock_name, issuer, series_no, underlying, right_type, substr(expiry, 1, 6) AS expiry, strike,
+       close_price, theoretical_price, change_sign, net_change, change_rate, {_int('volume')} AS volume
+FROM kept
+"""
