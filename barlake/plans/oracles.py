@@ -592,3 +592,149 @@ SELECT CAST(row_number() OVER (ORDER BY coalesce({_int('trading_value')}, 0) DES
        close_price, theoretical_price, change_sign, net_change, change_rate, {_int('volume')} AS volume
 FROM kept
 """
+
+
+_FUND_INT = (
+    "settlement_month", "capital", "listed_stock", "market_capitalization", "market_capitalization_weight",
+    "substitute_price", "earnings_per_share", "bookvalue_per_share", "turnover", "business_profit", "net_profit",
+    "high_price_250", "low_price_250", "open_price", "high_price", "low_price", "upper_limit_price",
+    "lower_limit_price", "estimated_settlement_price", "estimated_settlement_amount", "close_price",
+    "contrast_symbol", "net_change", "volume", "outstanding_stock",
+)
+_FUND_DOUBLE = (
+    "face_value", "credit_ratio", "record_high", "record_low", "foreigner_burnout_rate", "price_earnings_ratio",
+    "return_on_equity", "price_on_book_value_ratio", "enterprise_value", "high_price_ratio_250",
+    "low_price_ratio_250", "fluctuation_rate", "trade_contrast", "distribution_ratio",
+)
+_FUND_TEXT = ("high_price_date_250", "low_price_date_250", "face_value_unit")
+
+
+def _unsigned(col: str, kind: str, keep_sign: bool) -> str:
+    t = _t(col)
+    after_plus = f"ltrim({t}, '+')"
+    body = f"ltrim({after_plus}, '-')"
+    if kind == "BIGINT":
+        parsed = f"CASE WHEN regexp_full_match({body}, '\\+?[0-9]+') THEN try_cast({body} AS BIGINT) END"
+    else:
+        parsed = (f"CASE WHEN regexp_full_match({body}, '\\+?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+                  f"THEN try_cast({body} AS DOUBLE) END")
+    if keep_sign:
+        parsed = f"CASE WHEN starts_with({after_plus}, '-') THEN -({parsed}) ELSE {parsed} END"
+    return f"CASE WHEN {t} = '' THEN CAST(0 AS {kind}) ELSE {parsed} END"
+
+
+def _fund_typed(keep_sign: bool) -> str:
+    cols = [f"{_t('stock_code')} AS stock_code", f"{_t('stock_name')} AS stock_name"]
+    cols += [f"{_unsigned(c, 'BIGINT', keep_sign)} AS {c}" for c in _FUND_INT]
+    cols += [f"{_unsigned(c, 'DOUBLE', keep_sign)} AS {c}" for c in _FUND_DOUBLE]
+    cols += [f"{_int(_t('standard_price'))} AS standard_price"]
+    cols += [f"{_t(c)} AS {c}" for c in _FUND_TEXT]
+    cols += [f"{_t('market_type')} AS market_type"]
+    checks = " AND ".join(f"{c} IS NOT NULL" for c in (*_FUND_INT, *_FUND_DOUBLE, "standard_price"))
+    return f"""
+WITH typed AS (
+    SELECT seq, run_date, {', '.join(cols)} FROM fundamentals_feed
+),
+kept AS (
+    SELECT * FROM typed WHERE stock_code IS NOT NULL AND stock_code <> '' AND {checks}
+)"""
+
+
+_SNAPSHOT_COLS = ", ".join(["stock_code", "stock_name", *_FUND_INT, *_FUND_DOUBLE, "standard_price", *_FUND_TEXT,
+                            "market_type", "run_date AS dt"])
+
+FUNDAMENTALS_SNAPSHOT_LOAD_SQL = _fund_typed(False) + f"""
+SELECT {_SNAPSHOT_COLS} FROM kept
+QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY seq DESC) = 1
+"""
+
+# The exported report holds exactly the snapshot's rows and values.
+FUNDAMENTALS_REPORT_EXPORT_SQL = FUNDAMENTALS_SNAPSHOT_LOAD_SQL
+
+FUNDAMENTALS_HISTORY_SQL = _fund_typed(True) + """
+SELECT stock_code, run_date, market_type, close_price, market_capitalization, listed_stock, earnings_per_share,
+       business_profit, net_profit, net_change, price_earnings_ratio, return_on_equity
+FROM kept
+QUALIFY row_number() OVER (PARTITION BY stock_code, run_date ORDER BY seq DESC) = 1
+"""
+
+INSTRUMENT_UNIVERSE_SQL = f"""
+WITH latest AS (
+    SELECT * FROM market_lists m
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM market_lists x WHERE x.market_type = m.market_type)
+),
+lists AS (
+    SELECT market_type, list_id,
+           list_filter(list_transform(list_slice(string_split(code_list, ';'), 1, len(string_split(code_list, ';')) - 1),
+                                      lambda t: trim(t, {_PAD})), lambda t: t <> '') AS codes
+    FROM latest
+),
+tokens AS (
+    SELECT market_type, list_id, unnest(codes) AS stock_code, generate_subscripts(codes, 1) AS pos FROM lists
+),
+numbered AS (
+    SELECT {_t('market_type')} AS market_type,
+           CAST(row_number() OVER (PARTITION BY market_type ORDER BY list_id, pos) AS INTEGER) AS ordinal, stock_code
+    FROM tokens
+),
+named AS (
+    SELECT n.*, nullif({_t('i.stock_name')}, '') AS stock_name
+    FROM numbered n LEFT JOIN instruments i ON {_t('i.stock_code')} = n.stock_code
+)
+SELECT market_type, ordinal, stock_code, stock_name FROM named
+WHERE (market_type <> '3'
+       OR ((starts_with(stock_name, '누리') OR starts_with(stock_name, '하늘')) AND contains(stock_name, 'KOSPI200')))
+  AND ordinal >= 1
+"""
+
+
+def _hhmmss_secs(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{6}}') AND try_cast(substr({expr}, 1, 2) AS INT) < 24 "
+            f"AND try_cast(substr({expr}, 3, 2) AS INT) < 60 AND try_cast(substr({expr}, 5, 2) AS INT) < 60 "
+            f"THEN try_cast(substr({expr}, 1, 2) AS BIGINT) * 3600 + try_cast(substr({expr}, 3, 2) AS BIGINT) * 60 "
+            f"+ try_cast(substr({expr}, 5, 2) AS BIGINT) END")
+
+
+def _event_ts() -> str:
+    day = f"CAST(floor((epoch_us(recv_ts) + {_OFFSET_US}) / {_DAY_US}) AS BIGINT)"
+    return f"make_timestamp({day} * {_DAY_US} + ({_hhmmss_secs(_t('trade_time'))}) * 1000000 - {_OFFSET_US})"
+
+
+TICK_DECODE_STREAM_SQL = f"""
+SELECT seq, {_t('stock_code')} AS stock_code, real_type, {_event_ts()} AS event_time, recv_ts,
+       abs({_int(_t('price'))}) AS price, {_int(_t('net_change'))} AS net_change,
+       {_dec(_t('change_rate'), 10, 2)} AS change_rate,
+       abs({_int(_t('best_ask'))}) AS best_ask, abs({_int(_t('best_bid'))}) AS best_bid,
+       abs({_int(_t('volume'))}) AS qty,
+       CASE WHEN starts_with({_t('volume')}, '+') THEN 'buy' WHEN starts_with({_t('volume')}, '-') THEN 'sell' END
+           AS side,
+       {_int(_t('cum_volume'))} AS cum_volume, abs({_int(_t('open_price'))}) AS open_price,
+       abs({_int(_t('high_price'))}) AS high_price, abs({_int(_t('low_price'))}) AS low_price
+FROM ticks WHERE real_type IN ('주식체결', '주식우선호가')
+"""
+
+MARKET_STATUS_STREAM_SQL = f"""
+SELECT seq, recv_ts, {_t('market_phase')} AS phase, {_event_ts()} AS status_time,
+       CAST({_hhmmss_secs(_t('time_to_open'))} AS INTEGER) AS seconds_to_open
+FROM ticks WHERE real_type = '장시작시간'
+"""
+
+STREAM_DAILY_BARS_SQL = _TRADES + """
+SELECT stock_code, dt,
+       first(price ORDER BY event_us, seq) AS open_price, max(price) AS high_price,
+       min(price) AS low_price, last(price ORDER BY event_us, seq) AS close_price,
+       sum(qty)::BIGINT AS volume, sum(price * qty)::BIGINT AS trading_value, count(*)::BIGINT AS trade_count
+FROM tr WHERE epoch_us(recv_ts) - event_us <= 14400000000
+GROUP BY stock_code, dt
+"""
+
+STREAM_MINUTE_BARS_SQL = _TRADES + """
+SELECT stock_code,
+       make_timestamp(CAST(floor((event_us + 32400000000) / 300000000) * 300000000 - 32400000000 AS BIGINT))
+           AS bar_start,
+       first(price ORDER BY event_us, seq) AS open_price, max(price) AS high_price,
+       min(price) AS low_price, last(price ORDER BY event_us, seq) AS close_price,
+       sum(qty)::BIGINT AS volume, count(*)::BIGINT AS trade_count
+FROM tr WHERE epoch_us(recv_ts) - event_us <= 600000000
+GROUP BY 1, 2
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+NULL_MARK = "\\N"  # how CSV reports write NULL, as distinct from an empty string
+
 
 def write_csv(
     df: DataFrame,
@@ -17,13 +19,19 @@ def write_csv(
 
     Every task writes its own part file (each with the header), so the
     export is parallel; readers treat the folder as one CSV table.  A sorted
-    input is written in order, part by part.
+    input is written in order, part by part.  NULL is written as ``\\N`` so
+    that it stays distinct from an empty string (written as ``""``).
     """
-    writer = df.write.mode("overwrite").option("header", True).option("encoding", encoding)
+    writer = (
+        df.write.mode("overwrite").option("header", True).option("encoding", encoding)
+        .option("nullValue", NULL_MARK)
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
-    reader = df.sparkSession.read.option("header", True).option("encoding", encoding)
+    reader = (
+        df.sparkSession.read.option("header", True).option("encoding", encoding).option("nullValue", NULL_MARK)
+    )
     if partition_by:
         data_cols = [f for f in schema.fields if f.name not in partition_by]
         part_cols = [schema[c] for c in partition_by]
