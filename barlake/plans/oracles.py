@@ -738,3 +738,74 @@ SELECT stock_code,
 FROM tr WHERE epoch_us(recv_ts) - event_us <= 600000000
 GROUP BY 1, 2
 """
+
+
+LOCATE_SECTION_SQL = """
+WITH pages AS (
+    SELECT doc_id, rcp_no, regexp_extract(body, '(?s)<head>(.*?)</head>', 1) AS head
+    FROM filing_docs WHERE kind = 'main'
+),
+marked AS (
+    SELECT *, CASE WHEN contains(head, '연결재무제표",') THEN '연결재무제표",'
+                   WHEN contains(head, '연 결 재 무 제 표",') THEN '연 결 재 무 제 표",'
+                   WHEN contains(head, '재무제표",') THEN '재무제표",'
+                   WHEN contains(head, '재 무 제 표",') THEN '재 무 제 표",' END AS m
+    FROM pages
+)
+SELECT doc_id, rcp_no, CASE WHEN m IS NOT NULL THEN left(m, length(m) - 2) END AS marker,
+       CASE WHEN m IS NOT NULL THEN split_part(head, m, 2) END AS section,
+       CASE WHEN m IS NULL THEN 'no_section' ELSE 'ok' END AS status
+FROM marked
+"""
+
+VIEWER_REFERENCE_SQL = """
+WITH sections AS (""" + LOCATE_SECTION_SQL + """),
+calls AS (
+    SELECT doc_id, rcp_no, section, split_part(section, 'cnt++', 1) AS before FROM sections
+),
+parts AS (
+    SELECT *, contains(before, 'viewDoc(') AS has_call,
+           list_transform(string_split(split_part(split_part(before, 'viewDoc(', 2), ')', 1), ', '),
+                          lambda p: substr(p, 2, length(p) - 2)) AS pieces
+    FROM calls
+),
+fields AS (
+    SELECT doc_id, rcp_no, section,
+           CASE WHEN section IS NOT NULL AND has_call THEN pieces[1] END AS rcp_ref,
+           CASE WHEN section IS NOT NULL AND has_call THEN pieces[2] END AS dcm_no,
+           CASE WHEN section IS NOT NULL AND has_call THEN pieces[3] END AS ele_id,
+           CASE WHEN section IS NOT NULL AND has_call THEN pieces[4] END AS "offset",
+           CASE WHEN section IS NOT NULL AND has_call THEN pieces[5] END AS length
+    FROM parts
+)
+SELECT doc_id, rcp_no, rcp_ref, dcm_no, ele_id, "offset", length,
+       'https://filings.example.invalid/viewer.do?rcpNo=' || rcp_ref || '&dcmNo=' || dcm_no || '&eleId=' || ele_id
+           AS viewer_url,
+       CASE WHEN section IS NULL THEN 'no_section' WHEN rcp_ref IS NULL THEN 'no_call' ELSE 'ok' END AS status
+FROM fields
+"""
+
+LOCATE_BALANCE_SHEET_SQL = """
+WITH pages AS (
+    SELECT doc_id, rcp_no, regexp_extract(body, '(?s)<body>(.*?)</body>', 1) AS b
+    FROM filing_docs WHERE kind = 'viewer'
+),
+marked AS (
+    SELECT *, CASE WHEN contains(b, '재 무 상 태 표') THEN '재 무 상 태 표'
+                   WHEN contains(b, '재무상태표') THEN '재무상태표' END AS marker
+    FROM pages
+),
+frag AS (
+    SELECT *, CASE WHEN marker IS NOT NULL THEN split_part(b, marker, 2) END AS fragment FROM marked
+)
+SELECT doc_id, rcp_no, marker,
+       CASE WHEN regexp_matches(fragment, '<\\w+[^>]*\\balign\\s*=\\s*["'']?RIGHT\\b')
+            THEN trim(regexp_replace(regexp_extract(fragment,
+                     '(?s)<\\w+[^>]*\\balign\\s*=\\s*["'']?RIGHT\\b["'']?[^>]*>(.*?)</', 1), '<[^>]*>', '', 'g'),
+                      ' ' || chr(9) || chr(13) || chr(10)) END AS unit_text,
+       CASE WHEN marker IS NOT NULL THEN CAST(len(regexp_extract_all(fragment, '(?i)<table\\b')) AS INTEGER) END
+           AS n_tables,
+       CASE WHEN marker IS NULL THEN 'no_marker'
+            WHEN len(regexp_extract_all(fragment, '(?i)<table\\b')) >= 2 THEN 'ok' ELSE 'no_table' END AS status
+FROM frag
+"""

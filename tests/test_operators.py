@@ -176,3 +176,15 @@ def test_position_state_machine():
     assert step(False, False, "", "+매수", "0")[0] == "reject"
     assert step(True, False, "1", "+매수", "")[0] == "ignore"
     assert step(True, False, "1", "정정", "1") == ("ignore", True, False)
+
+
+def test_row_cells_exact_id_and_missing(spark):
+    page = (
+        '<table><tr id="grid_r100"><td>wrong</td></tr>'
+        "<tr id='grid_r10' class=x><th>h</th><td> 1.5 </td><td></td><td><b>2</b></td></tr>"
+        '<tr id="grid_r10"><td>second</td></tr></table>'
+    )
+    pages = spark.createDataFrame([(1, "A", page), (2, "B", "<table><tr id=grid_r9><td>x</td></tr></table>")],
+                                  "doc_id bigint, stock_code string, body string")
+    got = sorted(tuple(r) for r in FI.row_cells(pages, "grid_r10").collect())
+    assert got == [(1, "A", 1, "1.5", "ok"), (1, "A", 2, None, "ok"), (1, "A", 3, "2", "ok"), (2, "B", 0, None, "missing")]
