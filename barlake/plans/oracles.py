@@ -809,3 +809,8 @@ SELECT doc_id, rcp_no, marker,
             WHEN len(regexp_extract_all(fragment, '(?i)<table\\b')) >= 2 THEN 'ok' ELSE 'no_table' END AS status
 FROM frag
 """
+
+
+# The database round trip and the partitioned table scan return the daily bar table.
+DAILY_BARS_TO_DATABASE_SQL = DAILY_BAR_LOAD_SQL
+DATABASE_TABLE_SCAN_SQL = DAILY_BAR_LOAD_SQL

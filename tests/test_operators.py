@@ -188,3 +188,17 @@ def test_row_cells_exact_id_and_missing(spark):
                                   "doc_id bigint, stock_code string, body string")
     got = sorted(tuple(r) for r in FI.row_cells(pages, "grid_r10").collect())
     assert got == [(1, "A", 1, "1.5", "ok"), (1, "A", 2, None, "ok"), (1, "A", 3, "2", "ok"), (2, "B", 0, None, "missing")]
+
+
+def test_grouped_rank_matches_window(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 5).cast("string")).alias("g"),
+        (F.col("id") * 7919 % 3001).alias("v"),
+    )
+    order = [F.col("v").desc()]
+    got = {(r.g, r.v): r.rank for r in global_rank(df, order, "rank", partitions=6, partition_by=["g"]).collect()}
+    want = {(r.g, r.v): r.rank for r in df.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
+    assert got == want

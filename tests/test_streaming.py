@@ -70,3 +70,22 @@ def test_positions_resume_from_checkpoint(spark, sf001, tmp_out):
     once = stream_jobs.order_position_stream(spark, sf001, out_dir=os.path.join(tmp_out, "once"))
     assert resumed.count() == resumed.select("seq").distinct().count() == once.count()
     assert same(spark_rows(resumed), spark_rows(once)) is None
+
+
+def test_positions_equal_sequential_replay(spark, sf001, tmp_out):
+    """The stream's actions equal a plain per-code replay in (recv_ts, seq) order."""
+    from barlake.streaming.notices import step
+
+    got = {r.seq: (r.code, r.action, r.held, r.pending)
+           for r in stream_jobs.order_position_stream(spark, sf001, out_dir=os.path.join(tmp_out, "p")).collect()}
+    notices = read_table(spark, sf001, "order_notices").toPandas()
+    notices = notices[notices["gubun"].str.strip(" \t") == "0"].copy()
+    notices["code"] = notices["stock_code"].str.strip(" \t").str.replace("^A", "", regex=True)
+    want = {}
+    for code, g in notices.sort_values(["recv_ts", "seq"]).groupby("code", sort=False):
+        held = pending = False
+        for seq, side, unfilled in zip(g["seq"], g["side"], g["unfilled"]):
+            u = None if unfilled is None else unfilled.strip(" \t")
+            action, held, pending = step(held, pending, code, (side or "").strip(" \t"), u)
+            want[int(seq)] = (code, action, held, pending)
+    assert got == want
