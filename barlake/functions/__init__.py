@@ -4,7 +4,7 @@ All of them are built from ``pyspark.sql.functions`` so they stay inside
 whole-stage code generation; none needs a Python worker.
 """
 
-from barlake.functions.text import blank_to_null, clean_text, split_list
+from barlake.functions.text import blank_to_null, clean_text, first_item, join_list, split_list
 from barlake.functions.numbers import (
     abs_number,
     decimal_number,
@@ -18,6 +18,8 @@ from barlake.functions.numbers import (
 from barlake.functions.times import (
     EXCHANGE_OFFSET_HOURS,
     event_time,
+    expiry_month,
+    format_yyyymmdd,
     hhmmss_seconds,
     local_date,
     local_day_number,
@@ -29,6 +31,10 @@ __all__ = [
     "blank_to_null",
     "clean_text",
     "split_list",
+    "first_item",
+    "join_list",
+    "expiry_month",
+    "format_yyyymmdd",
     "abs_number",
     "decimal_number",
     "keep_sign_number",

@@ -35,3 +35,14 @@ def split_list(c, sep: str = ";", drop_last: bool = True) -> Column:
     if drop_last:
         parts = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
     return parts
+
+
+def join_list(c, sep: str = ";") -> Column:
+    """Join an array of codes back into a broker list (with the trailing separator)."""
+    arr = _col(c)
+    return F.when(F.size(arr) > 0, F.concat(F.array_join(arr, sep), F.lit(sep))).otherwise(F.lit(""))
+
+
+def first_item(c, sep: str = ";") -> Column:
+    """First element of a ``;``-joined list (the first code of a subscription)."""
+    return F.get(F.split(_col(c), sep, -1), 0)

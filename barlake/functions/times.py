@@ -73,3 +73,13 @@ def local_stamp14(c, offset_hours: int = EXCHANGE_OFFSET_HOURS) -> Column:
     day = F.unix_date(parse_yyyymmdd(F.substring(t, 1, 8)))
     secs = hhmmss_seconds(F.substring(t, 9, 6))
     return F.when(t.rlike(r"^[0-9]{14}$"), _instant(day, secs, offset_hours))
+
+
+def format_yyyymmdd(c) -> Column:
+    """Format a date as ``yyyyMMdd`` text, the form broker requests take."""
+    return F.date_format(_c(c), "yyyyMMdd")
+
+
+def expiry_month(c) -> Column:
+    """The ``yyyyMM`` month of ``yyyyMMdd`` text (its first six characters)."""
+    return F.substring(clean_text(_c(c)), 1, 6)

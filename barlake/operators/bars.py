@@ -224,12 +224,17 @@ def week_start(dt) -> Column:
     return F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int"))
 
 
-def rollup_daily(daily: DataFrame, unit: str) -> DataFrame:
+def rollup_daily(daily: DataFrame, unit: str, start=None, end=None) -> DataFrame:
     """Roll daily bars into ``week`` (Monday to Sunday) or ``month`` bars.
 
     Each bar is labelled by its first trading day; open is the first day's
-    open and close the last day's close.
+    open and close the last day's close.  ``start`` and ``end`` (dates,
+    inclusive) bound the daily bars used; the filter reaches the scan.
     """
+    if start is not None:
+        daily = daily.where(F.col("dt") >= F.lit(start).cast("date"))
+    if end is not None:
+        daily = daily.where(F.col("dt") <= F.lit(end).cast("date"))
     bucket = week_start("dt") if unit == "week" else F.trunc("dt", "month")
     grouped = daily.groupBy("stock_code", bucket.alias("_bucket")).agg(
         F.min("dt").alias("dt"),
@@ -268,3 +273,18 @@ def rollup_minutes(five_min: DataFrame, minutes: int = 30) -> DataFrame:
         *_ohlc(F.col("conclusion_time"), with_value=False),
         F.count(F.lit(1)).cast("int").alias("n_bars"),
     ).select("stock_code", "bar_end", "open_price", "high_price", "low_price", "close_price", "volume", "n_bars")
+
+
+QUOTE_NUMBERS = ("open_price", "high_price", "low_price", "close_price", "volume", "trading_value")
+
+
+def normalize_quotes(raw: DataFrame) -> DataFrame:
+    """Daily quote rows of the fundamentals screen: blank prices and volumes
+    become 0 and every number its magnitude; there is no zero-close rule and
+    the change rate passes through as text.  ``dt`` parses ``yyyyMMdd``.
+    """
+    return raw.select(
+        parse_yyyymmdd("dt").alias("dt"),
+        *[abs_number(c).alias(c) for c in QUOTE_NUMBERS],
+        clean_text("fluctuation_rate").alias("fluctuation_rate"),
+    )

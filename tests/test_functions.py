@@ -44,3 +44,13 @@ def test_dates_and_local_stamps(spark):
     ).collect()
     # 15:30 at UTC+9 is 06:30 UTC
     assert stamps[0][0] == 1735540200 * 1_000_000 and stamps[1][0] is None
+
+
+def test_list_and_date_helpers(spark):
+    from barlake.functions import expiry_month, first_item, format_yyyymmdd, join_list
+
+    df = spark.createDataFrame([("A;B;",)], "s string")
+    r = df.select(first_item("s").alias("f"), join_list(split_list("s")).alias("j"),
+                  expiry_month(F.lit(" 20250109")).alias("m"),
+                  format_yyyymmdd(F.lit("2024-03-05").cast("date")).alias("d")).first()
+    assert (r.f, r.j, r.m, r.d) == ("A", "A;B;", "202501", "20240305")

@@ -202,3 +202,21 @@ def test_grouped_rank_matches_window(spark):
     want = {(r.g, r.v): r.rank for r in df.withColumn(
         "rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
     assert got == want
+
+
+def test_normalize_quotes_blank_and_magnitude(spark):
+    raw = spark.createDataFrame(
+        [("20240102", "-100", "", "+90", "-95", "", "+1", "-1.50")],
+        "dt string, open_price string, high_price string, low_price string, close_price string, volume string, "
+        "trading_value string, fluctuation_rate string",
+    )
+    r = B.normalize_quotes(raw).first()
+    assert (r.open_price, r.high_price, r.low_price, r.close_price, r.volume, r.trading_value, r.fluctuation_rate) == (
+        100, 0, 90, 95, 0, 1, "-1.50")
+
+
+def test_rollup_bounds(spark):
+    rows = [("000010", d, "1", "2", "1", "1", "5", "5") for d in ("20240101", "20240102", "20240108", "20240109")]
+    bars = B.daily_bars(feed(spark, rows), instruments(spark))
+    weeks = B.rollup_daily(bars, "week", start=dt.date(2024, 1, 2), end=dt.date(2024, 1, 8)).collect()
+    assert sorted((str(r.dt), r.n_days, r.volume) for r in weeks) == [("2024-01-02", 1, 5), ("2024-01-08", 1, 5)]
