@@ -220,3 +220,9 @@ def test_rollup_bounds(spark):
     bars = B.daily_bars(feed(spark, rows), instruments(spark))
     weeks = B.rollup_daily(bars, "week", start=dt.date(2024, 1, 2), end=dt.date(2024, 1, 8)).collect()
     assert sorted((str(r.dt), r.n_days, r.volume) for r in weeks) == [("2024-01-02", 1, 5), ("2024-01-08", 1, 5)]
+
+
+def test_cell_text_decodes_entities(spark):
+    page = '<table><tr id="grid_r10"><td>&nbsp;A&amp;B&nbsp;</td><td>&lt;1&gt;</td></tr></table>'
+    pages = spark.createDataFrame([(1, "A", page)], "doc_id bigint, stock_code string, body string")
+    assert [r.cell_text for r in FI.row_cells(pages, "grid_r10").orderBy("cell_no").collect()] == ["A&B", "<1>"]
