@@ -10,7 +10,8 @@ per-market table name) and, for minute bars, ``interval_min``.  A load:
 3. renumbers newest first inside the merged partitions (numbering runs per
    market and instrument, and a market maps to exactly one partition),
 4. stages the merged partitions, then swaps them in with dynamic
-   partition overwrite.  Untouched partitions are not rewritten.
+   partition overwrite.  Untouched partitions are not rewritten.  A first
+   load, which reads nothing from the table, writes it directly.
 
 Staging cuts the lineage: the overwrite reads the staged copy, never the
 table it replaces.  Single writer per table; not atomic across partitions.
@@ -99,6 +100,10 @@ def upsert(
         touched = batch.select(*partition_cols).unionByName(moved).distinct()
         old = existing.join(touched, partition_cols, "left_semi")
         merged = latest_per_key(old.unionByName(batch), keys, order_col)
+    if existing is None:
+        # Nothing is read from the target, so the merged rows go straight in.
+        renumber(merged).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        return spark.read.parquet(path)
     renumber(merged).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
     staged = spark.read.parquet(staging)
     writer = staged.write.mode("overwrite")
@@ -130,7 +135,10 @@ def replace_range(
     """Replace the rows of the table at ``path`` matching ``replaced`` with ``copy``."""
     staging = staging_dir or f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     existing = read_if_exists(spark, path)
-    result = copy if existing is None else existing.where(~replaced).unionByName(copy.select(*existing.columns))
+    if existing is None:
+        copy.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    result = existing.where(~replaced).unionByName(copy.select(*existing.columns))
     result.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

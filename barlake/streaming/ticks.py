@@ -141,12 +141,14 @@ def bar_upserter(table_path: str, minutes: int | None, delay_seconds: int):
         existing = read_if_exists(spark, table_path)
         touched = part.select("dt").distinct()
         if existing is None:
-            merged = part
-        else:
-            old = existing.join(touched, "dt", "left_semi")
-            if not old.where(F.col("_batch") >= batch_id).isEmpty():
-                return  # this batch was applied before a restart
-            merged = merge_partials(old.drop("_batch").unionByName(part), keys, with_value=daily)
+            part.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").partitionBy(
+                "dt"
+            ).parquet(table_path)
+            return
+        old = existing.join(touched, "dt", "left_semi")
+        if not old.where(F.col("_batch") >= batch_id).isEmpty():
+            return  # this batch was applied before a restart
+        merged = merge_partials(old.drop("_batch").unionByName(part), keys, with_value=daily)
         staging = f"{table_path}_staging/batch={batch_id}"
         merged.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").partitionBy(
             "dt"
