@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 NULL_MARK = "\\N"  # how CSV reports write NULL, as distinct from an empty string
+# Java's cp949 variant whose bytes equal Python's cp949 (plain "cp949" in Java
+# writes '?' for some syllables).
+KOREAN_ENCODING = "MS949"
+_STANDARD_CHARSETS = {"utf-8", "utf8", "us-ascii", "iso-8859-1", "utf-16", "utf-16be", "utf-16le", "utf-32"}
 
 
 def write_csv(
@@ -22,6 +26,10 @@ def write_csv(
     input is written in order, part by part.  NULL is written as ``\\N`` so
     that it stays distinct from an empty string (written as ``""``).
     """
+    if encoding.lower() not in _STANDARD_CHARSETS:
+        # CSV accepts other Java charsets only with this switch; it widens what
+        # the session accepts and changes nothing else.
+        df.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
     writer = (
         df.write.mode("overwrite").option("header", True).option("encoding", encoding)
         .option("nullValue", NULL_MARK)

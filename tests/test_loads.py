@@ -37,3 +37,14 @@ def test_odd_tables_run(spark, odd, tmp_out):
         job(spark, odd).count()
     bars = bar_jobs.daily(spark, odd)
     assert bars.count() == bars.select("stock_code", "dt").distinct().count()
+
+
+def test_cp949_bytes(spark, tmp_out):
+    from barlake.sources.export import KOREAN_ENCODING, write_csv
+
+    df = spark.createDataFrame([("똠", "")], "t string, e string")
+    back = write_csv(df, os.path.join(tmp_out, "k"), df.schema, encoding=KOREAN_ENCODING)
+    assert [tuple(r) for r in back.collect()] == [("똠", "")]
+    folder = os.path.join(tmp_out, "k")
+    data = b"".join(open(os.path.join(folder, f), "rb").read() for f in os.listdir(folder) if f.endswith(".csv"))
+    assert b"\x8c\x63" in data and "똠".encode("cp949") == b"\x8c\x63"
