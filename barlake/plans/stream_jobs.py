@@ -5,6 +5,7 @@ to a checkpointed sink under ``out_dir`` (default: a fresh folder under
 ``spark.checkpoint.dir``), processes everything that has landed and
 returns the sink's contents.  Running a job again with the same
 ``out_dir`` resumes from its checkpoint and only processes new files.
+``max_files`` bounds the files read per micro-batch.
 """
 
 from __future__ import annotations
@@ -22,52 +23,66 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir or new_run_dir(spark, job)
 
 
-def tick_decode_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, codes: list[str] | None = None) -> DataFrame:
+def tick_decode_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, codes: list[str] | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
     """Decode trade and quote records into typed columns (append sink)."""
     out = _out(spark, "tick_decode_stream", out_dir)
-    append_files(TS.decode_ticks(read_stream(spark, data_dir, "ticks"), codes), f"{out}/ticks", f"{out}/_checkpoint")
+    append_files(TS.decode_ticks(read_stream(spark, data_dir, "ticks", max_files), codes), f"{out}/ticks", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/ticks")
 
 
 def tick_signal_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
-    threshold: int = 112_800, quantity: int = 20,
+    threshold: int = 112_800, quantity: int = 20, max_files: int | None = None,
 ) -> DataFrame:
     """Emit a market buy signal of ``quantity`` for every trade below ``threshold``."""
     out = _out(spark, "tick_signal_stream", out_dir)
-    signals = TS.threshold_signals(read_stream(spark, data_dir, "ticks"), threshold, quantity)
+    signals = TS.threshold_signals(read_stream(spark, data_dir, "ticks", max_files), threshold, quantity)
     append_files(signals, f"{out}/signals", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/signals")
 
 
-def market_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def market_status_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None,
+) -> DataFrame:
     """Decode market-session status records (append sink)."""
     out = _out(spark, "market_status_stream", out_dir)
-    append_files(TS.session_status(read_stream(spark, data_dir, "ticks")), f"{out}/status", f"{out}/_checkpoint")
+    append_files(TS.session_status(read_stream(spark, data_dir, "ticks", max_files)), f"{out}/status", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/status")
 
 
-def notice_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def notice_routing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None,
+) -> DataFrame:
     """Split order notices by type into one sink partition per route."""
     out = _out(spark, "notice_routing", out_dir)
-    routed = N.route_notices(read_stream(spark, data_dir, "order_notices"))
+    routed = N.route_notices(read_stream(spark, data_dir, "order_notices", max_files))
     append_files(routed, f"{out}/notices", f"{out}/_checkpoint", partition_by=["route"])
     return spark.read.parquet(f"{out}/notices").select(
         "seq", "route", "recv_ts", "stock_code", "side", "unfilled", "price"
     )
 
 
-def order_position_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Follow fills per code with keyed state; one action row per notice."""
+def order_position_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """Follow fills per code with keyed state; one action row per notice.
+
+    A code's notices are processed in order inside one group per
+    micro-batch, so ``max_files`` (files per micro-batch) bounds what a
+    very active code puts into one task.
+    """
     out = _out(spark, "order_position_stream", out_dir)
-    positions = N.track_positions(N.order_fills(read_stream(spark, data_dir, "order_notices")))
+    positions = N.track_positions(N.order_fills(read_stream(spark, data_dir, "order_notices", max_files)))
     append_files(positions, f"{out}/positions", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/positions").select("seq", "code", "action", "held", "pending")
 
 
-def _stream_bars(spark, data_dir, out, minutes, delay_seconds):
+def _stream_bars(spark, data_dir, out, minutes, delay_seconds, max_files):
     table = f"{out}/bars"
-    writer = read_stream(spark, data_dir, "ticks").writeStream.foreachBatch(
+    writer = read_stream(spark, data_dir, "ticks", max_files).writeStream.foreachBatch(
         TS.bar_upserter(table, minutes, delay_seconds)
     )
     run_available(writer, f"{out}/_checkpoint")
@@ -76,11 +91,11 @@ def _stream_bars(spark, data_dir, out, minutes, delay_seconds):
 
 def stream_minute_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
-    minutes: int = 5, delay_seconds: int = 600,
+    minutes: int = 5, delay_seconds: int = 600, max_files: int | None = None,
 ) -> DataFrame:
     """Live 5-minute bars upserted per micro-batch; ticks later than the delay are left out."""
     out = _out(spark, "stream_minute_bars", out_dir)
-    bars = _stream_bars(spark, data_dir, out, minutes, delay_seconds)
+    bars = _stream_bars(spark, data_dir, out, minutes, delay_seconds, max_files)
     return bars.select(
         "stock_code", "bar_start", "open_price", "high_price", "low_price", "close_price", "volume", "trade_count"
     )
@@ -88,10 +103,11 @@ def stream_minute_bars(
 
 def stream_daily_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delay_seconds: int = 4 * 3600,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Live daily bars with traded value upserted as the day goes on."""
     out = _out(spark, "stream_daily_bars", out_dir)
-    bars = _stream_bars(spark, data_dir, out, None, delay_seconds)
+    bars = _stream_bars(spark, data_dir, out, None, delay_seconds, max_files)
     return bars.select(
         "stock_code", "dt", "open_price", "high_price", "low_price", "close_price", "volume",
         "trading_value", "trade_count",

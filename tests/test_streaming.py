@@ -89,3 +89,15 @@ def test_positions_equal_sequential_replay(spark, sf001, tmp_out):
             action, held, pending = step(held, pending, code, (side or "").strip(" \t"), u)
             want[int(seq)] = (code, action, held, pending)
     assert got == want
+
+
+def test_live_daily_bars_over_several_batches(spark, sf001, tmp_out):
+    """One file per micro-batch: partial bars merged across batches equal one pass."""
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    land = split_landing(spark, sf001, "ticks", landing, parts=3)
+    for i in range(3):
+        land(i)
+    live = stream_jobs.stream_daily_bars(spark, landing, out_dir=os.path.join(tmp_out, "d"), max_files=1)
+    once = stream_jobs.stream_daily_bars(spark, sf001, out_dir=os.path.join(tmp_out, "once"))
+    assert same(spark_rows(live), spark_rows(once)) is None
