@@ -179,9 +179,7 @@ def theme_breadth(members: DataFrame, changes: DataFrame) -> DataFrame:
     """
     m = members.dropDuplicates(["tmid", "stock_code"]).select("tmid", "tmcode", "tmname", "stock_code")
     c = changes.where(F.col("change_rate").isNotNull()).select("stock_code", "dt", "change_rate", "volume")
-    per_day = m.join(c, "stock_code").groupBy("tmid", "dt").agg(
-        F.first("tmcode").alias("tmcode"),
-        F.first("tmname").alias("tmname"),
+    per_day = m.select("tmid", "stock_code").join(c, "stock_code").groupBy("tmid", "dt").agg(
         F.count(F.lit(1)).cast("int").alias("totcnt"),
         F.count_if(F.col("change_rate") > 0).cast("int").alias("upcnt"),
         F.count_if(F.col("change_rate") < 0).cast("int").alias("dncnt"),
