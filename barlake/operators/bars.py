@@ -105,8 +105,9 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str = "seq") -> Da
     return df.groupBy(*keys).agg(packed).select(*keys, "_row.*")
 
 
-def attach_names(df: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add the trimmed instrument name by code; NULL when absent or blank.
+def attach_names(df: DataFrame, instruments: DataFrame, blank_as_null: bool = True) -> DataFrame:
+    """Add the trimmed instrument name by code; NULL when the code is absent
+    (and, with ``blank_as_null``, when the name is blank).
 
     The master grows with the market, so no broadcast hint is given: Spark
     broadcasts it when its measured size is under the broadcast threshold
@@ -114,7 +115,8 @@ def attach_names(df: DataFrame, instruments: DataFrame) -> DataFrame:
     """
     name = clean_text("stock_name")
     names = instruments.select(
-        clean_text("stock_code").alias("_code"), F.when(name != "", name).alias("stock_name")
+        clean_text("stock_code").alias("_code"),
+        (F.when(name != "", name) if blank_as_null else name).alias("stock_name"),
     ).dropDuplicates(["_code"])
     return df.join(names, df["stock_code"] == names["_code"], "left").drop("_code")
 

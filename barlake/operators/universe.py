@@ -49,11 +49,12 @@ def instrument_universe(
 ) -> DataFrame:
     """Numbered universe with names, the warrant name filter, resume point and watchlist.
 
-    Ordinals are assigned before any filter.  In the warrant market only,
+    Ordinals are assigned before any filter.  Names are trimmed; a code
+    missing from the master has no name.  In the warrant market only,
     a code stays when its name starts with one of ``prefixes`` and contains
     ``token``; other markets pass.
     """
-    named = attach_names(numbered_codes(lists), instruments)
+    named = attach_names(numbered_codes(lists), instruments, blank_as_null=False)
     name_ok = keep_by_prefix(named, "stock_name", prefixes, token)
     kept = named.where((F.col("market_type") != WARRANT_MARKET) | F.coalesce(name_ok, F.lit(False)))
     kept = kept.where(F.col("ordinal") >= resume_from)

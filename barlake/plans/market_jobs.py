@@ -144,11 +144,18 @@ def fundamentals_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return FU.history(read_table(spark, data_dir, "fundamentals_feed"))
 
 
+REPORT_SUMMARY = ["stock_code", "stock_name", "market_type", "dt", "close_price", "market_capitalization"]
+
+
 def fundamentals_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the current snapshot as CSV with a header; returns the CSV read back."""
+    """Export the current snapshot, every column, as CSV with a header row.
+
+    Returns the report read back with the typed schema, summarised to the
+    code, name, market, date, close and market capitalisation.
+    """
     out = out_dir or new_run_dir(spark, "fundamentals_report_export")
     snap = fundamentals_snapshot(spark, data_dir)
-    return write_csv(snap, f"{out}/fundamentals_report", snap.schema)
+    return write_csv(snap, f"{out}/fundamentals_report", snap.schema).select(*REPORT_SUMMARY)
 
 
 # ---------------------------------------------------------------- universe

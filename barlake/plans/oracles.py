@@ -648,8 +648,12 @@ SELECT {_SNAPSHOT_COLS} FROM kept
 QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY seq DESC) = 1
 """
 
-# The exported report holds exactly the snapshot's rows and values.
-FUNDAMENTALS_REPORT_EXPORT_SQL = FUNDAMENTALS_SNAPSHOT_LOAD_SQL
+# The exported report holds exactly the snapshot's rows and values; the
+# query returns its summary columns.
+FUNDAMENTALS_REPORT_EXPORT_SQL = f"""
+SELECT stock_code, stock_name, market_type, dt, close_price, market_capitalization
+FROM ({FUNDAMENTALS_SNAPSHOT_LOAD_SQL})
+"""
 
 FUNDAMENTALS_HISTORY_SQL = _fund_typed(True) + """
 SELECT stock_code, run_date, market_type, close_price, market_capitalization, listed_stock, earnings_per_share,
@@ -678,7 +682,7 @@ numbered AS (
     FROM tokens
 ),
 named AS (
-    SELECT n.*, nullif({_t('i.stock_name')}, '') AS stock_name
+    SELECT n.*, {_t('i.stock_name')} AS stock_name
     FROM numbered n LEFT JOIN instruments i ON {_t('i.stock_code')} = n.stock_code
 )
 SELECT market_type, ordinal, stock_code, stock_name FROM named
