@@ -226,3 +226,44 @@ def test_cell_text_decodes_entities(spark):
     page = '<table><tr id="grid_r10"><td>&nbsp;A&amp;B&nbsp;</td><td>&lt;1&gt;</td></tr></table>'
     pages = spark.createDataFrame([(1, "A", page)], "doc_id bigint, stock_code string, body string")
     assert [r.cell_text for r in FI.row_cells(pages, "grid_r10").orderBy("cell_no").collect()] == ["A&B", "<1>"]
+
+
+def test_minute_conform_order_of_rules(spark):
+    cols = SCHEMAS["minute_feed"]
+    ts = dt.datetime(2024, 12, 30)
+    rows = [
+        (1, ts, 5, "0", 1, "000010", "20241230100500", "1", "1", "1", "-100", "+50", "", "", "", "", "", ""),
+        (2, ts, 5, "0", 1, "000010", "20241230101000", "1", "1", "1", "", "50", "", "", "", "", "", ""),
+        (3, ts, 5, "0", 1, "000010", "20241230101500", "1", "1", "1", "-0", "50", "", "", "", "", "", ""),
+        (4, ts, 5, "0", 1, "000010", "20241230102000", "1", "1", "1", "0", "50", "", "", "", "", "", ""),
+        (5, ts, 5, "0", 1, "000010", "20241230256000", "1", "1", "1", "1", "1", "", "", "", "", "", ""),
+        (6, ts, 5, "0", 1, "000010", "20241230102500", "x", "1", "1", "1", "1", "", "", "", "", "", ""),
+    ]
+    c = B.conform_minute_feed(spark.createDataFrame(rows, cols))
+    got = {r.seq: (r.close_price, r.volume, r.reject_reason) for r in c.collect()}
+    assert got[1] == (100, 50, None)
+    assert got[2] == (0, 50, None) and got[3] == (0, 50, None)
+    assert got[4] == (0, 0, None)
+    assert got[5][2] == "bad_time" and got[6][2] == "bad_number"
+
+
+def test_expiry_screen_volume_is_strict(spark):
+    rows = spark.createDataFrame(
+        [("A", "20250109", "10000"), ("B", "20250109", "10001"), ("C", "202501", "99999"), ("D", "20250109", "")],
+        "stock_code string, expiry string, volume string",
+    ).withColumn("stock_name", F.lit("n")).withColumn("issuer", F.lit("i")).withColumn(
+        "underlying", F.lit("u")).withColumn("right_type", F.lit("1"))
+    assert [r.stock_code for r in W.screen_expiry(rows, "20250109", 10000).collect()] == ["B"]
+
+
+def test_signal_threshold_uses_magnitude(spark):
+    from barlake.streaming.ticks import threshold_signals
+
+    # made-up trade ticks around the threshold
+    ticks = spark.createDataFrame(
+        [(1, "주식체결", "112800"), (2, "주식체결", "112799"), (3, "주식체결", "-120000"), (4, "주식체결", " "),
+         (5, "주식우선호가", "1")],
+        "seq long, real_type string, price string",
+    ).withColumn("stock_code", F.lit("000010")).withColumn("recv_ts", F.current_timestamp())
+    assert [r.seq for r in threshold_signals(ticks, 112800, 20).collect()] == [2]
+    assert sorted(r.seq for r in threshold_signals(ticks, 112800, 20, signed=True).collect()) == [2, 3]
