@@ -267,3 +267,48 @@ def test_signal_threshold_uses_magnitude(spark):
     ).withColumn("stock_code", F.lit("000010")).withColumn("recv_ts", F.current_timestamp())
     assert [r.seq for r in threshold_signals(ticks, 112800, 20).collect()] == [2]
     assert sorted(r.seq for r in threshold_signals(ticks, 112800, 20, signed=True).collect()) == [2, 3]
+
+
+def test_filing_list_statuses_and_flags(spark):
+    # made-up filing search results
+    good = ("<result><list><crp_nm> 가 </crp_nm><rpt_nm>사업보고서 (2022.12)</rpt_nm><rcp_no>R1</rcp_no>"
+            "<rcp_dt>20230314</rcp_dt><rmk></rmk></list><list><rpt_nm>[기재정정]사업보고서</rpt_nm><rcp_no>R2</rcp_no>"
+            "<rcp_dt>20230315</rcp_dt></list><list><rpt_nm>사업보고서</rpt_nm><rcp_no>R3</rcp_no>"
+            "<rcp_dt>19981231</rcp_dt></list></result>")
+    docs = spark.createDataFrame(
+        [(1, "A", good), (2, "A", good), (3, "B", "<result><list><rcp_no>R9</rc"), (4, "C", "<result><err>013</err></result>")],
+        "doc_id bigint, stock_code string, body string",
+    )
+    got = {(r.doc_id, r.rcp_no): r for r in FI.parse_filing_list(docs).collect()}
+    assert set(got) == {(1, "R1"), (1, "R2"), (1, "R3"), (2, "R1"), (2, "R2"), (2, "R3"), (3, None)}
+    r1 = got[(1, "R1")]
+    assert (r1.crp_nm, r1.rmk, r1.annual, r1.final, r1.selected, r1.status) == ("가", "", True, True, True, "ok")
+    assert (got[(1, "R2")].final, got[(1, "R2")].selected) == (False, False)
+    assert got[(1, "R3")].selected is False
+    assert got[(3, None)].status == "bad_xml"
+
+
+def test_page_links_follow_main_and_viewer(spark):
+    docs = spark.createDataFrame(
+        [(10, "main", "R1", "m"), (11, "main", "R1", "m2"), (12, "viewer", None, "V1"), (13, "viewer", None, "V1"),
+         (14, "main", "R2", "m3")],
+        "doc_id bigint, kind string, rcp_no string, url string",
+    )
+    filings = spark.createDataFrame([("R1", "ok"), ("R2", "ok"), ("R3", "ok"), ("R1", "ok")], "rcp_no string, status string")
+    refs = spark.createDataFrame([(10, "V1"), (11, "V2"), (14, None)], "doc_id bigint, viewer_url string")
+    got = {r.rcp_no: (r.main_doc_id, r.viewer_doc_id) for r in FI.link_filing_pages(filings, docs, refs).collect()}
+    assert got == {"R1": (10, 12), "R2": (14, None), "R3": (None, None)}
+
+
+def test_reject_reasons_first_match(spark):
+    from barlake.operators.audits import bar_feed_rejects
+
+    rows = [
+        (" ", "2024x", "1", "1", "1", "1", "1", "1"),  # blank code wins over bad date
+        ("000010", "20240231", "", "1", "1", "1", "1", "1"),  # bad date wins over bad number
+        ("000010", "20240102", "1", "1", "1", "+-1", "1", "1"),  # bad number
+        ("X" * 21, "20240102", "1", "1", "1", "1", "1", "1"),  # too long
+        ("000010", "20240103", "1", "1", "1", "0", "", "1"),  # zero close fills the volume: clean
+    ]
+    got = {r.seq: r.reason for r in bar_feed_rejects(feed(spark, rows)).collect()}
+    assert got == {1: "blank_code", 2: "bad_date", 3: "bad_number", 4: "code_too_long"}
