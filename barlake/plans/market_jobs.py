@@ -180,3 +180,19 @@ def series_stack(spark: SparkSession, data_dir: str, start: _dt.date = _dt.date(
     """FX and index close series from ``start``, stacked row-wise with their label."""
     q = read_table(spark, data_dir, "series_quotes")
     return stack_series(q.where(F.col("dt") >= F.lit(start)))
+
+
+# ---------------------------------------------------------------- positions
+
+
+def order_positions(spark: SparkSession, data_dir: str, block_rows: int = 10_000) -> DataFrame:
+    """Batch twin of the position stream over the whole notice table.
+
+    Each code's order and fill notices are applied in (recv_ts, seq) order;
+    a very active code is split into blocks of ``block_rows`` notices that
+    are resolved in parallel (see :mod:`barlake.operators.positions`).
+    """
+    from barlake.operators.positions import track_positions_batch
+    from barlake.streaming.notices import order_fills
+
+    return track_positions_batch(order_fills(read_table(spark, data_dir, "order_notices")), block_rows)

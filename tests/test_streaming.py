@@ -101,3 +101,46 @@ def test_live_daily_bars_over_several_batches(spark, sf001, tmp_out):
     live = stream_jobs.stream_daily_bars(spark, landing, out_dir=os.path.join(tmp_out, "d"), max_files=1)
     once = stream_jobs.stream_daily_bars(spark, sf001, out_dir=os.path.join(tmp_out, "once"))
     assert same(spark_rows(live), spark_rows(once)) is None
+
+
+def test_batch_positions_split_hot_codes_equal_replay(spark, sf001):
+    """Tiny blocks force several levels of block maps; the result must not change."""
+    from barlake.operators.positions import STATES, track_positions_batch, transition
+    from barlake.streaming.notices import order_fills, step
+
+    fills = order_fills(read_table(spark, sf001, "order_notices"))
+    got = {r.seq: (r.code, r.action, r.held, r.pending) for r in track_positions_batch(fills, block_rows=4).collect()}
+    notices = fills.toPandas().sort_values(["recv_ts", "seq"])
+    want = {}
+    for code, g in notices.groupby("code", sort=False):
+        held = pending = False
+        for seq, side, u in zip(g["seq"], g["side"], g["unfilled"]):
+            action, held, pending = step(held, pending, code, side, u)
+            want[int(seq)] = (code, action, held, pending)
+    assert got == want
+
+
+def test_column_transition_matches_state_machine(spark):
+    from barlake.operators.positions import STATES, transition
+    from barlake.streaming.notices import step
+
+    # made-up notice fields covering every branch
+    cases = [(c, s, u) for c in ("", "0", "000010", None) for s in ("+매수", "-매도", "정정", None)
+             for u in ("0", "5", "", None)]
+    df = spark.createDataFrame(cases, "code string, side string, unfilled string")
+    cols = []
+    for i, (h, p) in enumerate(STATES):
+        a, s = transition(h, p)
+        cols += [a.alias(f"a{i}"), s.alias(f"s{i}")]
+    for row, case in zip(df.select(*cols).collect(), cases):
+        for i, (h, p) in enumerate(STATES):
+            action, nh, np_ = step(h, p, *case)
+            assert (row[f"a{i}"], row[f"s{i}"]) == (action, 2 * nh + np_), (case, h, p)
+
+
+def test_batch_positions_equal_stream(spark, sf001, tmp_out):
+    from barlake.plans import market_jobs
+
+    batch = market_jobs.order_positions(spark, sf001)
+    stream = stream_jobs.order_position_stream(spark, sf001, out_dir=os.path.join(tmp_out, "s"))
+    assert same(spark_rows(batch), spark_rows(stream)) is None
