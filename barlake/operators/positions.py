@@ -114,7 +114,10 @@ def track_positions_batch(fills: DataFrame, block_rows: int = 10_000) -> DataFra
         F.unix_micros("recv_ts").alias("recv_us"),
     )
     ranked = global_rank(keyed, [F.col("recv_us"), F.col("seq")], "r", partition_by=["code"])
-    elements = ranked.withColumn("idx", (F.col("r") - 1).cast("long"))
+    # The ranked notices feed the block maps, the replay and the final join;
+    # a reliable checkpoint (in spark.checkpoint.dir) ranks them once and
+    # cuts the lineage, so a lost executor does not re-run the ranking.
+    elements = ranked.withColumn("idx", (F.col("r") - 1).cast("long")).checkpoint()
     starts = prefix_states(elements.select("code", "idx", "m"), block_rows)
     out = elements.join(starts, ["code", "idx"])
     after = F.element_at("m", F.col("start") + 1)

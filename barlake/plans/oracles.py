@@ -818,3 +818,32 @@ FROM frag
 # The database round trip and the partitioned table scan return the daily bar table.
 DAILY_BARS_TO_DATABASE_SQL = DAILY_BAR_LOAD_SQL
 DATABASE_TABLE_SCAN_SQL = DAILY_BAR_LOAD_SQL
+
+
+RATIO_ROW_CELLS_SQL = r"""
+WITH pages AS (
+    SELECT doc_id, stock_code,
+           regexp_extract(body,
+               '(?is)<tr\b[^>]*\bid\s*=\s*(?:"grid_r10"[^>]*|''grid_r10''[^>]*|grid_r10(?:[\s/][^>]*)?)>(.*?)</tr\s*>', 1)
+               AS row_html,
+           regexp_matches(body, '(?is)<tr\b[^>]*\bid\s*=\s*(?:"grid_r10"|''grid_r10''|grid_r10[\s/>])') AS found
+    FROM filing_docs WHERE kind = 'ratio'
+),
+lists AS (
+    SELECT doc_id, stock_code, regexp_extract_all(row_html, '(?is)<td\b[^>]*>(.*?)</td\s*>', 1) AS tds
+    FROM pages WHERE found
+),
+cells AS (
+    SELECT doc_id, stock_code, unnest(tds) AS raw, unnest(generate_series(1, len(tds))) AS cell_no FROM lists
+),
+texts AS (
+    SELECT doc_id, stock_code, cell_no,
+           trim(replace(replace(replace(replace(replace(replace(regexp_replace(raw, '<[^>]*>', '', 'g'),
+                '&nbsp;', chr(160)), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&'),
+                ' ' || chr(9) || chr(13) || chr(10) || chr(160)) AS t
+    FROM cells
+)
+SELECT doc_id, stock_code, CAST(cell_no AS INTEGER) AS cell_no, nullif(t, '') AS cell_text, 'ok' AS status FROM texts
+UNION ALL
+SELECT doc_id, stock_code, 0, NULL, 'missing' FROM pages WHERE NOT found
+"""
