@@ -144,3 +144,19 @@ def test_batch_positions_equal_stream(spark, sf001, tmp_out):
     batch = market_jobs.order_positions(spark, sf001)
     stream = stream_jobs.order_position_stream(spark, sf001, out_dir=os.path.join(tmp_out, "s"))
     assert same(spark_rows(batch), spark_rows(stream)) is None
+
+
+def test_positions_flag_notices_older_than_state(spark, sf001, tmp_out):
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    land = split_landing(spark, sf001, "order_notices", landing)
+    out = os.path.join(tmp_out, "positions")
+    land(1)  # the later half lands first
+    stream_jobs.order_position_stream(spark, landing, out_dir=out).count()
+    land(0)
+    stream_jobs.order_position_stream(spark, landing, out_dir=out).count()
+    sink = spark.read.parquet(os.path.join(out, "positions"))
+    assert sink.where("stale").count() > 0
+    # only notices of the earlier half, landed second, can be older than the state
+    half = read_table(spark, sf001, "order_notices").agg(F.max("seq")).first()[0] // 2
+    assert sink.where(F.col("stale") & (F.col("seq") > half)).count() == 0
