@@ -26,6 +26,7 @@ from barlake.sources.store import (
     target_table,
     upsert,
 )
+from barlake.functions import local_date
 from barlake.sources.tables import read_table
 
 
@@ -50,8 +51,12 @@ def load_period_bars(
 ) -> DataFrame:
     """Load one period's chart feed into the routed bar table under ``out_dir``.
 
-    Rejected rows go to ``out_dir/rejects``; the table lives in
-    ``out_dir/stock_{period}`` partitioned by ``target_table``.
+    Rejected rows go to ``out_dir/rejects``.  The table lives in
+    ``out_dir/stock_{period}``, partitioned by ``target_table`` (the market's
+    table) and ``year``, so a load rewrites only the market-years it
+    touches.  The newest-first number changes for every bar of an
+    instrument whenever a new bar arrives, so it is not stored: it is
+    computed over the whole table when the table is read back.
     """
     num_col = B.NUM_COLUMN[period]
     conformed = B.conform_bar_feed(feed.where(F.col("period") == period))
@@ -59,17 +64,14 @@ def load_period_bars(
     kept = conformed.where(~B.load_rejects(conformed) | F.col("reject_reason").isNull())
     batch = B.attach_names(
         kept.select("stock_code", "dt", "seq", "market_type", *B.BAR_NUMBERS), instruments
-    ).withColumn("target_table", target_table(period))
-
-    def renumber(df: DataFrame) -> DataFrame:
-        return B.number_newest_first(df, num_col, ["market_type", "stock_code"], "dt")
-
-    cols = ["stock_code", "dt", "seq", "market_type", "stock_name", *B.BAR_NUMBERS, "target_table"]
+    ).withColumn("target_table", target_table(period)).withColumn("year", F.year("dt"))
+    cols = ["stock_code", "dt", "seq", "market_type", "stock_name", *B.BAR_NUMBERS, "target_table", "year"]
     table = upsert(
         spark, f"{out_dir}/stock_{period}", batch.select(*cols),
-        keys=["stock_code", "dt"], partition_cols=["target_table"], renumber=renumber,
+        keys=["stock_code", "dt"], partition_cols=["target_table", "year"],
     )
-    return table.select(*B.bar_columns(num_col))
+    numbered = B.number_newest_first(table, num_col, ["market_type", "stock_code"], "dt")
+    return numbered.select(*B.bar_columns(num_col))
 
 
 def _period_load(period: str):
@@ -94,8 +96,10 @@ monthly_bar_load = _period_load("month")
 def minute_bar_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean 5- and 30-minute chart pages into the routed minute bar tables.
 
-    Upserted per interval on (stock_code, conclusion_time); tables are
-    ``stock_{interval}min_{market}``; ``min_num`` is recomputed per load.
+    Upserted per interval on (stock_code, conclusion_time) into
+    ``stock_{interval}min_{market}`` tables, partitioned further by the bar's
+    local month so a load rewrites only the months it touches; ``min_num``
+    is computed over the whole table on read.
     """
     out = out_dir or new_run_dir(spark, "minute_bar_load")
     feed = read_table(spark, data_dir, "minute_feed")
@@ -105,19 +109,19 @@ def minute_bar_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     cols = ["stock_code", "interval_min", "conclusion_time", "seq", "market_type", *B.MINUTE_NUMBERS]
     table_name = F.concat(F.lit("stock_"), F.col("interval_min").cast("string"), F.lit("min_"),
                           market_suffix("market_type"))
+    month = F.date_format(local_date("conclusion_time"), "yyyy-MM")
     batch = B.attach_names(kept.select(*cols), _instruments(spark, data_dir)).withColumn(
         "target_table", table_name
-    )
-
-    def renumber(df: DataFrame) -> DataFrame:
-        return B.number_newest_first(df, "min_num", ["market_type", "stock_code", "interval_min"], "conclusion_time")
-
+    ).withColumn("month", month)
     table = upsert(
         spark, f"{out}/stock_minute", batch,
         keys=["stock_code", "interval_min", "conclusion_time"],
-        partition_cols=["interval_min", "target_table"], renumber=renumber,
+        partition_cols=["interval_min", "target_table", "month"],
     )
-    return table.select(*B.MINUTE_COLUMNS)
+    numbered = B.number_newest_first(
+        table, "min_num", ["market_type", "stock_code", "interval_min"], "conclusion_time"
+    )
+    return numbered.select(*B.MINUTE_COLUMNS)
 
 
 def minute_bars(spark: SparkSession, data_dir: str, interval: int | None = None) -> DataFrame:
@@ -233,16 +237,20 @@ def market_backfill(
     return back.where(F.col("dt") <= cut)
 
 
-def merge_bars(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows replace target rows on (stock_code, dt); others stay; renumbered.
+def merge_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rows replace target rows on (stock_code, dt); all other rows stay.
 
-    Within the batch the highest ``seq`` per key wins.  Merging the same
-    batch again gives the same result.
+    Within the batch the highest ``seq`` per key wins.
     """
     winners = B.latest_per_key(batch, ["stock_code", "dt"])
     cols = ["stock_code", "stock_name", "market_type", "dt", *B.BAR_NUMBERS]
     kept = target.join(winners.select("stock_code", "dt"), ["stock_code", "dt"], "left_anti")
-    merged = kept.select(*cols).unionByName(winners.select(*cols))
+    return kept.select(*cols).unionByName(winners.select(*cols))
+
+
+def merge_bars(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """:func:`merge_rows`, numbered newest first; merging the same batch again changes nothing."""
+    merged = merge_rows(target, batch)
     return B.number_newest_first(merged, "day_num", ["market_type", "stock_code"], "dt").select(
         *B.bar_columns("day_num")
     )
@@ -258,25 +266,36 @@ def cleaned_day_rows(feed: DataFrame, instruments: DataFrame) -> DataFrame:
 def upsert_bars_merge(
     spark: SparkSession, target: DataFrame, batch: DataFrame, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge a batch into a stored daily bar table, rewriting only touched markets."""
+    """Merge a batch into a stored daily bar table, rewriting only touched partitions.
+
+    The table is partitioned by market table and year.  Touched partitions
+    are those of the batch plus those holding keys the batch replaces (an
+    instrument may have changed market); only they are merged, staged and
+    swapped in with dynamic partition overwrite.  Numbers are computed on read.
+    """
     out = out_dir or new_run_dir(spark, "upsert_bars_merge")
     path = f"{out}/stock_day"
-    target.withColumn("target_table", target_table("day")).write.mode("overwrite").partitionBy(
-        "target_table"
-    ).parquet(path)
+    parts = ["target_table", "year"]
+
+    def placed(df: DataFrame) -> DataFrame:
+        return df.withColumn("target_table", target_table("day")).withColumn("year", F.year("dt"))
+
+    placed(target.drop("day_num")).write.mode("overwrite").partitionBy(*parts).parquet(path)
     stored = spark.read.parquet(path)
-    b = batch.withColumn("target_table", target_table("day"))
-    winners = B.latest_per_key(b, ["stock_code", "dt"])
-    moved = stored.join(winners.select("stock_code", "dt"), ["stock_code", "dt"], "left_semi").select("target_table")
-    touched = winners.select("target_table").unionByName(moved).distinct()
-    old = stored.join(touched, "target_table", "left_semi")
-    merged = merge_bars(old, winners).withColumn("target_table", target_table("day"))
+    winners = placed(B.latest_per_key(batch, ["stock_code", "dt"]))
+    moved = stored.join(winners.select("stock_code", "dt"), ["stock_code", "dt"], "left_semi").select(*parts)
+    touched = winners.select(*parts).unionByName(moved).distinct()
+    old = stored.join(touched, parts, "left_semi")
+    merged = placed(merge_rows(old, winners))
     staging = f"{out}/staging"
-    merged.write.mode("overwrite").partitionBy("target_table").parquet(staging)
+    merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "target_table"
+        *parts
     ).parquet(path)
-    return spark.read.parquet(path).select(*B.bar_columns("day_num"))
+    table = spark.read.parquet(path)
+    return B.number_newest_first(table, "day_num", ["market_type", "stock_code"], "dt").select(
+        *B.bar_columns("day_num")
+    )
 
 
 def watchlist_bars(spark: SparkSession, data_dir: str, codes: DataFrame | list[str]) -> DataFrame:

@@ -130,7 +130,7 @@ def fundamentals_snapshot_load(spark: SparkSession, data_dir: str, out_dir: str
     quarantine(conformed.where(F.col("reject_reason").isNotNull()), f"{out}/rejects")
     kept = conformed.where(F.col("reject_reason").isNull()).drop("reject_reason")
     batch = kept.withColumn("dt", F.col("run_date")).select("seq", *FU.SNAPSHOT_COLUMNS)
-    table = upsert(spark, f"{out}/fundamentals", batch, keys=["stock_code"], partition_cols=[], renumber=lambda d: d)
+    table = upsert(spark, f"{out}/fundamentals", batch, keys=["stock_code"], partition_cols=[])
     return table.select(*FU.SNAPSHOT_COLUMNS)
 
 

@@ -1,14 +1,14 @@
-"""Bar table store on Parquet: routed, upserted, renumbered.
+"""Bar table store on Parquet: routed, time-partitioned, upserted.
 
 A bar table is one Parquet dataset partitioned by ``target_table`` (the
-per-market table name) and, for minute bars, ``interval_min``.  A load:
+per-market table name) and a time column (year, or interval and month for
+minute bars).  A load:
 
 1. quarantines rejected feed rows with their reason,
 2. merges the batch into the touched partitions only (batch partitions
    plus partitions holding keys the batch replaces), the highest ``seq``
    per key winning, so loading the same feed twice changes nothing,
-3. renumbers newest first inside the merged partitions (numbering runs per
-   market and instrument, and a market maps to exactly one partition),
+3. optionally derives columns over the merged partitions,
 4. stages the merged partitions, then swaps them in with dynamic
    partition overwrite.  Untouched partitions are not rewritten.  A first
    load, which reads nothing from the table, writes it directly.
@@ -82,11 +82,17 @@ def upsert(
     batch: DataFrame,
     keys: list[str],
     partition_cols: list[str],
-    renumber: Callable[[DataFrame], DataFrame],
+    renumber: Callable[[DataFrame], DataFrame] | None = None,
     order_col: str = "seq",
     staging_dir: str | None = None,
 ) -> DataFrame:
-    """Merge ``batch`` into the table at ``path`` and return the table read back."""
+    """Merge ``batch`` into the table at ``path`` and return the table read back.
+
+    ``renumber`` (optional) is applied to the merged rows before they are
+    written; numbers that depend on every row of an instrument are better
+    computed on read, so that a load rewrites only the partitions it touches.
+    """
+    renumber = renumber or (lambda df: df)
     staging = staging_dir or f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     existing = read_if_exists(spark, path)
     batch = latest_per_key(batch, keys, order_col)

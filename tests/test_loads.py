@@ -48,3 +48,36 @@ def test_cp949_bytes(spark, tmp_out):
     folder = os.path.join(tmp_out, "k")
     data = b"".join(open(os.path.join(folder, f), "rb").read() for f in os.listdir(folder) if f.endswith(".csv"))
     assert b"\x8c\x63" in data and "똠".encode("cp949") == b"\x8c\x63"
+
+
+def test_load_rewrites_only_touched_partitions(spark, tmp_out):
+    import datetime as dt
+
+    from barlake.sources.schemas import SCHEMAS
+
+    def feed(rows, first_seq):
+        ts = dt.datetime(2024, 1, 1)
+        data = [(first_seq + i, ts, "day", m, 1, c, d, "1", "2", "1", "2", "10", "20") for i, (m, c, d) in enumerate(rows)]
+        return spark.createDataFrame(data, SCHEMAS["bar_feed"])
+
+    inst = spark.createDataFrame([("000010", "가", "0", None, 1)], SCHEMAS["instruments"])
+    first = feed([("0", "000010", "20230103"), ("0", "000010", "20240103"), ("10", "000020", "20240103")], 1)
+    bar_jobs.load_period_bars(spark, first, inst, "day", tmp_out)
+    table = os.path.join(tmp_out, "stock_day")
+
+    def files():
+        out = {}
+        for root, _, names in os.walk(table):
+            out[os.path.relpath(root, table)] = sorted(n for n in names if n.endswith(".parquet"))
+        return out
+
+    before = files()
+    again = feed([("0", "000010", "20240104")], 100)
+    back = bar_jobs.load_period_bars(spark, again, inst, "day", tmp_out)
+    after = files()
+    untouched = ["target_table=stock_day_kospi/year=2023", "target_table=stock_day_kosdaq/year=2024"]
+    assert all(before[p] == after[p] for p in untouched)
+    assert before["target_table=stock_day_kospi/year=2024"] != after["target_table=stock_day_kospi/year=2024"]
+    nums = {(r.stock_code, str(r.dt)): r.day_num for r in back.collect()}
+    assert nums == {("000010", "2024-01-04"): 1, ("000010", "2024-01-03"): 2, ("000010", "2023-01-03"): 3,
+                    ("000020", "2024-01-03"): 1}
