@@ -208,10 +208,10 @@ def bar_rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_by_market(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each daily bar into its market table's partition; return the routing."""
+    """Write each daily bar into its market table's partition (by year); return the routing."""
     out = out_dir or new_run_dir(spark, "route_by_market")
-    routed = daily(spark, data_dir).withColumn("target_table", target_table("day"))
-    routed.write.mode("overwrite").partitionBy("target_table").parquet(f"{out}/stock_day")
+    routed = daily(spark, data_dir).withColumn("target_table", target_table("day")).withColumn("year", F.year("dt"))
+    routed.write.mode("overwrite").partitionBy("target_table", "year").parquet(f"{out}/stock_day")
     back = spark.read.parquet(f"{out}/stock_day")
     return back.select("stock_code", "dt", "market_type", "target_table")
 
