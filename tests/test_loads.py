@@ -81,3 +81,15 @@ def test_load_rewrites_only_touched_partitions(spark, tmp_out):
     nums = {(r.stock_code, str(r.dt)): r.day_num for r in back.collect()}
     assert nums == {("000010", "2024-01-04"): 1, ("000010", "2024-01-03"): 2, ("000010", "2023-01-03"): 3,
                     ("000020", "2024-01-03"): 1}
+
+
+def test_command_line_runner(spark, sf001, tmp_out, capsys):
+    from barlake.__main__ import jobs, main
+
+    names = jobs()
+    assert {"daily_bar_load", "tick_minute_bars", "stream_minute_bars", "ratio_row_cells"} <= set(names)
+    assert "merge_bars" not in names and "upsert_bars_merge" not in names
+    out = os.path.join(tmp_out, "latest")
+    assert main(["latest_daily_bars", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == bar_jobs.latest_daily_bars(spark, sf001).count()
+    assert main(["list"]) == 0 and "price_extremes" in capsys.readouterr().out
