@@ -530,7 +530,7 @@ _WARRANT_DOUBLES = ("change_rate", "volume_ratio", "parity", "gearing", "breakev
 _WARRANT_ALL = _WARRANT_TEXT + _WARRANT_DATES + _WARRANT_MAGNITUDES + _WARRANT_SIGNED + _WARRANT_DOUBLES
 
 WARRANT_QUOTES_TYPED_SQL = "SELECT seq, snapshot_date, " + ", ".join(
-    [f"nullif({_t(c)}, '') AS {c}" for c in _WARRANT_TEXT]
+    [f"{_t(c)} AS {c}" for c in _WARRANT_TEXT]
     + [f"{_ymd(_t(c))} AS {c}" for c in _WARRANT_DATES]
     + [f"abs({_int(_t(c))}) AS {c}" for c in _WARRANT_MAGNITUDES]
     + [f"{_int(_t(c))} AS {c}" for c in _WARRANT_SIGNED]
