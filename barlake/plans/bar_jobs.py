@@ -18,6 +18,7 @@ from barlake.operators import bars as B
 from barlake.operators import series as S
 from barlake.sources.store import (
     CATCH_ALL,
+    balanced,
     MARKET_TABLES,
     market_suffix,
     new_run_dir,
@@ -211,7 +212,9 @@ def route_by_market(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write each daily bar into its market table's partition (by year); return the routing."""
     out = out_dir or new_run_dir(spark, "route_by_market")
     routed = daily(spark, data_dir).withColumn("target_table", target_table("day")).withColumn("year", F.year("dt"))
-    routed.write.mode("overwrite").partitionBy("target_table", "year").parquet(f"{out}/stock_day")
+    balanced(routed, ["target_table", "year"]).write.mode("overwrite").partitionBy("target_table", "year").parquet(
+        f"{out}/stock_day"
+    )
     back = spark.read.parquet(f"{out}/stock_day")
     return back.select("stock_code", "dt", "market_type", "target_table")
 
@@ -280,7 +283,7 @@ def upsert_bars_merge(
     def placed(df: DataFrame) -> DataFrame:
         return df.withColumn("target_table", target_table("day")).withColumn("year", F.year("dt"))
 
-    placed(target.drop("day_num")).write.mode("overwrite").partitionBy(*parts).parquet(path)
+    balanced(placed(target.drop("day_num")), parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
     stored = spark.read.parquet(path)
     winners = placed(B.latest_per_key(batch, ["stock_code", "dt"]))
     moved = stored.join(winners.select("stock_code", "dt"), ["stock_code", "dt"], "left_semi").select(*parts)
@@ -288,7 +291,7 @@ def upsert_bars_merge(
     old = stored.join(touched, parts, "left_semi")
     merged = placed(merge_rows(old, winners))
     staging = f"{out}/staging"
-    merged.write.mode("overwrite").partitionBy(*parts).parquet(staging)
+    balanced(merged, parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *parts
     ).parquet(path)

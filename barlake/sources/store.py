@@ -69,6 +69,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/barlake/{job}/{uuid.uuid4().hex}"
 
 
+def balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Ask AQE to size the write: small table partitions are coalesced into
+    few files, and a partition holding a large share of the rows is split
+    over several tasks (``rebalance`` hint)."""
+    return df.hint("rebalance", *partition_cols) if partition_cols else df.hint("rebalance")
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -108,9 +115,9 @@ def upsert(
         merged = latest_per_key(old.unionByName(batch), keys, order_col)
     if existing is None:
         # Nothing is read from the target, so the merged rows go straight in.
-        renumber(merged).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        balanced(renumber(merged), partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
         return spark.read.parquet(path)
-    renumber(merged).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
+    balanced(renumber(merged), partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
     staged = spark.read.parquet(staging)
     writer = staged.write.mode("overwrite")
     if partition_cols:
