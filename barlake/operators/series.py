@@ -68,13 +68,19 @@ def price_extremes(bars: DataFrame, n: int = 250) -> DataFrame:
     )
 
 
-def latest_quote(bars: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each instrument's newest bar with its change rate (ten-column layout)."""
-    rate = changes.select("stock_code", "dt", "change_rate")
-    joined = bars.join(rate, ["stock_code", "dt"], "left")
+def latest_quote(bars: DataFrame) -> DataFrame:
+    """Each instrument's newest bar with its change rate (ten-column layout).
+
+    The change rate (as :func:`price_changes` defines it) is computed in the
+    same per-instrument window, and the newest bar is picked with a
+    partial ``max_by``, so the bars are computed and shuffled once.
+    """
+    w = Window.partitionBy("stock_code").orderBy("dt")
+    prev_close = F.lag("close_price").over(w)
+    rated = bars.withColumn("change_rate", _ratio(F.col("close_price") - prev_close, prev_close))
     fields = ["stock_name", "open_price", "high_price", "low_price", "close_price",
               "change_rate", "volume", "trading_value"]
-    newest = joined.groupBy("stock_code").agg(
+    newest = rated.groupBy("stock_code").agg(
         F.max_by(F.struct("dt", *fields), F.col("dt")).alias("_b")
     )
     return newest.select(
@@ -123,18 +129,23 @@ def price_as_of(requests: DataFrame, bars: DataFrame, field: str = "close_price"
     )
 
 
-def adjustment_factors(bars: DataFrame, actions: DataFrame) -> DataFrame:
+def adjustment_factors(bars: DataFrame, actions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per bar, the product of the instrument's action factors with ex_date after dt.
 
     An action counts once per distinct (stock_code, ex_date, factor).  Bars
     and actions are unioned per instrument and walked newest first; on an
     equal date the bar comes first, so an action never adjusts its own
-    ex-date.  The running product is exact decimal arithmetic.
+    ex-date.  The running product is exact decimal arithmetic.  ``carry``
+    names bar columns passed through, so callers need no join back.
     """
     acts = actions.select("stock_code", "ex_date", F.col("factor").cast("decimal(20,8)").alias("factor")).distinct()
-    a = acts.select("stock_code", F.col("ex_date").alias("_d"), F.lit(1).alias("_kind"), "factor")
+    bar_types = dict(bars.dtypes)
+    a = acts.select(
+        "stock_code", F.col("ex_date").alias("_d"), F.lit(1).alias("_kind"), "factor",
+        *[F.lit(None).cast(bar_types[c]).alias(c) for c in carry],
+    )
     b = bars.select("stock_code", F.col("dt").alias("_d"), F.lit(0).alias("_kind"),
-                    F.lit(None).cast("decimal(20,8)").alias("factor"))
+                    F.lit(None).cast("decimal(20,8)").alias("factor"), *carry)
     w = (
         Window.partitionBy("stock_code")
         .orderBy(F.col("_d").desc(), F.col("_kind"))
@@ -149,24 +160,22 @@ def adjustment_factors(bars: DataFrame, actions: DataFrame) -> DataFrame:
         a.unionByName(b)
         .withColumn("factor", product.cast("decimal(38,8)"))
         .where(F.col("_kind") == 0)
-        .select("stock_code", F.col("_d").alias("dt"), "factor")
+        .select("stock_code", F.col("_d").alias("dt"), "factor", *carry)
     )
 
 
 def adjust_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Corporate-action-adjusted prices (times f) and volume (divided by f)."""
-    f = adjustment_factors(bars, actions)
-    joined = bars.join(f, ["stock_code", "dt"], "left")
+    prices = ("open_price", "high_price", "low_price", "close_price")
+    f = adjustment_factors(bars, actions, carry=(*prices, "volume"))
 
     def times_f(c: str) -> Column:
         exact = (F.col(c).cast("decimal(15,0)") * F.col("factor")).cast("decimal(38,8)")
         return F.round(exact, 0).cast("bigint").alias(c)
 
     vol = F.round((F.col("volume").cast("decimal(20,0)") / F.col("factor")).cast("decimal(38,8)"), 0)
-    return joined.select(
-        "stock_code", "dt", "factor",
-        times_f("open_price"), times_f("high_price"), times_f("low_price"), times_f("close_price"),
-        vol.cast("bigint").alias("volume"),
+    return f.select(
+        "stock_code", "dt", "factor", *[times_f(c) for c in prices], vol.cast("bigint").alias("volume"),
     )
 
 

@@ -166,8 +166,7 @@ def price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each instrument's newest daily bar with its change rate."""
-    bars = daily(spark, data_dir)
-    return S.latest_quote(bars, S.price_changes(bars))
+    return S.latest_quote(daily(spark, data_dir))
 
 
 def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
