@@ -10,10 +10,15 @@ from barlake.operators.bars import BAR_NUMBERS, conform_bar_feed
 
 
 def bar_feed_rejects(feed: DataFrame) -> DataFrame:
-    """Feed rows that cannot be conformed to the typed bar schema, with the reason."""
-    reasons = conform_bar_feed(feed).where(F.col("reject_reason").isNotNull()).select("seq", "reject_reason")
-    return feed.join(reasons, "seq").select(
-        "seq", "stock_code", "period", "dt", F.col("reject_reason").alias("reason")
+    """Feed rows that cannot be conformed to the typed bar schema, with the reason.
+
+    The raw code, period and date travel with the conformed row, so the
+    feed is read once.
+    """
+    conformed = conform_bar_feed(feed, keep=("stock_code", "period", "dt"))
+    return conformed.where(F.col("reject_reason").isNotNull()).select(
+        "seq", F.col("raw_stock_code").alias("stock_code"), F.col("raw_period").alias("period"),
+        F.col("raw_dt").alias("dt"), F.col("reject_reason").alias("reason"),
     )
 
 

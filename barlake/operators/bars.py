@@ -48,14 +48,15 @@ NUM_COLUMN = {"day": "day_num", "week": "week_num", "month": "month_num"}
 MAX_CODE_LENGTH = 20
 
 
-def conform_bar_feed(feed: DataFrame) -> DataFrame:
+def conform_bar_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type day, week and month chart rows and give each a ``reject_reason``.
 
     Strings are trimmed.  When the trimmed close is exactly ``'0'`` (a halted
     day) the volume becomes 0; other spellings of zero do not trigger it.
     Numbers keep their sign.  ``reject_reason`` is the first of
     ``blank_code``, ``bad_date``, ``bad_number`` and ``code_too_long`` that
-    applies, NULL for a clean row.
+    applies, NULL for a clean row.  ``keep`` names raw feed columns passed
+    through under a ``raw_`` prefix.
     """
     code = clean_text("stock_code")
     dt_text = clean_text("dt")
@@ -76,6 +77,7 @@ def conform_bar_feed(feed: DataFrame) -> DataFrame:
         signed_int(close_text).alias("close_price"),
         signed_int(volume_text).alias("volume"),
         signed_int("trading_value").alias("trading_value"),
+        *[F.col(c).alias(f"raw_{c}") for c in keep],
     )
     bad_number = F.lit(False)
     for name in BAR_NUMBERS:

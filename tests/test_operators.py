@@ -295,7 +295,8 @@ def test_page_links_follow_main_and_viewer(spark):
         "doc_id bigint, kind string, rcp_no string, url string",
     )
     filings = spark.createDataFrame([("R1", "ok"), ("R2", "ok"), ("R3", "ok"), ("R1", "ok")], "rcp_no string, status string")
-    refs = spark.createDataFrame([(10, "V1"), (11, "V2"), (14, None)], "doc_id bigint, viewer_url string")
+    refs = spark.createDataFrame([(10, "R1", "V1"), (11, "R1", "V2"), (14, "R2", None)],
+                                 "doc_id bigint, rcp_no string, viewer_url string")
     got = {r.rcp_no: (r.main_doc_id, r.viewer_doc_id) for r in FI.link_filing_pages(filings, docs, refs).collect()}
     assert got == {"R1": (10, 12), "R2": (14, None), "R3": (None, None)}
 
