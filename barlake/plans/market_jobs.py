@@ -72,6 +72,12 @@ def _warrant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.trimmed_snapshot_rows(read_table(spark, data_dir, "warrant_quotes"))
 
 
+def _latest_warrant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot's rows, deduplicated: the date is picked first, so
+    only that day's rows are shuffled."""
+    return W.trimmed_snapshot_rows(W.latest_snapshot(read_table(spark, data_dir, "warrant_quotes")))
+
+
 def warrant_quotes_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 39 warrant search fields typed, one row per landed row."""
     return W.typed_warrants(read_table(spark, data_dir, "warrant_quotes"))
@@ -99,18 +105,18 @@ def warrant_screen_report(
 ) -> DataFrame:
     """Screen the latest snapshot and export the 14-column report CSV."""
     out = out_dir or new_run_dir(spark, "warrant_screen_report")
-    report = W.screen_warrants(W.latest_snapshot(_warrant_rows(spark, data_dir)), underlying, list(issuers), list(months))
+    report = W.screen_warrants(_latest_warrant_rows(spark, data_dir), underlying, list(issuers), list(months))
     return write_csv(report.orderBy("sort_rank"), f"{out}/report", report.schema)
 
 
 def expiry_screen(spark: SparkSession, data_dir: str, expiry: str = "20250109", min_volume: int = 10_000) -> DataFrame:
     """Latest-snapshot warrants expiring on ``expiry`` with volume above ``min_volume``."""
-    return W.screen_expiry(W.latest_snapshot(_warrant_rows(spark, data_dir)), expiry, min_volume)
+    return W.screen_expiry(_latest_warrant_rows(spark, data_dir), expiry, min_volume)
 
 
 def warrant_sort_top(spark: SparkSession, data_dir: str, key: int = 6, n: int = 100) -> DataFrame:
     """Top ``n`` of the latest snapshot by a search sort key."""
-    return W.sort_warrants(W.latest_snapshot(_warrant_rows(spark, data_dir)), key, n)
+    return W.sort_warrants(_latest_warrant_rows(spark, data_dir), key, n)
 
 
 def warrant_mover_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
