@@ -1,0 +1 @@
+"""End-to-end jobs taking ``(spark, data_dir)``, and the reference SQL that states their results."""
