@@ -160,3 +160,18 @@ def test_positions_flag_notices_older_than_state(spark, sf001, tmp_out):
     # only notices of the earlier half, landed second, can be older than the state
     half = read_table(spark, sf001, "order_notices").agg(F.max("seq")).first()[0] // 2
     assert sink.where(F.col("stale") & (F.col("seq") > half)).count() == 0
+
+
+def test_notice_routing_restart_and_partitions(spark, sf001, tmp_out):
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    land = split_landing(spark, sf001, "order_notices", landing)
+    out = os.path.join(tmp_out, "routes")
+    land(0)
+    stream_jobs.notice_routing(spark, landing, out_dir=out).count()
+    land(1)
+    routed = stream_jobs.notice_routing(spark, landing, out_dir=out)
+    total = read_table(spark, sf001, "order_notices").count()
+    assert routed.count() == routed.select("seq").distinct().count() == total
+    folders = {f for f in os.listdir(os.path.join(out, "notices")) if f.startswith("route=")}
+    assert {"route=order_fill", "route=stock_balance"} <= folders
