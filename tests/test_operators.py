@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import bars as B
@@ -313,3 +314,30 @@ def test_reject_reasons_first_match(spark):
     ]
     got = {r.seq: r.reason for r in bar_feed_rejects(feed(spark, rows)).collect()}
     assert got == {1: "blank_code", 2: "bad_date", 3: "bad_number", 4: "code_too_long"}
+
+
+def test_price_as_of_rejects_unknown_field(spark):
+    bars = spark.createDataFrame([("A", dt.date(2024, 1, 2), 1)], "stock_code string, dt date, close_price bigint")
+    req = spark.createDataFrame([("A", dt.date(2024, 1, 2))], "stock_code string, base_date date")
+    with pytest.raises(ValueError):
+        S.price_as_of(req, bars, "closing")
+
+
+def test_fundamentals_sign_rules(spark):
+    from barlake.operators.fundamentals import DOUBLE_FIELDS, INT_FIELDS, conform_fundamentals, history, snapshot
+
+    def row(seq, net_profit, standard_price):
+        r = {f: "1" for f in INT_FIELDS + DOUBLE_FIELDS}
+        r.update(seq=seq, run_date=dt.date(2024, 10, 4), fetched_at=None, market_type="0", stock_code=f"C{seq}",
+                 stock_name="n", net_profit=net_profit, standard_price=standard_price,
+                 high_price_date_250="20240101", low_price_date_250="20240102", face_value_unit="KRW")
+        return r
+
+    feed = spark.createDataFrame([row(1, "-30", "-900"), row(2, "+-5", ""), row(3, "x", "1")],
+                                 SCHEMAS["fundamentals_feed"])
+    reasons = {r.seq: r.reject_reason for r in conform_fundamentals(feed).collect()}
+    assert reasons == {1: None, 2: "bad_standard_price", 3: "bad_number"}
+    snap = snapshot(conform_fundamentals(feed)).collect()
+    assert [(r.stock_code, r.net_profit, r.standard_price) for r in snap] == [("C1", 30, -900)]
+    hist = history(feed).collect()
+    assert [(r.stock_code, r.net_profit) for r in hist] == [("C1", -30)]
