@@ -203,7 +203,7 @@ def _minute_bars(minutes: int) -> str:
     step = minutes * 60_000_000
     return f"""
 SELECT stock_code, {minutes} AS interval_min,
-       make_timestamp(CAST(floor((event_us + {_OFFSET_US}) / {step}) * {step} - {_OFFSET_US} AS BIGINT)) AS bar_start,
+       to_timestamp((CAST(floor((event_us + {_OFFSET_US}) / {step}) * {step} - {_OFFSET_US} AS BIGINT)) / 1000000.0) AS bar_start,
        first(price ORDER BY event_us, seq) AS open_price, max(price) AS high_price,
        min(price) AS low_price, last(price ORDER BY event_us, seq) AS close_price,
        sum(qty)::BIGINT AS volume, count(*)::BIGINT AS trade_count
@@ -275,10 +275,10 @@ timed AS (
                      AND try_strptime(substr(ct, 1, 8), '%Y%m%d') IS NOT NULL
                      AND try_cast(substr(ct, 9, 2) AS INT) < 24 AND try_cast(substr(ct, 11, 2) AS INT) < 60
                      AND try_cast(substr(ct, 13, 2) AS INT) < 60
-                THEN make_timestamp(
+                THEN to_timestamp((
                     (CAST(CAST(try_strptime(substr(ct, 1, 8), '%Y%m%d') AS DATE) - DATE '1970-01-01' AS BIGINT) * 86400
                      + try_cast(substr(ct, 9, 2) AS BIGINT) * 3600 + try_cast(substr(ct, 11, 2) AS BIGINT) * 60
-                     + try_cast(substr(ct, 13, 2) AS BIGINT) - 32400) * 1000000)
+                     + try_cast(substr(ct, 13, 2) AS BIGINT) - 32400) * 1000000) / 1000000.0)
            END AS conclusion_time
     FROM m
 ),
@@ -366,7 +366,7 @@ WHERE c.n > t.total * 0.01
 """
 
 APPROX_DISTINCT_CODES_PER_MINUTE_SQL = _TRADES + """
-SELECT make_timestamp(CAST(floor((event_us + 32400000000) / 60000000) * 60000000 - 32400000000 AS BIGINT))
+SELECT to_timestamp((CAST(floor((event_us + 32400000000) / 60000000) * 60000000 - 32400000000 AS BIGINT)) / 1000000.0)
            AS minute_start,
        count(*)::BIGINT AS n_trades, count(DISTINCT stock_code)::BIGINT AS est_codes
 FROM tr GROUP BY 1
@@ -412,9 +412,9 @@ b AS (
     SELECT *, epoch_us(conclusion_time) + 32400000000 AS local_us FROM minute_bars WHERE interval_min = 5
 )
 SELECT stock_code,
-       make_timestamp(CAST(floor(local_us / 86400000000) * 86400000000
+       to_timestamp((CAST(floor(local_us / 86400000000) * 86400000000
                            + ceil((local_us - floor(local_us / 86400000000) * 86400000000) / 1800000000) * 1800000000
-                           - 32400000000 AS BIGINT)) AS bar_end,
+                           - 32400000000 AS BIGINT)) / 1000000.0) AS bar_end,
        arg_min(open_price, conclusion_time) AS open_price, max(high_price) AS high_price,
        min(low_price) AS low_price, arg_max(close_price, conclusion_time) AS close_price,
        sum(volume)::BIGINT AS volume, CAST(count(*) AS INTEGER) AS n_bars
@@ -701,7 +701,7 @@ def _hhmmss_secs(expr: str) -> str:
 
 def _event_ts() -> str:
     day = f"CAST(floor((epoch_us(recv_ts) + {_OFFSET_US}) / {_DAY_US}) AS BIGINT)"
-    return f"make_timestamp({day} * {_DAY_US} + ({_hhmmss_secs(_t('trade_time'))}) * 1000000 - {_OFFSET_US})"
+    return f"to_timestamp(({day} * {_DAY_US} + ({_hhmmss_secs(_t('trade_time'))}) * 1000000 - {_OFFSET_US}) / 1000000.0)"
 
 
 TICK_DECODE_STREAM_SQL = f"""
@@ -734,7 +734,7 @@ GROUP BY stock_code, dt
 
 STREAM_MINUTE_BARS_SQL = _TRADES + """
 SELECT stock_code,
-       make_timestamp(CAST(floor((event_us + 32400000000) / 300000000) * 300000000 - 32400000000 AS BIGINT))
+       to_timestamp((CAST(floor((event_us + 32400000000) / 300000000) * 300000000 - 32400000000 AS BIGINT)) / 1000000.0)
            AS bar_start,
        first(price ORDER BY event_us, seq) AS open_price, max(price) AS high_price,
        min(price) AS low_price, last(price ORDER BY event_us, seq) AS close_price,
