@@ -43,7 +43,9 @@ def price_changes(bars: DataFrame) -> DataFrame:
 
 def price_extremes(bars: DataFrame, n: int = 250) -> DataFrame:
     """Rolling ``n``-bar high/low with dates (latest on ties) and year-to-date extremes."""
-    w = Window.partitionBy("stock_code").orderBy("dt").rowsBetween(-(n - 1), 0)
+    # Ordering by (year, dt) is the same row order as by dt; it leaves the rows
+    # sorted the way the year-to-date window needs, so they are sorted once.
+    w = Window.partitionBy("stock_code").orderBy(F.year("dt"), "dt").rowsBetween(-(n - 1), 0)
     ytd = (
         Window.partitionBy("stock_code", F.year("dt"))
         .orderBy("dt")
