@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import chat_format, language_id, quality_rules
+from barlake.llm import chat_format, decontamination, html_extraction, language_id, quality_rules
 from barlake.llm.staging import staged
 from barlake.sources.tables import table_path
 
@@ -60,3 +60,23 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.sha2("_loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of every document also stand in a benchmark item, and in which items."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_items(docs, table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, data_dir, "pages").withColumn("text", html_extraction.extract_text(F.col("html")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
