@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import chat_format, decontamination, html_extraction, language_id, quality_rules
+from barlake.llm import chat_format, decontamination, html_extraction, language_id, quality_rules, shingle_join
 from barlake.llm.staging import staged
 from barlake.sources.tables import table_path
 
@@ -80,3 +80,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = table(spark, data_dir, "pages").withColumn("text", html_extraction.extract_text(F.col("html")))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word shingles."""
+    return shingle_join.similar_documents(table(spark, data_dir, "documents"), k=3, per_cent=90)
