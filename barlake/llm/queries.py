@@ -6,10 +6,22 @@ page or sequence with what its operator found, over the whole table.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import chat_format, decontamination, html_extraction, language_id, quality_rules, shingle_join
+from barlake.llm import (
+    chat_format,
+    decontamination,
+    html_extraction,
+    language_id,
+    license_scan,
+    quality_rules,
+    sentencepiece_codec,
+    shingle_join,
+)
 from barlake.llm.staging import staged
 from barlake.sources.tables import table_path
 
@@ -85,3 +97,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return shingle_join.similar_documents(table(spark, data_dir, "documents"), k=3, per_cent=90)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in a document, with its coverage and span."""
+    docs = table(spark, data_dir, "documents")
+    found = docs.select("doc_id", F.explode(license_scan.find_licenses(F.col("text"))).alias("match"))
+    return found.select("doc_id", "match.*")
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """A serialized BPE model; by default the one in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, dropout: float = 0.1, seed: int = 1) -> DataFrame:
+    """Piece ids of every document with merge dropout, and whether they decode to the same text."""
+    model = piece_model()
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = docs.withColumn("token_ids", sentencepiece_codec.encode(F.col("text"), model, dropout, seed))
+    decoded = encoded.withColumn("_decoded", sentencepiece_codec.decode(F.col("token_ids"), model))
+    same = F.col("_decoded") == F.coalesce(F.col("text"), F.lit(""))
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), same.alias("lossless"), "token_ids")

@@ -103,13 +103,16 @@ def shared_parts(values: np.ndarray, first: np.ndarray, per_cent: int) -> tuple[
     return pairs[:, 0], pairs[:, 1]
 
 
-def _describe(column: pa.Array, k: int) -> pa.Array:
+def _describe(column: pa.Array, k: int, per_cent: int) -> pa.Array:
+    """Size, digest and size band of each text's set."""
     sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for start, stop in pieces(column):
         values, first = shingle_sets(column[start:stop], k)
         sizes.append(np.diff(first))
         ids.append(set_ids(values, first))
-    return pa.StructArray.from_arrays([pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids))], ["n", "id"])
+    n = np.concatenate(sizes)
+    band = np.searchsorted(size_bands(int(n.max(initial=1)), per_cent), n, "right")
+    return pa.StructArray.from_arrays([pa.array(n), pa.array(np.concatenate(ids)), pa.array(band)], ["n", "id", "band"])
 
 
 def _candidates(docs: DataFrame, text: str, k: int, per_cent: int) -> DataFrame:
@@ -165,17 +168,15 @@ def similar_documents(
     side of a comparison, and with it a task's memory.
     """
     docs = docs.select(F.col(id_column).alias("doc"), F.col(text).alias("text"))
-    described = F.arrow_udf(lambda column: _describe(column, k), "struct<n:long,id:long>")
-    sets = docs.select("doc", described("text").alias("s")).select("doc", "s.n", "s.id")
+    described = F.arrow_udf(lambda column: _describe(column, k, per_cent), "struct<n:long,id:long,band:long>")
+    sets = docs.select("doc", described("text").alias("s")).select("doc", "s.*")
     sets = staged(sets, "shingle_sets")
     blocks = connected_components(_candidates(docs, "text", k, per_cent))
 
     hashed = F.arrow_udf(lambda column: _as_lists(column, k), "array<long>")
-    shown = sets.groupBy("id").agg(F.min_by("doc", "doc").alias("doc"), F.first("n").alias("n"))
-    members = shown.join(blocks, shown.id == blocks.node).select("doc", "id", "n", "component")
-    bands = F.array(*[F.lit(int(s)) for s in size_bands(1 << 40, per_cent)])
-    band = F.size(F.filter(bands, lambda s: s <= F.col("n")))
-    members = members.withColumn("band", F.explode(F.array(band, band - 1)))
+    shown = sets.groupBy("id").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("band").alias("band"))
+    members = shown.join(blocks, shown.id == blocks.node).select("doc", "id", "n", "band", "component")
+    members = members.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
     load = members.groupBy("component", "band").agg(
         F.ceil(F.sum("n") / slice_members).alias("slices"), F.count(F.lit(1)).alias("together")
     )
