@@ -6,9 +6,11 @@ page or sequence with what its operator found, over the whole table.
 
 from __future__ import annotations
 
+import base64
 import os
 from pathlib import Path
 
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,10 @@ from barlake.llm import (
     sentencepiece_codec,
     shingle_join,
 )
+from barlake.llm.ngram_model import score_texts
 from barlake.llm.staging import staged
+from barlake.llm.training_order import pack_sequences, write_shards
+from barlake.sources.store import new_run_dir
 from barlake.sources.tables import table_path
 
 
@@ -119,3 +124,33 @@ def encoded_documents(spark: SparkSession, data_dir: str, dropout: float = 0.1,
     decoded = encoded.withColumn("_decoded", sentencepiece_codec.decode(F.col("token_ids"), model))
     same = F.col("_decoded") == F.coalesce(F.col("text"), F.lit(""))
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), same.alias("lossless"), "token_ids")
+
+
+def byte_pair_encoder(path: str | None = None):
+    """An encoder of texts by the ranks of a byte-level BPE vocabulary; by default the one in TOKENIZER_DIR."""
+    ranks = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    made = []
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        if not made:
+            pairs = (line.split() for line in ranks.splitlines() if line)
+            table_of = {base64.b64decode(token): int(rank) for token, rank in pairs}
+            made.append(tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=table_of, special_tokens={}))
+        return [made[0].encode_ordinary(t) for t in texts]
+
+    return encode
+
+
+def training_sequences(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as shards of 1,024-token sequences in training order; a row per sequence."""
+    packed = pack_sequences(table(spark, data_dir, "documents"), byte_pair_encoder(), end=50256, length=1024)
+    out_dir = out_dir or new_run_dir(spark, "training_shards")
+    return write_shards(staged(packed, "packed_sequences"), out_dir, key=20240229, per_shard=16384)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document; fold 2 of 7 is kept out of the training."""
+    held_out = fold("doc_id", 7) == 2
+    docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return score_texts(docs, "held_out").withColumn("held_out", held_out)
