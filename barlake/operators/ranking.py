@@ -20,12 +20,14 @@ def global_rank(
     so a large group is split over several ranges that are sorted in
     parallel; each range numbers its rows locally, and the row counts per
     (range, group) - at most ranges x groups rows - give each range its
-    offset within the group.
+    offset within the group.  The ranged rows are written once (a
+    checkpoint): range bounds come from a sample, and both uses must see the
+    same ones.
     """
     groups = list(partition_by or [])
     n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups] + list(order)
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(*order))
     )

@@ -103,11 +103,15 @@ def price_as_of(requests: DataFrame, bars: DataFrame, field: str = "close_price"
 
     Requests and bars are unioned per instrument and ordered by date with
     bars first on equal dates; ``last(..., ignorenulls)`` over the running
-    frame then carries the latest bar forward onto each request.
+    frame then carries the latest bar forward onto each request.  Repeated
+    requests are answered once, so an instrument's window is bounded by the
+    calendar.
     """
     if field not in PRICE_FIELDS:
         raise ValueError(f"unknown price field: {field!r}")
-    req = requests.select(
+    keys = ["stock_code", "base_date"]
+    asked = requests.select("stock_code", F.col("base_date").cast("date").alias("base_date"))
+    req = asked.distinct().select(
         "stock_code", F.col("base_date").cast("date").alias("_d"), F.lit(1).alias("_kind"),
         F.col("base_date").cast("date").alias("base_date"),
         F.lit(None).cast("date").alias("_bar_dt"), F.lit(None).cast("bigint").alias("_value"),
@@ -126,9 +130,10 @@ def price_as_of(requests: DataFrame, bars: DataFrame, field: str = "close_price"
         "_b", F.when(F.col("_kind") == 0, F.struct("_bar_dt", "_value"))
     )
     carried = F.last("_b", ignorenulls=True).over(w)
-    return both.withColumn("_c", carried).where(F.col("_kind") == 1).select(
-        "stock_code", "base_date", F.col("_c._bar_dt").alias("bar_dt"), F.col("_c._value").alias("value"),
+    answers = both.withColumn("_c", carried).where(F.col("_kind") == 1).select(
+        *keys, F.col("_c._bar_dt").alias("bar_dt"), F.col("_c._value").alias("value"),
     )
+    return asked.join(answers, keys, "left")
 
 
 def adjustment_factors(bars: DataFrame, actions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -137,7 +142,7 @@ def adjustment_factors(bars: DataFrame, actions: DataFrame, carry: tuple[str, ..
     An action counts once per distinct (stock_code, ex_date, factor).  Bars
     and actions are unioned per instrument and walked newest first; on an
     equal date the bar comes first, so an action never adjusts its own
-    ex-date.  The running product is exact decimal arithmetic.  ``carry``
+    ex-date.  The running product keeps 16 decimals and is rounded to 8 at the end.  ``carry``
     names bar columns passed through, so callers need no join back.
     """
     acts = actions.select("stock_code", "ex_date", F.col("factor").cast("decimal(20,8)").alias("factor")).distinct()
@@ -154,9 +159,9 @@ def adjustment_factors(bars: DataFrame, actions: DataFrame, carry: tuple[str, ..
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     product = F.aggregate(
-        F.collect_list("factor").over(w),
-        F.lit(1).cast("decimal(20,8)"),
-        lambda acc, x: (acc * x).cast("decimal(20,8)"),
+        F.collect_list(F.col("factor").cast("decimal(14,8)")).over(w),
+        F.lit(1).cast("decimal(23,16)"),
+        lambda acc, x: (acc * x).cast("decimal(23,16)"),
     )
     return (
         a.unionByName(b)
@@ -172,7 +177,7 @@ def adjust_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
     f = adjustment_factors(bars, actions, carry=(*prices, "volume"))
 
     def times_f(c: str) -> Column:
-        exact = (F.col(c).cast("decimal(15,0)") * F.col("factor")).cast("decimal(38,8)")
+        exact = F.col(c).cast("decimal(15,0)") * F.col("factor").cast("decimal(20,8)")
         return F.round(exact, 0).cast("bigint").alias(c)
 
     vol = F.round((F.col("volume").cast("decimal(20,0)") / F.col("factor")).cast("decimal(38,8)"), 0)

@@ -23,7 +23,8 @@ from barlake.sources.store import (
     market_suffix,
     new_run_dir,
     quarantine,
-    replace_range,
+    read_if_exists,
+    swap_partitions,
     target_table,
     upsert,
 )
@@ -47,6 +48,13 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ loads
 
 
+def stored_rows(feed: DataFrame, instruments: DataFrame, period: str) -> DataFrame:
+    """One period's accepted feed rows as the routed bar table stores them."""
+    rows = cleaned_rows(feed, instruments, period)
+    placed = rows.withColumn("target_table", target_table(period)).withColumn("year", F.year("dt"))
+    return placed.select("stock_code", "dt", "seq", "market_type", "stock_name", *B.BAR_NUMBERS, "target_table", "year")
+
+
 def load_period_bars(
     spark: SparkSession, feed: DataFrame, instruments: DataFrame, period: str, out_dir: str
 ) -> DataFrame:
@@ -62,14 +70,9 @@ def load_period_bars(
     num_col = B.NUM_COLUMN[period]
     conformed = B.conform_bar_feed(feed.where(F.col("period") == period))
     quarantine(conformed.where(B.load_rejects(conformed)), f"{out_dir}/rejects")
-    kept = conformed.where(~B.load_rejects(conformed) | F.col("reject_reason").isNull())
-    batch = B.attach_names(
-        kept.select("stock_code", "dt", "seq", "market_type", *B.BAR_NUMBERS), instruments
-    ).withColumn("target_table", target_table(period)).withColumn("year", F.year("dt"))
-    cols = ["stock_code", "dt", "seq", "market_type", "stock_name", *B.BAR_NUMBERS, "target_table", "year"]
     table = upsert(
-        spark, f"{out_dir}/stock_{period}", batch.select(*cols),
-        keys=["stock_code", "dt"], partition_cols=["target_table", "year"],
+        spark, f"{out_dir}/stock_{period}", stored_rows(feed, instruments, period),
+        keys=["stock_code", "dt"], partition_cols=["target_table", "year"], set_by_key=("year",),
     )
     numbered = B.number_newest_first(table, num_col, ["market_type", "stock_code"], "dt")
     return numbered.select(*B.bar_columns(num_col))
@@ -117,7 +120,7 @@ def minute_bar_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     table = upsert(
         spark, f"{out}/stock_minute", batch,
         keys=["stock_code", "interval_min", "conclusion_time"],
-        partition_cols=["interval_min", "target_table", "month"],
+        partition_cols=["interval_min", "target_table", "month"], set_by_key=("interval_min", "month"),
     )
     numbered = B.number_newest_first(
         table, "min_num", ["market_type", "stock_code", "interval_min"], "conclusion_time"
@@ -225,18 +228,29 @@ def market_backfill(
     cutoff: _dt.date = _dt.date(2024, 6, 28),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Copy one market's daily bars up to ``cutoff`` into its table, renumbered.
+    """Copy one market's daily bars up to ``cutoff`` into the daily bar table.
 
-    Rows of the market table up to the cutoff are replaced by the copy;
-    later rows stay.  Returns the copied rows read back from the table.
+    ``out_dir`` holds the table of :func:`daily_bar_load`.  The market's rows up
+    to the cutoff are replaced by the copy; its later rows and all other
+    markets stay.  Returns the copied rows read back, numbered newest first
+    among themselves.
     """
     out = out_dir or new_run_dir(spark, "market_backfill")
-    cut = F.lit(cutoff).cast("date")
-    copy = daily(spark, data_dir).where((F.col("market_type") == market) & (F.col("dt") <= cut))
-    copy = B.number_newest_first(copy.drop("day_num"), "day_num", ["stock_code"], "dt").select(*B.bar_columns("day_num"))
-    table = f"stock_day_{MARKET_TABLES.get(market, CATCH_ALL)}"
-    back = replace_range(spark, f"{out}/{table}", copy, F.col("dt") <= cut)
-    return back.where(F.col("dt") <= cut)
+    path, parts = f"{out}/stock_day", ["target_table", "year"]
+    before = F.col("dt") <= F.lit(cutoff).cast("date")
+    rows = B.latest_per_key(stored_rows(_feed(spark, data_dir), _instruments(spark, data_dir), "day"), ["stock_code", "dt"])
+    copy = rows.where((F.col("market_type") == market) & before)
+    existing = read_if_exists(spark, path)
+    if existing is None:
+        balanced(copy, parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
+    else:
+        replaced = (F.col("target_table") == f"stock_day_{MARKET_TABLES.get(market, CATCH_ALL)}") & (F.col("year") <= cutoff.year)
+        old = existing.where(replaced)
+        kept = old.where(~((F.col("market_type") == market) & before)).select(*copy.columns)
+        touched = old.select(*parts).unionByName(copy.select(*parts)).distinct().checkpoint()
+        swap_partitions(spark, path, kept.unionByName(copy), touched, parts, new_run_dir(spark, "market_backfill_staging"))
+    back = spark.read.parquet(path).where((F.col("market_type") == market) & before)
+    return B.number_newest_first(back, "day_num", ["stock_code"], "dt").select(*B.bar_columns("day_num"))
 
 
 def merge_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -258,9 +272,9 @@ def merge_bars(target: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_day_rows(feed: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Clean daily rows under the load's rules, without deduplication."""
-    conformed = B.conform_bar_feed(feed.where(F.col("period") == "day"))
+def cleaned_rows(feed: DataFrame, instruments: DataFrame, period: str = "day") -> DataFrame:
+    """One period's rows under the load's rules, without deduplication."""
+    conformed = B.conform_bar_feed(feed.where(F.col("period") == period))
     kept = conformed.where(~B.load_rejects(conformed) | F.col("reject_reason").isNull())
     return B.attach_names(kept.select("stock_code", "dt", "seq", "market_type", *B.BAR_NUMBERS), instruments)
 
@@ -270,31 +284,19 @@ def upsert_bars_merge(
 ) -> DataFrame:
     """Merge a batch into a stored daily bar table, rewriting only touched partitions.
 
-    The table is partitioned by market table and year.  Touched partitions
-    are those of the batch plus those holding keys the batch replaces (an
-    instrument may have changed market); only they are merged, staged and
-    swapped in with dynamic partition overwrite.  Numbers are computed on read.
+    The table is partitioned by market table and year, like that of the loads.
+    Numbers are computed on read.
     """
-    out = out_dir or new_run_dir(spark, "upsert_bars_merge")
-    path = f"{out}/stock_day"
-    parts = ["target_table", "year"]
+    path, parts = f"{out_dir or new_run_dir(spark, 'upsert_bars_merge')}/stock_day", ["target_table", "year"]
 
     def placed(df: DataFrame) -> DataFrame:
         return df.withColumn("target_table", target_table("day")).withColumn("year", F.year("dt"))
 
     balanced(placed(target.drop("day_num")), parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
-    stored = spark.read.parquet(path)
-    winners = placed(B.latest_per_key(batch, ["stock_code", "dt"]))
-    moved = stored.join(winners.select("stock_code", "dt"), ["stock_code", "dt"], "left_semi").select(*parts)
-    touched = winners.select(*parts).unionByName(moved).distinct()
-    old = stored.join(touched, parts, "left_semi")
-    merged = placed(merge_rows(old, winners))
-    staging = f"{out}/staging"
-    balanced(merged, parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        *parts
-    ).parquet(path)
-    table = spark.read.parquet(path)
+    table = upsert(
+        spark, path, placed(batch), keys=["stock_code", "dt"], partition_cols=parts, set_by_key=("year",),
+        merge=lambda old, new: placed(merge_rows(old, new)),
+    )
     return B.number_newest_first(table, "day_num", ["market_type", "stock_code"], "dt").select(
         *B.bar_columns("day_num")
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.sources.schemas import SCHEMAS
 from barlake.sources.store import new_run_dir
 from barlake.sources.tables import read_stream
 from barlake.streaming import notices as N
@@ -29,8 +30,7 @@ def tick_decode_stream(
 ) -> DataFrame:
     """Decode trade and quote records into typed columns (append sink)."""
     out = _out(spark, "tick_decode_stream", out_dir)
-    append_files(TS.decode_ticks(read_stream(spark, data_dir, "ticks", max_files), codes), f"{out}/ticks", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/ticks")
+    return append_files(TS.decode_ticks(read_stream(spark, data_dir, "ticks", max_files), codes), f"{out}/ticks", f"{out}/_checkpoint")
 
 
 def tick_signal_stream(
@@ -40,8 +40,7 @@ def tick_signal_stream(
     """Emit a market buy signal of ``quantity`` for every trade below ``threshold``."""
     out = _out(spark, "tick_signal_stream", out_dir)
     signals = TS.threshold_signals(read_stream(spark, data_dir, "ticks", max_files), threshold, quantity)
-    append_files(signals, f"{out}/signals", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/signals")
+    return append_files(signals, f"{out}/signals", f"{out}/_checkpoint")
 
 
 def market_status_stream(
@@ -49,8 +48,7 @@ def market_status_stream(
 ) -> DataFrame:
     """Decode market-session status records (append sink)."""
     out = _out(spark, "market_status_stream", out_dir)
-    append_files(TS.session_status(read_stream(spark, data_dir, "ticks", max_files)), f"{out}/status", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/status")
+    return append_files(TS.session_status(read_stream(spark, data_dir, "ticks", max_files)), f"{out}/status", f"{out}/_checkpoint")
 
 
 def notice_routing(
@@ -59,14 +57,13 @@ def notice_routing(
     """Split order notices by type into one sink partition per route."""
     out = _out(spark, "notice_routing", out_dir)
     routed = N.route_notices(read_stream(spark, data_dir, "order_notices", max_files))
-    append_files(routed, f"{out}/notices", f"{out}/_checkpoint", partition_by=["route"])
-    return spark.read.parquet(f"{out}/notices").select(
+    return append_files(routed, f"{out}/notices", f"{out}/_checkpoint", partition_by=["route"]).select(
         "seq", "route", "recv_ts", "stock_code", "side", "unfilled", "price"
     )
 
 
 def order_position_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = 16,
 ) -> DataFrame:
     """Follow fills per code with keyed state; one action row per notice.
 
@@ -76,8 +73,7 @@ def order_position_stream(
     """
     out = _out(spark, "order_position_stream", out_dir)
     positions = N.track_positions(N.order_fills(read_stream(spark, data_dir, "order_notices", max_files)))
-    append_files(positions, f"{out}/positions", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/positions").select("seq", "code", "action", "held", "pending")
+    return append_files(positions, f"{out}/positions", f"{out}/_checkpoint").select("seq", "code", "action", "held", "pending")
 
 
 def _stream_bars(spark, data_dir, out, minutes, delay_seconds, max_files):
@@ -86,7 +82,8 @@ def _stream_bars(spark, data_dir, out, minutes, delay_seconds, max_files):
         TS.bar_upserter(table, minutes, delay_seconds)
     )
     run_available(writer, f"{out}/_checkpoint")
-    return spark.read.parquet(table)
+    schema = TS.batch_bars(spark.createDataFrame([], SCHEMAS["ticks"]), minutes, delay_seconds).schema
+    return spark.read.schema(schema).parquet(table)
 
 
 def stream_minute_bars(

@@ -8,8 +8,7 @@ minute bars).  A load:
 2. merges the batch into the touched partitions only (batch partitions
    plus partitions holding keys the batch replaces), the highest ``seq``
    per key winning, so loading the same feed twice changes nothing,
-3. optionally derives columns over the merged partitions,
-4. stages the merged partitions, then swaps them in with dynamic
+3. stages the merged partitions, then swaps them in with dynamic
    partition overwrite.  Untouched partitions are not rewritten.  A first
    load, which reads nothing from the table, writes it directly.
 
@@ -77,52 +76,74 @@ def balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing lies there; any other fault is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def swap_partitions(
+    spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame, partition_cols: list[str], staging: str
+) -> None:
+    """Make ``rows`` the whole content of the ``touched`` partitions of the table at ``path``.
+
+    The rows are staged first, since they may come from the table itself.  A
+    touched partition that is left without rows is overwritten with none.
+    """
+    balanced(rows, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    emptied = touched.exceptAll(staged.select(*partition_cols).distinct()).collect()
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    for values in emptied:
+        folder = "/".join(f"{c}={values[c]}" for c in partition_cols)
+        staged.drop(*partition_cols).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
 def upsert(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
     keys: list[str],
     partition_cols: list[str],
-    renumber: Callable[[DataFrame], DataFrame] | None = None,
+    set_by_key: tuple[str, ...] = (),
     order_col: str = "seq",
-    staging_dir: str | None = None,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` and return the table read back.
 
-    ``renumber`` (optional) is applied to the merged rows before they are
-    written; numbers that depend on every row of an instrument are better
-    computed on read, so that a load rewrites only the partitions it touches.
+    Touched partitions are those of the batch and those that hold a key of the
+    batch, which may lie elsewhere when, say, an instrument changed its
+    market.  ``set_by_key`` names the partition columns that follow from the
+    key; only partitions with the batch's values of these are searched.
+    ``merge(old, batch)`` gives the new rows of the touched partitions; by
+    default the highest ``order_col`` per key wins.
     """
-    renumber = renumber or (lambda df: df)
-    staging = staging_dir or f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    merge = merge or (lambda old, new: latest_per_key(old.select(*new.columns).unionByName(new), keys, order_col))
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     existing = read_if_exists(spark, path)
     batch = latest_per_key(batch, keys, order_col)
     if existing is None:
-        merged = batch
-    elif not partition_cols:
-        merged = latest_per_key(existing.select(*batch.columns).unionByName(batch), keys, order_col)
-    else:
-        existing = existing.select(*batch.columns)
-        moved = existing.join(batch.select(*keys), keys, "left_semi").select(*partition_cols)
-        touched = batch.select(*partition_cols).unionByName(moved).distinct()
-        old = existing.join(touched, partition_cols, "left_semi")
-        merged = latest_per_key(old.unionByName(batch), keys, order_col)
-    if existing is None:
-        # Nothing is read from the target, so the merged rows go straight in.
-        balanced(renumber(merged), partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        # Nothing is read from the target, so the rows go straight in.
+        balanced(batch, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        return spark.read.parquet(path)
+    batch.write.parquet(f"{staging}/batch")
+    batch = spark.read.schema(batch.schema).parquet(f"{staging}/batch")
+    if not partition_cols:
+        merge(existing, batch).write.parquet(f"{staging}/merged")
+        spark.read.parquet(f"{staging}/merged").write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
-    balanced(renumber(merged), partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    staged = spark.read.parquet(staging)
-    writer = staged.write.mode("overwrite")
-    if partition_cols:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
-    writer.parquet(path)
+    near = existing
+    if set_by_key:
+        near = existing.join(F.broadcast(batch.select(*set_by_key).distinct()), list(set_by_key), "left_semi")
+    moved = near.join(batch.select(*keys), keys, "left_semi").select(*partition_cols)
+    touched = batch.select(*partition_cols).unionByName(moved).distinct()
+    touched.write.parquet(f"{staging}/touched")
+    touched = spark.read.schema(touched.schema).parquet(f"{staging}/touched")
+    old = existing.join(F.broadcast(touched), partition_cols, "left_semi")
+    swap_partitions(spark, path, merge(old, batch), touched, partition_cols, f"{staging}/merged")
     return spark.read.parquet(path)
 
 
@@ -136,22 +157,3 @@ def quarantine(rejects: DataFrame, path: str, key: str = "seq") -> None:
     existing = read_if_exists(spark, path)
     new = rejects if existing is None else rejects.join(existing.select(key), key, "left_anti")
     new.write.mode("append").parquet(path)
-
-
-def replace_range(
-    spark: SparkSession,
-    path: str,
-    copy: DataFrame,
-    replaced: Column,
-    staging_dir: str | None = None,
-) -> DataFrame:
-    """Replace the rows of the table at ``path`` matching ``replaced`` with ``copy``."""
-    staging = staging_dir or f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    existing = read_if_exists(spark, path)
-    if existing is None:
-        copy.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    result = existing.where(~replaced).unionByName(copy.select(*existing.columns))
-    result.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

@@ -30,11 +30,11 @@ def read_stream(
     """Streaming read of one landed table with its explicit schema.
 
     The file source tracks which files it has processed in the query's
-    checkpoint, so a restarted query neither skips nor repeats files.  The
-    table's files are picked out of the data folder by name, so new files
-    named like the table are picked up as they land.
+    checkpoint, so a restarted query neither skips nor repeats files.  A
+    table may be a folder of files or single files named like the table; new
+    files of either kind are picked up as they land.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")

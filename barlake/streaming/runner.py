@@ -22,9 +22,10 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
         raise err
 
 
-def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
-    """Exactly-once append of a streaming DataFrame to a Parquet folder."""
+def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Exactly-once append of a streaming DataFrame to a Parquet folder; returns the folder's rows."""
     writer = df.writeStream.format("parquet").outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     run_available(writer, checkpoint, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

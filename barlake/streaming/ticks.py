@@ -24,7 +24,6 @@ from barlake.functions import (
     signed_int,
 )
 from barlake.operators.ticks import QUOTE, STATUS, TRADE, bar_start, trades
-from barlake.sources.store import read_if_exists
 
 
 def decode_ticks(stream: DataFrame, codes: list[str] | None = None) -> DataFrame:
@@ -117,44 +116,41 @@ def merge_partials(df: DataFrame, keys: list[str], with_value: bool) -> DataFram
     return df.groupBy(*keys).agg(*aggs)
 
 
+def batch_bars(ticks: DataFrame, minutes: int | None, delay_seconds: int) -> DataFrame:
+    """Partial bars of the trades that arrived within the delay, with their local date."""
+    tr = trades(ticks).where(_lag_ok(delay_seconds))
+    if minutes is None:
+        return partial_bars(tr, [F.col("stock_code"), F.col("dt")], with_value=True)
+    start = bar_start(F.col("event_ts"), minutes)
+    part = partial_bars(tr, [F.col("stock_code"), start.alias("bar_start")], with_value=False)
+    return part.withColumn("dt", F.date_from_unix_date(local_day_number("bar_start").cast("int")))
+
+
 def bar_upserter(table_path: str, minutes: int | None, delay_seconds: int):
-    """``foreachBatch`` function upserting a batch's ticks into the bar table.
+    """``foreachBatch`` function that keeps a bar table current with a tick stream.
 
     ``minutes=None`` builds daily bars (with traded value) keyed by
     ``(stock_code, dt)``; otherwise ``minutes`` bars keyed by
     ``(stock_code, bar_start)``.  The table is partitioned by local date.
+
+    Each batch's partial bars are saved under its id beside the table, and the
+    dates it touches are rebuilt from all saved partial bars.  A batch that is
+    repeated after a failure overwrites its own partial bars, so the table
+    becomes the same wherever the failure struck.
     """
     daily = minutes is None
     keys = ["stock_code", "dt"] if daily else ["stock_code", "bar_start", "dt"]
+    partials = f"{table_path}_partials"
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tr = trades(batch).where(_lag_ok(delay_seconds))
-        if daily:
-            part = partial_bars(tr, [F.col("stock_code"), F.col("dt")], with_value=True)
-        else:
-            start = bar_start(F.col("event_ts"), minutes)
-            part = partial_bars(tr, [F.col("stock_code"), start.alias("bar_start")], with_value=False)
-            part = part.withColumn(
-                "dt", F.date_from_unix_date(local_day_number("bar_start").cast("int"))
-            )
-        existing = read_if_exists(spark, table_path)
-        touched = part.select("dt").distinct()
-        if existing is None:
-            part.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").partitionBy(
-                "dt"
-            ).parquet(table_path)
-            return
-        old = existing.join(touched, "dt", "left_semi")
-        if not old.where(F.col("_batch") >= batch_id).isEmpty():
-            return  # this batch was applied before a restart
-        merged = merge_partials(old.drop("_batch").unionByName(part), keys, with_value=daily)
-        staging = f"{table_path}_staging/batch={batch_id}"
-        merged.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").partitionBy(
-            "dt"
-        ).parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("dt").parquet(table_path)
+        spark, part = batch.sparkSession, batch_bars(batch, minutes, delay_seconds)
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        part.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").options(**dynamic).partitionBy(
+            "dt", "batch"
+        ).parquet(partials)
+        saved = spark.read.schema(part.schema.add("batch", "long")).parquet(partials)
+        touched = saved.where(F.col("batch") == batch_id).select("dt").distinct()
+        rebuilt = merge_partials(saved.join(touched, "dt", "left_semi").drop("batch"), keys, with_value=daily)
+        rebuilt.write.mode("overwrite").options(**dynamic).partitionBy("dt").parquet(table_path)
 
     return upsert_batch

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barlake.operators import ticks as T
 from barlake.plans import bar_jobs, market_jobs
 from barlake.sources.tables import read_table
-from conftest import data_root
+from frames import data_root
 
 TABLES = ["sf0.01", "odd"]
 

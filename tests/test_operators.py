@@ -62,7 +62,7 @@ def test_merge_replaces_matching_keys_only(spark):
     inst = instruments(spark)
     target = B.daily_bars(feed(spark, rows), inst)
     batch_rows = [("000010", "20240103", "3", "3", "3", "3", "3", "3"), ("000010", "20240103", "4", "4", "4", "4", "4", "4")]
-    batch = bar_jobs.cleaned_day_rows(feed(spark, batch_rows).withColumn("seq", F.col("seq") + 100), inst)
+    batch = bar_jobs.cleaned_rows(feed(spark, batch_rows).withColumn("seq", F.col("seq") + 100), inst)
     merged = bar_jobs.merge_bars(target, batch)
     got = {str(r.dt): r.close_price for r in merged.collect()}
     assert got == {"2024-01-02": 1, "2024-01-03": 4}
