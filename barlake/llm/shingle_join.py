@@ -2,10 +2,9 @@
 
 1. Every document becomes the set of its distinct shingles.  Equal sets are
    one set from here on, so exact copies cost nothing more.
-2. Two similar sets differ in few members.  Each set is cut into one part more
-   than that by the hash of its members; at least one part is then equal in
-   both.  Sets that share a part are candidates, and the connected candidates
-   form a block.
+2. Two similar sets differ in few members.  Each set is cut into so many parts by
+   the hash of its members that some part is all but equal in both.  Sets that
+   share such a part are candidates, and the connected candidates form a block.
 3. Within a block, signature trees find the similar sets.  A block of many
    sets is cut by size and then into slices that are compared pairwise, each
    pair of slices in its own task.
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from barlake.llm.components import connected_components
 from barlake.llm.signature_tree import bitmap_width, build_tree, similar_pairs
 from barlake.llm.staging import staged
-from barlake.llm.token_arrays import hash_runs, hash_words, list_array, mix, pieces, runs_within, texts_of, words_of
+from barlake.llm.token_arrays import hash_runs, hash_words, mix, pieces, runs_within, texts_of, words_of
 
 
 def shingle_sets(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,12 +67,14 @@ def size_bands(largest: int, per_cent: int) -> np.ndarray:
 
 
 def shared_parts(values: np.ndarray, first: np.ndarray, per_cent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of every set, and the set of each key.
+    """Keys of parts of every set, such that similar sets share a key, and the set of each key.
 
     Sets of the bands ``g`` and ``g + 1`` differ in at most ``differ`` members if
-    they are similar.  Cut into ``differ + 2`` parts, they share two; one of
-    these has members unless a set has two empty parts.  Such sets, which are
-    rare, also give keys for their empty parts.
+    they are similar.  Of ``differ // 2 + 2`` parts, two differ in one member at
+    most.  Each part is cut into thirds, and every two thirds give a key, so the
+    third with the difference is left out of one.  Such a key has members unless
+    its part is thin; a set with two thin parts, which is rare, also gives keys
+    for two thirds without members.
     """
     sizes, ids = np.diff(first), set_ids(values, first)
     starts = size_bands(int(sizes.max(initial=1)), per_cent)
@@ -81,26 +82,37 @@ def shared_parts(values: np.ndarray, first: np.ndarray, per_cent: int) -> tuple[
     digests, keys, sets = mix(values), [], []
     for g in (band, band - 1):
         differ = (starts[np.maximum(g, 0) + 1] - 1) * (100 - per_cent) // per_cent
-        n_parts = np.where(differ > 0, differ + 2, 1).astype(np.uint64)
-        used = np.flatnonzero((sizes > 0) & (g >= 0))
-        member = np.repeat(np.isin(np.arange(len(sizes)), used), sizes)
+        n_parts = differ // 2 + 2
+        used = (sizes > 0) & (g >= 0) & (differ > 0)
+        member = np.repeat(used, sizes)
         owner = np.repeat(np.arange(len(sizes)), sizes)[member]
-        part = ((values[member] >> np.uint64(32)) * n_parts[owner]) >> np.uint64(32)
-        begin = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])][: len(owner)])
+        third = ((values[member] >> np.uint64(32)) * (3 * n_parts[owner]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        offset = np.cumsum(np.where(used, n_parts, 0)) - np.where(used, n_parts, 0)
+        sums = np.zeros(3 * int(n_parts[used].sum()), dtype=np.uint64)
+        place = 3 * offset[owner] + third
+        begin = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][: len(place)])
         if not len(begin):
             continue
-        content = np.add.reduceat(digests[member], begin)
-        label = lambda o, p: mix(g[o].astype(np.uint64) * np.uint64(1 << 32) + p)
-        keys.append(mix(content ^ label(owner[begin], part[begin])))
-        sets.append(ids[owner[begin]])
-        filled = np.bincount(owner[begin], minlength=len(sizes))
-        for o in used[n_parts[used].astype(np.int64) - filled[used] > 1]:
-            empty = np.setdiff1d(np.arange(n_parts[o], dtype=np.uint64), part[begin][owner[begin] == o])
-            keys.append(label(np.full(len(empty), o), empty))
-            sets.append(np.full(len(empty), ids[o]))
+        sums[place[begin]] = np.add.reduceat(digests[member], begin)
+        sums = sums.reshape(-1, 3)
+        of_part = np.repeat(np.flatnonzero(used), n_parts[used])
+        part = np.arange(len(of_part)) - offset[of_part]
+        two_thirds = sums.sum(axis=1, keepdims=True) - sums
+        thin = (two_thirds == 0).any(axis=1)
+        sparse = np.bincount(of_part[thin], minlength=len(sizes)) > 1
+        label = mix((g[of_part] << 32 | part << 2).astype(np.uint64))[:, None] + np.arange(3, dtype=np.uint64)
+        given = (two_thirds != 0) | sparse[of_part][:, None]
+        keys.append(mix(two_thirds ^ mix(label))[given])
+        sets.append(np.broadcast_to(ids[of_part][:, None], given.shape)[given])
     join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    pairs = np.unique(np.stack([join(keys, np.uint64).view(np.int64), join(sets, np.int64)], axis=1), axis=0)
-    return pairs[:, 0], pairs[:, 1]
+    return _distinct_pairs(join(keys, np.uint64).view(np.int64), join(sets, np.int64))
+
+
+def _distinct_pairs(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((sets, keys))
+    keys, sets = keys[order], sets[order]
+    new = np.r_[True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])][: len(keys)]
+    return keys[new], sets[new]
 
 
 def _describe(column: pa.Array, k: int, per_cent: int) -> pa.Array:
@@ -128,7 +140,7 @@ def _candidates(docs: DataFrame, text: str, k: int, per_cent: int) -> DataFrame:
     return shared.select("a", F.min("a").over(Window.partitionBy("part")).alias("b")).where("a != b")
 
 
-def _links_of_block(per_cent: int):
+def _links_of_block(k: int, per_cent: int):
     """Links within one pair of slices of a block."""
 
     def find(block: pa.Table) -> pa.Table:
@@ -137,9 +149,7 @@ def _links_of_block(per_cent: int):
         slices = block["slice"].to_numpy()
         for s in np.unique(slices):
             part = block.filter(pa.array(slices == s)).sort_by([("n", "ascending"), ("id", "ascending")])
-            sets = part["shingles"].combine_chunks()
-            first = np.r_[0, np.cumsum(part["n"].to_numpy())]
-            trees.append(build_tree(sets.flatten().to_numpy(zero_copy_only=False).view(np.uint64), first, width))
+            trees.append(build_tree(*shingle_sets(part["text"].combine_chunks(), k), width))
             ids.append(part["id"].to_numpy())
         if block["other"][0].as_py() == block["one"][0].as_py():
             pairs = similar_pairs(trees[0], None, per_cent)
@@ -157,7 +167,7 @@ def similar_documents(
     text: str = "text",
     k: int = 5,
     per_cent: int = 80,
-    slice_members: int = 1_000_000,
+    slice_members: int = 4_000_000,
 ) -> DataFrame:
     """One row per document: its id, ``n_shingles`` and ``component_id``.
 
@@ -173,10 +183,11 @@ def similar_documents(
     sets = staged(sets, "shingle_sets")
     blocks = connected_components(_candidates(docs, "text", k, per_cent))
 
-    hashed = F.arrow_udf(lambda column: _as_lists(column, k), "array<long>")
     shown = sets.groupBy("id").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("band").alias("band"))
     members = shown.join(blocks, shown.id == blocks.node).select("doc", "id", "n", "band", "component")
-    members = members.withColumn("band", F.explode(F.array("band", F.col("band") - 1)))
+    whole = members.groupBy("component").agg((F.sum("n") <= slice_members).alias("small"))
+    bands = F.when(F.col("small"), F.array(F.lit(0).cast("long"))).otherwise(F.array("band", F.col("band") - 1))
+    members = members.join(whole, "component").withColumn("band", F.explode(bands))
     load = members.groupBy("component", "band").agg(
         F.ceil(F.sum("n") / slice_members).alias("slices"), F.count(F.lit(1)).alias("together")
     )
@@ -185,10 +196,9 @@ def similar_documents(
         "with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
     )
     members = members.withColumn("one", F.least("slice", "with")).withColumn("other", F.greatest("slice", "with"))
-    texts = docs.join(members.select("doc").distinct(), "doc").select("doc", hashed("text").alias("shingles"))
     keys = ["component", "band", "one", "other"]
-    rows = members.join(texts, "doc").select(*keys, "slice", "id", "n", "shingles")
-    links = rows.groupBy(*keys).applyInArrow(_links_of_block(per_cent), "a long, b long")
+    rows = docs.join(members, "doc").select(*keys, "slice", "id", "n", "text")
+    links = rows.groupBy(*keys).applyInArrow(_links_of_block(k, per_cent), "a long, b long")
 
     joined = connected_components(links)
     grouped = sets.join(joined, sets.id == joined.node, "left").select(
@@ -199,12 +209,3 @@ def similar_documents(
     return grouped.join(least, "component", "left").select(
         F.col("doc").alias(id_column), F.col("n").alias("n_shingles"), own.alias("component_id")
     )
-
-
-def _as_lists(column: pa.Array, k: int) -> pa.Array:
-    values, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for start, stop in pieces(column):
-        v, first = shingle_sets(column[start:stop], k)
-        values.append(v)
-        counts.append(np.diff(first))
-    return list_array(pa.array(np.concatenate(values).view(np.int64)), np.concatenate(counts))
