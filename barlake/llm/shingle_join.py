@@ -2,9 +2,9 @@
 
 1. Every document becomes the set of its distinct shingles.  Equal sets are
    one set from here on, so exact copies cost nothing more.
-2. Two similar sets differ in few members.  Each set is cut into so many parts by
-   the hash of its members that some part is all but equal in both.  Sets that
-   share such a part are candidates, and the connected candidates form a block.
+2. Each set gets keys from its smallest members under random orders.  Similar sets
+   share a key (all but one pair in 10^9 at the very threshold), others hardly
+   ever.  Sets that share one are candidates, and connected candidates form a block.
 3. Within a block, signature trees find the similar sets.  A block of many
    sets is cut by size and then into slices that are compared pairwise, each
    pair of slices in its own task.
@@ -66,53 +66,27 @@ def size_bands(largest: int, per_cent: int) -> np.ndarray:
     return np.array([*starts, starts[-1] * 100 // per_cent + 1])
 
 
-def shared_parts(values: np.ndarray, first: np.ndarray, per_cent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of parts of every set, such that similar sets share a key, and the set of each key.
+def shared_keys(values: np.ndarray, first: np.ndarray, per_cent: int, missed: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of every distinct set, such that similar sets share a key, and the set of each key.
 
-    Sets of the bands ``g`` and ``g + 1`` differ in at most ``differ`` members if
-    they are similar.  Of ``differ // 2 + 2`` parts, two differ in one member at
-    most.  Each part is cut into thirds, and every two thirds give a key, so the
-    third with the difference is left out of one.  Such a key has members unless
-    its part is thin; a set with two thin parts, which is rare, also gives keys
-    for two thirds without members.
+    The smallest member under a random order of all members is the same in two
+    sets with a probability equal to their similarity.  A key combines the smallest
+    members under several orders, so sets that are far from similar hardly ever
+    share one.  There are so many keys that two sets at the very threshold share
+    none with the probability ``missed``; more similar ones share more.
     """
-    sizes, ids = np.diff(first), set_ids(values, first)
-    starts = size_bands(int(sizes.max(initial=1)), per_cent)
-    band = np.searchsorted(starts, sizes, "right") - 1
-    digests, keys, sets = mix(values), [], []
-    for g in (band, band - 1):
-        differ = (starts[np.maximum(g, 0) + 1] - 1) * (100 - per_cent) // per_cent
-        n_parts = differ // 2 + 2
-        used = (sizes > 0) & (g >= 0) & (differ > 0)
-        member = np.repeat(used, sizes)
-        owner = np.repeat(np.arange(len(sizes)), sizes)[member]
-        third = ((values[member] >> np.uint64(32)) * (3 * n_parts[owner]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        offset = np.cumsum(np.where(used, n_parts, 0)) - np.where(used, n_parts, 0)
-        sums = np.zeros(3 * int(n_parts[used].sum()), dtype=np.uint64)
-        place = 3 * offset[owner] + third
-        begin = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][: len(place)])
-        if not len(begin):
-            continue
-        sums[place[begin]] = np.add.reduceat(digests[member], begin)
-        sums = sums.reshape(-1, 3)
-        of_part = np.repeat(np.flatnonzero(used), n_parts[used])
-        part = np.arange(len(of_part)) - offset[of_part]
-        two_thirds = sums.sum(axis=1, keepdims=True) - sums
-        thin = (two_thirds == 0).any(axis=1)
-        sparse = np.bincount(of_part[thin], minlength=len(sizes)) > 1
-        label = mix((g[of_part] << 32 | part << 2).astype(np.uint64))[:, None] + np.arange(3, dtype=np.uint64)
-        given = (two_thirds != 0) | sparse[of_part][:, None]
-        keys.append(mix(two_thirds ^ mix(label))[given])
-        sets.append(np.broadcast_to(ids[of_part][:, None], given.shape)[given])
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    return _distinct_pairs(join(keys, np.uint64).view(np.int64), join(sets, np.int64))
-
-
-def _distinct_pairs(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((sets, keys))
-    keys, sets = keys[order], sets[order]
-    new = np.r_[True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])][: len(keys)]
-    return keys[new], sets[new]
+    alike = min(per_cent / 100, 0.999)
+    orders = int(np.clip(np.log(0.15) / np.log(alike), 1, 8))
+    n_keys = int(np.ceil(np.log(missed) / np.log1p(-(alike**orders))))
+    factors = mix(np.arange(1, orders * n_keys + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    filled = np.flatnonzero(np.diff(first))
+    members, keys = (values >> np.uint64(20)).astype(np.uint32), np.zeros((n_keys, len(filled)), dtype=np.uint64)
+    for k in range(n_keys if len(filled) else 0):
+        keys[k] = k
+        for factor in factors[k * orders : (k + 1) * orders]:
+            keys[k] = mix(keys[k] + np.minimum.reduceat(members * factor, first[filled]))
+    ids, once = np.unique(set_ids(values, first)[filled], return_index=True)
+    return keys[:, once].ravel().view(np.int64), np.tile(ids, n_keys)
 
 
 def _describe(column: pa.Array, k: int, per_cent: int) -> pa.Array:
@@ -128,16 +102,16 @@ def _describe(column: pa.Array, k: int, per_cent: int) -> pa.Array:
 
 
 def _candidates(docs: DataFrame, text: str, k: int, per_cent: int) -> DataFrame:
-    """Links between each set and the smallest set id that shares a part with it."""
+    """Links between each set and the smallest set id that shares a key with it."""
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in pieces(batch.column(0), 8 << 20):
-                keys, sets = shared_parts(*shingle_sets(batch.column(0)[start:stop], k), per_cent)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets)], ["part", "a"])
+                shared, sets = shared_keys(*shingle_sets(batch.column(0)[start:stop], k), per_cent)
+                yield pa.RecordBatch.from_arrays([pa.array(shared), pa.array(sets)], ["key", "a"])
 
-    shared = docs.select(text).mapInArrow(parts, "part long, a long")
-    return shared.select("a", F.min("a").over(Window.partitionBy("part")).alias("b")).where("a != b")
+    keyed = docs.select(text).mapInArrow(keys, "key long, a long")
+    return keyed.select("a", F.min("a").over(Window.partitionBy("key")).alias("b")).where("a != b")
 
 
 def _links_of_block(k: int, per_cent: int):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from barlake.llm.components import connected_components
-from barlake.llm.shingle_join import shared_parts, similar_documents
+from barlake.llm.shingle_join import shared_keys, similar_documents
 from barlake.llm.signature_tree import bitmap_width, build_tree, similar_pairs
 
 
@@ -44,15 +44,15 @@ def groups(n: int, pairs) -> list[int]:
 
 @pytest.mark.parametrize("per_cent", [80, 90])
 @pytest.mark.parametrize("largest", [8, 30, 300])
-def test_similar_sets_share_a_part_and_are_found(per_cent, largest):
+def test_similar_sets_share_a_key_and_are_found(per_cent, largest):
     sets = near_sets(np.random.default_rng(largest), 40, largest)
     values, first = as_arrays(sets)
     want = links(sets, per_cent)
-    parts = []
+    keys = []
     for s in sets:
         v, f = as_arrays([s])
-        parts.append(set(shared_parts(v, f, per_cent)[0].tolist()))
-    assert all(parts[i] & parts[j] for i, j in want if sets[i] != sets[j])
+        keys.append(set(shared_keys(v, f, per_cent)[0].tolist()))
+    assert all(keys[i] & keys[j] for i, j in want if sets[i] != sets[j])
     found = similar_pairs(build_tree(values, first, bitmap_width(np.diff(first))), None, per_cent)
     assert groups(len(sets), found) == groups(len(sets), want)
     half = len(sets) // 2
