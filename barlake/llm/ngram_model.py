@@ -120,47 +120,65 @@ def _shards(context: np.ndarray, key: np.ndarray, shards: int, frequent: dict[in
     return (mix(context + spread) % _U64(shards)).astype(np.int64)
 
 
+class Questions(NamedTuple):
+    """The distinct words and word pairs of a block of texts; equal texts always give the same ones.
+
+    ``pairs`` and ``words`` put them in the order of their tries, ``to`` and ``word_to``.
+    """
+
+    sizes: np.ndarray
+    word: np.ndarray
+    context: np.ndarray
+    key: np.ndarray
+    of_word: np.ndarray
+    of_token: np.ndarray
+    word_of_token: np.ndarray
+    to: np.ndarray
+    word_to: np.ndarray
+    pairs: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, shards: int, frequent: dict[int, int], limit: int) -> Questions:
+        tokens, sizes = tokens_of(texts)
+        before = np.r_[START, tokens[:-1]]
+        before[np.cumsum(sizes)[:-1]] = START
+        word, word_of_token = np.unique(tokens, return_inverse=True)
+        context, of_context = np.unique(before, return_inverse=True)
+        pair, of_token = np.unique(of_context * len(word) + word_of_token, return_inverse=True)
+        context, of_word = context[pair // len(word)], pair % len(word)
+        key = mix(word[of_word]) >> _U64(64 - KEY_BITS)
+        to, word_to = _shards(context, key, shards, frequent, limit), (mix(word) % _U64(shards)).astype(np.int64)
+        order = (np.argsort(to, kind="stable"), np.argsort(word_to, kind="stable"))
+        return cls(sizes, word, context, key, of_word, of_token, word_of_token, to, word_to, *order)
+
+
 def _ask(shards: int, frequent: dict[int, int], limit: int):
-    """Turn documents into requests to tries and one row that remembers which token asked for what."""
+    """Turn documents into requests to tries and one row per block with its packed texts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for start, stop in pieces(batch.column(2), 8 << 20):
-                tokens, sizes = tokens_of(batch.column(2)[start:stop])
-                ends = np.cumsum(sizes)
-                before = np.r_[START, tokens[:-1]]
-                before[ends[:-1]] = START
-                train = np.repeat(~batch.column(1)[start:stop].to_numpy(zero_copy_only=False), sizes)
-                word, of_word = np.unique(tokens, return_inverse=True)
-                context, of_context = np.unique(before, return_inverse=True)
-                pair, of_token = np.unique(of_context * len(word) + of_word, return_inverse=True)
-                seen = np.bincount(of_token, weights=train, minlength=len(pair)).astype(np.uint32)
-                uses = np.bincount(of_word, weights=train, minlength=len(word)).astype(np.uint32)
-                pair_context, pair_word = context[pair // len(word)], pair % len(word)
-                key = mix(word[pair_word]) >> _U64(64 - KEY_BITS)
-                to, word_to = _shards(pair_context, key, shards, frequent, limit), (mix(word) % _U64(shards)).astype(np.int64)
-                order, word_order = np.argsort(to, kind="stable"), np.argsort(word_to, kind="stable")
+                q = Questions.of(batch.column(2)[start:stop], shards, frequent, limit)
+                train = np.repeat(~batch.column(1)[start:stop].to_numpy(zero_copy_only=False), q.sizes)
+                seen = np.bincount(q.of_token, weights=train, minlength=len(q.key)).astype(np.uint32)
+                uses = np.bincount(q.word_of_token, weights=train, minlength=len(q.word)).astype(np.uint64)
                 block, number = (part << 24) + number, number + 1
-                rank = np.empty(len(order), dtype=np.uint32)
-                rank[order] = np.arange(len(order))
-                word_rank = np.empty(len(word), dtype=np.uint32)
-                word_rank[word_order] = np.arange(len(word))
-                context_word = np.searchsorted(word, context[pair // len(word)])
-                context_word = np.where(context[pair // len(word)] == START, len(word), context_word)
-                links = np.stack([word_rank[pair_word], np.append(word_rank, 0xFFFFFFFF)[context_word]]).astype(np.uint32)
-                low = rank[of_token].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+                data, offsets = texts_of(batch.column(2)[start:stop])
                 ids = batch.column(0)[start:stop].to_numpy(zero_copy_only=False).astype(np.int64)
-                rows = [(-1 - block, block, -1, low.tobytes(), links[:, order].tobytes(), ids.tobytes(), sizes.tobytes())]
-                bounds, word_bounds = np.searchsorted(to[order], np.arange(shards + 1)), np.searchsorted(word_to[word_order], np.arange(shards + 1))
+                packed = pa.compress(data.tobytes(), "zstd", asbytes=True)
+                rows = [(-1 - block, block, -1, packed, offsets.tobytes(), ids.tobytes(), b"")]
+                bounds = np.searchsorted(q.to[q.pairs], np.arange(shards + 1))
+                word_bounds = np.searchsorted(q.word_to[q.words], np.arange(shards + 1))
                 for s in range(shards):
-                    p, w = order[bounds[s] : bounds[s + 1]], word_order[word_bounds[s] : word_bounds[s + 1]]
+                    p, w = q.pairs[bounds[s] : bounds[s + 1]], q.words[word_bounds[s] : word_bounds[s + 1]]
                     if len(p) or len(w):
-                        narrow = key[p].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
-                        inside, runs = np.unique(pair_context[p], return_counts=True)
+                        narrow = q.key[p].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
+                        inside, runs = np.unique(q.context[p], return_counts=True)
                         rows.append((
                             s, block, s, inside.tobytes() + runs.astype(np.int64).tobytes(), narrow.tobytes(),
-                            seen[p].tobytes(), word[w].tobytes() + uses[w].astype(np.uint64).tobytes(),
+                            seen[p].tobytes(), q.word[w].tobytes() + uses[w].tobytes(),
                         ))
                 yield pa.RecordBatch.from_pylist([dict(zip(_ROW.names, r)) for r in rows], schema=_ROW)
 
@@ -212,27 +230,29 @@ def _answer(frequent: dict[int, int], texts: int, prior: float):
     return answer
 
 
-def _add_up(counts: Counts, prior: float):
-    """Scores of the documents of one block from the answers of all tries."""
+def _add_up(counts: Counts, prior: float, shards: int, limit: int):
+    """Scores of the documents of one block from its texts and the answers of all tries."""
     unseen = max(counts.singles, 1) / (counts.tokens + 1)
 
     def add_up(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("shard").to_pylist()
-        plan, answers = rows[0], rows[1:]
-        codes = np.concatenate([np.frombuffer(r["a"], np.uint16) for r in answers])
-        uses = np.concatenate([np.frombuffer(r["b"], np.int64) for r in answers])
-        of_word, of_context = np.frombuffer(plan["b"], np.uint32).reshape(2, -1)
-        ids, sizes = np.frombuffer(plan["c"], np.int64), np.frombuffer(plan["d"], np.int64)
-        n = uses[of_word]
-        occurrences = np.append(uses, counts.texts)[np.minimum(of_context, len(uses))]
+        block, answers = rows[0], rows[1:]
+        offsets, ids = np.frombuffer(block["b"], np.int64), np.frombuffer(block["c"], np.int64)
+        data = pa.decompress(block["a"], int(offsets[-1]), "zstd")
+        q = Questions.of(pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(block["b"]), data]), shards, counts.frequent, limit)
+        codes, uses = np.empty(len(q.key), np.uint16), np.empty(len(q.word), np.int64)
+        codes[q.pairs] = np.concatenate([np.frombuffer(r["a"], np.uint16) for r in answers])
+        uses[q.words] = np.concatenate([np.frombuffer(r["b"], np.int64) for r in answers])
+        n = uses[q.of_word]
+        before = uses[np.minimum(np.searchsorted(q.word, q.context), len(uses) - 1)]
+        occurrences = np.where(q.context == START, counts.texts, before)
         alone = np.where(n > 0, (1 - unseen) * n / max(counts.tokens, 1), unseen)
         follows = np.where(codes < 65535, 10.0 ** (-CODE_STEP * codes.astype(float)), 0.0)
         model = np.log10(follows + prior / (occurrences + prior) * alone)
         base = np.log10((n + 1) / (counts.tokens + counts.types + 1))
-        token = _wide(plan["a"], 3, 4)
-        first = np.cumsum(sizes) - sizes
-        total = lambda per_pair: np.add.reduceat(per_pair[token], first)
-        columns = [ids, sizes, total((n > 0).astype(np.int64)), total(base), total(model)]
+        first = np.cumsum(q.sizes) - q.sizes
+        total = lambda per_pair: np.add.reduceat(per_pair[q.of_token], first)
+        columns = [ids, q.sizes, total((n > 0).astype(np.int64)), total(base), total(model)]
         return pa.table([pa.array(c) for c in columns], names=["id", "n_tokens", "n_known", "base_score", "score"])
 
     return add_up
@@ -264,6 +284,6 @@ def score_texts(
     asked = rows.mapInArrow(_ask(shards, counts.frequent, frequent), _ROW_DDL)
     answered = asked.groupBy("to").applyInArrow(_answer(counts.frequent, counts.texts, prior), _ROW_DDL)
     schema = "id long, n_tokens long, n_known long, base_score double, score double"
-    return answered.groupBy("block").applyInArrow(_add_up(counts, prior), schema).select(
+    return answered.groupBy("block").applyInArrow(_add_up(counts, prior, shards, frequent), schema).select(
         F.col("id").alias(id_column), F.lit(counts.tokens).cast("long").alias("train_tokens"), "n_tokens", "n_known", "base_score", "score"
     )
