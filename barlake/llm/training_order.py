@@ -40,7 +40,7 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
 
 
 def pack_sequences(docs: DataFrame, encode: Callable[[list[str]], list[list[int]]], end: int, length: int, text: str = "text") -> DataFrame:
-    """Rows ``part``, ``number``, ``n_tokens`` and ``tokens`` (``length`` unsigned 16-bit ids).
+    """Rows ``part``, ``number``, ``n_tokens`` and ``tokens`` (``length`` unsigned 16-bit ids, as a Zstandard frame).
 
     Each text is followed by ``end``.  The texts of a partition are packed end
     to end; only its last sequence is filled up with ``end``, beyond
@@ -51,7 +51,7 @@ def pack_sequences(docs: DataFrame, encode: Callable[[list[str]], list[list[int]
         part, number, rest = TaskContext.get().partitionId(), 0, np.zeros(0, np.uint16)
 
         def rows(tokens: np.ndarray, sizes: list[int]) -> pa.RecordBatch:
-            data = [tokens[i * length : (i + 1) * length].tobytes() for i in range(len(sizes))]
+            data = [pa.compress(tokens[i * length : (i + 1) * length].tobytes(), "zstd") for i in range(len(sizes))]
             numbers = np.arange(number, number + len(sizes))
             columns = [pa.array(np.full(len(sizes), part)), pa.array(numbers), pa.array(sizes, pa.int32()), pa.array(data, pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["part", "number", "n_tokens", "tokens"])
@@ -111,7 +111,7 @@ def write_shards(sequences: DataFrame, out_dir: str, key: int, per_shard: int) -
                         finish()
                     current, place = shard, 0
                     file = store.open_output_stream(f"{name(shard)}.{attempt}")
-                data = tokens.as_py()
+                data = pa.input_stream(tokens.as_buffer(), compression="zstd").read()
                 positions.append(place)
                 place += file.write(data) or len(data)
             columns = [*batch.columns[:2], pa.array(positions, pa.int64()), *batch.columns[2:5]]
