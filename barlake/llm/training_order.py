@@ -51,7 +51,7 @@ def pack_sequences(docs: DataFrame, encode: Callable[[list[str]], list[list[int]
         part, number, rest = TaskContext.get().partitionId(), 0, np.zeros(0, np.uint16)
 
         def rows(tokens: np.ndarray, sizes: list[int]) -> pa.RecordBatch:
-            data = [pa.compress(tokens[i * length : (i + 1) * length].tobytes(), "zstd") for i in range(len(sizes))]
+            data = [pa.compress(tokens[i * length : (i + 1) * length].tobytes(), "zstd", asbytes=True) for i in range(len(sizes))]
             numbers = np.arange(number, number + len(sizes))
             columns = [pa.array(np.full(len(sizes), part)), pa.array(numbers), pa.array(sizes, pa.int32()), pa.array(data, pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["part", "number", "n_tokens", "tokens"])
