@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions import clean_text
@@ -85,3 +85,29 @@ def reconcile_bars(feed_bars: DataFrame, rolled: DataFrame) -> DataFrame:
         F.col("f_volume").alias("feed_volume"), F.col("r_volume").alias("rollup_volume"),
         status.alias("status"),
     )
+
+
+def bar_coverage(universe: DataFrame, bars: DataFrame) -> DataFrame:
+    """Missing bars, gaps and lag of every (market_type, stock_code) of the universe.
+
+    A market's trading days are the dates of all its bars.  Numbering them turns
+    gaps into arithmetic on an instrument's first and last date.
+    """
+    key = ["market_type", "stock_code"]
+    days = bars.select("market_type", "dt").distinct().withColumn(
+        "_no", F.row_number().over(Window.partitionBy("market_type").orderBy("dt"))
+    )
+    own = bars.groupBy(*key).agg(F.count(F.lit(1)).alias("n_bars"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+    for end in ("first", "last"):
+        own = own.join(days.select("market_type", F.col("dt").alias(f"{end}_dt"), F.col("_no").alias(f"_{end}")), ["market_type", f"{end}_dt"])
+    total = days.groupBy("market_type").agg(F.max("_no").alias("_days"))
+    found = universe.select(*key).distinct().join(total, "market_type", "left").join(own, key, "left")
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    missing, behind = zero(F.col("_last") - F.col("_first") + 1 - F.col("n_bars")), zero(F.col("_days") - zero(F.col("_last")))
+    status = (
+        F.when(F.col("n_bars").isNull(), "no_bars").when(behind > 0, "behind").when(missing > 0, "gaps").otherwise("complete")
+    )
+    return found.select(
+        *key, zero(F.col("n_bars")).alias("n_bars"), "first_dt", "last_dt", missing.alias("n_missing"), behind.alias("n_behind"),
+        status.alias("status"),
+    )

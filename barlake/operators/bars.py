@@ -279,16 +279,18 @@ def rollup_minutes(five_min: DataFrame, minutes: int = 30) -> DataFrame:
     ).select("stock_code", "bar_end", "open_price", "high_price", "low_price", "close_price", "volume", "n_bars")
 
 
-QUOTE_NUMBERS = ("open_price", "high_price", "low_price", "close_price", "volume", "trading_value")
+QUOTE_NUMBERS = ("open_price", "high_price", "low_price", "close_price", "volume")
 
 
 def normalize_quotes(raw: DataFrame) -> DataFrame:
-    """Daily quote rows of the fundamentals screen: blank prices and volumes
-    become 0 and every number its magnitude; there is no zero-close rule and
-    the change rate passes through as text.  ``dt`` parses ``yyyyMMdd``.
+    """Daily quote rows with typed numbers; rows that can't be typed are left out.
+
+    Blank prices and volumes become 0 and every number its magnitude.  There is no
+    zero-close rule; change rate and traded value pass through as trimmed text.
     """
-    return raw.select(
-        parse_yyyymmdd("dt").alias("dt"),
+    typed = raw.select(
+        "seq", clean_text("stock_code").alias("stock_code"), parse_yyyymmdd("dt").alias("dt"),
         *[abs_number(c).alias(c) for c in QUOTE_NUMBERS],
-        clean_text("fluctuation_rate").alias("fluctuation_rate"),
+        clean_text("change_rate").alias("change_rate"), clean_text("trading_value").alias("trading_value"),
     )
+    return typed.where(F.col("stock_code") != "").dropna(subset=["dt", *QUOTE_NUMBERS])

@@ -228,3 +228,30 @@ def stack_series(*frames: DataFrame) -> DataFrame:
         part = f.select("series", "dt", "close")
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
+
+
+def rate_sensitivity(bars: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Correlation and beta of each instrument's daily returns with those of a series.
+
+    Returns compare neighbouring dates with a close other than 0.  The series is
+    first reduced to one close per date.  With fewer than two common dates, or a
+    series that never moves, both figures are NULL.
+    """
+    def returns(closes: DataFrame, name: str) -> DataFrame:
+        before = F.lag("close").over(Window.partitionBy("of").orderBy("dt"))
+        return closes.withColumn(name, F.col("close") / before - 1).dropna(subset=[name]).select("of", "dt", name)
+
+    rate = quotes.groupBy(F.col("series").alias("of"), "dt").agg(F.avg("close").alias("close")).where("close != 0")
+    close = F.abs("close_price").cast("double")
+    own = bars.select(F.col("stock_code").alias("of"), "dt", close.alias("close")).where("close != 0")
+    both = returns(own, "own").join(returns(rate, "rate").select("dt", "rate"), "dt")
+    sums = both.groupBy(F.col("of").alias("stock_code")).agg(
+        F.count(F.lit(1)).alias("n_days"), F.covar_pop("own", "rate").alias("_both"),
+        F.var_pop("own").alias("_own"), F.var_pop("rate").alias("_rate"),
+    )
+    moves = (F.col("n_days") >= 2) & (F.col("_rate") > 0)
+    return sums.select(
+        "stock_code", "n_days",
+        F.when(moves & (F.col("_own") > 0), F.try_divide("_both", F.sqrt(F.col("_own")) * F.sqrt(F.col("_rate")))).alias("correlation"),
+        F.when(moves, F.try_divide("_both", "_rate")).alias("beta"),
+    )

@@ -10,10 +10,10 @@ aggregated bars.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions import clean_text, event_time, local_day_number, magnitude, signed_int
+from barlake.functions import clean_text, event_time, local_date, local_day_number, magnitude, signed_int
 from barlake.functions.times import _US_PER_SEC, EXCHANGE_OFFSET_HOURS
 
 TRADE = "주식체결"  # real-time record type of a trade
@@ -170,3 +170,34 @@ def heavy_hitters(tr: DataFrame, share: float = 0.01) -> DataFrame:
         .where(F.col("est_count") > F.col("_total") * F.lit(share))
         .select("dt", "stock_code", "est_count")
     )
+
+
+def trade_spreads(ticks: DataFrame, block_seconds: int = 300) -> DataFrame:
+    """Effective spread and traded side per instrument and day, against the quote before each trade.
+
+    Records are put in sequence within blocks of time, so a very active
+    instrument is spread over many tasks.  A trade before its block's first quote
+    takes the last quote of the blocks before, at most one per block.
+    """
+    kind, ask, bid = clean_text("real_type"), magnitude("best_ask"), magnitude("best_bid")
+    is_trade = (kind == TRADE) & magnitude("price").isNotNull() & magnitude("volume").isNotNull()
+    is_quote = (kind == QUOTE) & (bid > 0) & (bid < ask)
+    rows = ticks.select(
+        clean_text("stock_code").alias("stock_code"), local_date("recv_ts").alias("dt"),
+        F.floor(F.unix_seconds("recv_ts") / block_seconds).alias("block"), F.struct("recv_ts", "seq").alias("at"),
+        F.when(is_trade, magnitude("price")).alias("price"), F.when(is_quote, F.struct(ask.alias("ask"), bid.alias("bid"))).alias("quote"),
+    ).where(F.col("price").isNotNull() | F.col("quote").isNotNull())
+    block = ["stock_code", "dt", "block"]
+    so_far = Window.partitionBy(*block).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    trades = rows.withColumn("quote", F.last("quote", ignorenulls=True).over(so_far)).where(F.col("price").isNotNull())
+    last = rows.groupBy(*block).agg(F.max_by("quote", F.when(F.col("quote").isNotNull(), F.col("at"))).alias("last"))
+    earlier = Window.partitionBy("stock_code", "dt").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*block, F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+    matched = trades.join(carried, block).withColumn("quote", F.coalesce("quote", "carried"))
+    mid = (F.col("quote.ask") + F.col("quote.bid")) / 2
+    return matched.groupBy("stock_code", "dt").agg(
+        F.count(F.lit(1)).alias("n_trades"), F.count("quote").alias("n_quoted"),
+        F.count_if(F.col("price") >= F.col("quote.ask")).alias("n_at_ask"),
+        F.count_if(F.col("price") <= F.col("quote.bid")).alias("n_at_bid"),
+        F.avg(20000 * F.abs(F.col("price") - mid) / mid).alias("avg_spread_bp"),
+    )

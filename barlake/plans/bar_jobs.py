@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from barlake.operators import audits
 from barlake.operators import bars as B
 from barlake.operators import series as S
+from barlake.operators.universe import numbered_codes
+from barlake.sources.export import write_csv
 from barlake.sources.store import (
     CATCH_ALL,
     balanced,
@@ -342,7 +344,45 @@ def daily_bars_to_database(spark: SparkSession, data_dir: str, url: str | None =
     tables = [f"stock_day_{m}" for m in (*MARKET_TABLES.values(), CATCH_ALL)]
     jdbc.write_routed(staged, db, "target_table", tables)
     back = None
+    driver = jdbc.DERBY_DRIVER if db.startswith("jdbc:derby:") else None
     for t in tables:
-        part = jdbc.read_table(spark, db, t, partition_column="day_num")
+        part = jdbc.read_table(spark, db, t, partition_column="day_num", driver=driver)
         back = part if back is None else back.unionByName(part)
     return back.select(*B.bar_columns("day_num"))
+
+
+# ------------------------------------------------------- quotes and audits
+
+QUOTE_COLUMNS = ("stock_code", "dt", *B.QUOTE_NUMBERS, "change_rate", "trading_value")
+
+
+def daily_quote_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the landed quote pages into the daily quote table; a repeated load changes nothing."""
+    out = out_dir or new_run_dir(spark, "daily_quote_load")
+    batch = B.normalize_quotes(read_table(spark, data_dir, "quote_feed")).withColumn("year", F.year("dt"))
+    table = upsert(spark, f"{out}/quote_day", batch, keys=["stock_code", "dt"], partition_cols=["year"], set_by_key=("year",))
+    return table.select(*QUOTE_COLUMNS)
+
+
+def latest_quote_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every instrument's newest quote, with its list number and name, as a CSV report."""
+    out = out_dir or new_run_dir(spark, "latest_quote_report")
+    quotes = B.normalize_quotes(read_table(spark, data_dir, "quote_feed"))
+    newest = quotes.groupBy("stock_code").agg(F.max_by(F.struct(*quotes.columns[2:]), F.struct("dt", "seq")).alias("q"))
+    numbers = numbered_codes(read_table(spark, data_dir, "market_lists")).groupBy("stock_code").agg(F.min("ordinal").alias("stock_number"))
+    named = B.attach_names(newest.select("stock_code", "q.*"), _instruments(spark, data_dir)).join(numbers, "stock_code", "left")
+    report = named.select(
+        "stock_number", "stock_code", "stock_name", "dt", *B.QUOTE_NUMBERS, F.nullif("change_rate", F.lit("")).alias("change_rate")
+    )
+    return write_csv(report, f"{out}/latest_quotes", report.schema)
+
+
+def fx_sensitivity(spark: SparkSession, data_dir: str, series: str = "FX00_000") -> DataFrame:
+    """Correlation and beta of each instrument's daily returns with an exchange rate."""
+    quotes = read_table(spark, data_dir, "series_quotes").where(F.col("series") == series)
+    return S.rate_sensitivity(daily(spark, data_dir), quotes)
+
+
+def bar_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instruments of the collection universe whose daily bars are missing, have gaps or lag behind."""
+    return audits.bar_coverage(numbered_codes(read_table(spark, data_dir, "market_lists")), daily(spark, data_dir))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import fundamentals as FU
+from barlake.operators import joins as JN
+from barlake.operators import orders as O
 from barlake.operators import ticks as T
 from barlake.operators import warrants as W
 from barlake.operators.series import stack_series
@@ -122,8 +124,14 @@ def warrant_sort_top(spark: SparkSession, data_dir: str, key: int = 6, n: int =
 def warrant_mover_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rise-rate ranking per snapshot day, written as one CSV per day."""
     out = out_dir or new_run_dir(spark, "warrant_mover_ranking")
-    ranking = W.rank_movers(_warrant_rows(spark, data_dir))
-    return write_csv(ranking, f"{out}/ranking", ranking.schema, partition_by=["snapshot_date"])
+    ranking = W.attach_sizes(W.rank_movers(_warrant_rows(spark, data_dir)), read_table(spark, data_dir, "warrant_depth"))
+    ordered = ranking.repartition("snapshot_date").sortWithinPartitions("snapshot_date", "rank")
+    return write_csv(ordered, f"{out}/ranking", ranking.schema, partition_by=["snapshot_date"]).drop("ask_size", "bid_size")
+
+
+def warrant_ranking_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rankings by rise or fall, rate or amount, for each right type, with and without ended warrants."""
+    return W.attach_sizes(W.rank_warrants(_warrant_rows(spark, data_dir)), read_table(spark, data_dir, "warrant_depth"))
 
 
 # ----------------------------------------------------------- fundamentals
@@ -202,3 +210,25 @@ def order_positions(spark: SparkSession, data_dir: str, block_rows: int = 10_000
     from barlake.streaming.notices import order_fills
 
     return track_positions_batch(order_fills(read_table(spark, data_dir, "order_notices")), block_rows)
+
+
+def order_execution_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its filled and open quantity, number of fills and average price."""
+    return O.order_executions(read_table(spark, data_dir, "order_notices"))
+
+
+def account_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per account and instrument, holdings valued at the newest daily close."""
+    from barlake.plans.bar_jobs import daily
+
+    return O.account_profit(order_execution_list(spark, data_dir), daily(spark, data_dir))
+
+
+def trade_spread_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective spread and traded side per instrument and day."""
+    return T.trade_spreads(read_table(spark, data_dir, "ticks"))
+
+
+def decode_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log with the symbol and message of every result code."""
+    return JN.decode_errors(read_table(spark, data_dir, "request_log"), JN.error_dictionary(spark))

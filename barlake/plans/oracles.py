@@ -847,3 +847,129 @@ SELECT doc_id, stock_code, CAST(cell_no AS INTEGER) AS cell_no, nullif(t, '') AS
 UNION ALL
 SELECT doc_id, stock_code, 0, NULL, 'missing' FROM pages WHERE NOT found
 """
+
+
+def _size(expr: str) -> str:
+    return f"abs({_int(expr)})"
+
+
+_ORDERS = f"""
+notices AS (
+    SELECT seq, {_t('account_no')} AS account_no, {_t('order_no')} AS order_no,
+           nullif(regexp_replace({_t('stock_code')}, '^A', ''), '') AS stock_code, {_t('side')} AS side,
+           {_int(_t('order_qty'))} AS order_qty,
+           CASE WHEN {_t('order_status')} = '체결' AND {_size(_t('fill_price'))} IS NOT NULL AND {_int(_t('filled_qty'))} > 0
+                THEN {_int(_t('filled_qty'))} END AS total,
+           {_size(_t('fill_price'))} AS price
+    FROM order_notices WHERE {_t('gubun')} = '0' AND {_t('order_no')} <> ''
+),
+first_notices AS (
+    SELECT * FROM notices QUALIFY row_number() OVER (PARTITION BY account_no, order_no ORDER BY seq) = 1
+),
+fills AS (
+    SELECT * FROM notices WHERE total IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY account_no, order_no, total ORDER BY seq) = 1
+),
+steps AS (
+    SELECT *, total - lag(total, 1, 0) OVER (PARTITION BY account_no, order_no ORDER BY total) AS quantity FROM fills
+),
+filled AS (
+    SELECT account_no, order_no, max(total) AS filled_qty, count(*) AS n_fills,
+           CAST(sum(quantity * price) AS BIGINT) AS fill_amount
+    FROM steps GROUP BY ALL
+),
+orders AS (
+    SELECT f.account_no, f.order_no, f.stock_code, f.side, f.order_qty, coalesce(s.filled_qty, 0) AS filled_qty,
+           f.order_qty - coalesce(s.filled_qty, 0) AS open_qty, coalesce(s.n_fills, 0) AS n_fills,
+           coalesce(s.fill_amount, 0) AS fill_amount, s.fill_amount / s.filled_qty AS avg_price
+    FROM first_notices f LEFT JOIN filled s USING (account_no, order_no)
+)"""
+
+ORDER_EXECUTION_LIST_SQL = f"WITH {_ORDERS} SELECT * FROM orders"
+
+ACCOUNT_PROFIT_SQL = _DAILY_BARS + f""",
+{_ORDERS},
+closes AS (SELECT stock_code, abs(arg_max(close_price, dt)) AS last_close FROM daily_bars GROUP BY ALL),
+totals AS (
+    SELECT account_no, stock_code,
+           CAST(coalesce(sum(filled_qty) FILTER (side = '+매수'), 0) AS BIGINT) AS bought_qty,
+           CAST(coalesce(sum(fill_amount) FILTER (side = '+매수'), 0) AS BIGINT) AS bought_amount,
+           CAST(coalesce(sum(filled_qty) FILTER (side = '-매도'), 0) AS BIGINT) AS sold_qty,
+           CAST(coalesce(sum(fill_amount) FILTER (side = '-매도'), 0) AS BIGINT) AS sold_amount
+    FROM orders WHERE n_fills > 0 AND stock_code IS NOT NULL AND side IN ('+매수', '-매도') GROUP BY ALL
+)
+SELECT t.*, bought_qty - sold_qty AS net_qty, last_close,
+       sold_amount - bought_amount + (bought_qty - sold_qty) * last_close AS profit
+FROM totals t LEFT JOIN closes USING (stock_code)
+"""
+
+_QUOTES = f"""
+quotes AS (
+    SELECT seq, {_t('stock_code')} AS stock_code,
+           CASE WHEN regexp_full_match({_t('dt')}, '[0-9]{{8}}') THEN CAST(try_strptime({_t('dt')}, '%Y%m%d') AS DATE) END AS dt,
+           {", ".join(f"{_size(f'coalesce(nullif({_t(c)}, {chr(39) * 2}), {chr(39)}0{chr(39)})')} AS {c}" for c in ("open_price", "high_price", "low_price", "close_price", "volume"))},
+           {_t('change_rate')} AS change_rate, {_t('trading_value')} AS trading_value
+    FROM quote_feed
+),
+daily_quotes AS (
+    SELECT * EXCLUDE (seq) FROM quotes
+    WHERE stock_code <> '' AND dt IS NOT NULL AND open_price + high_price + low_price + close_price + volume IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY stock_code, dt ORDER BY seq DESC) = 1
+)"""
+
+DAILY_QUOTE_LOAD_SQL = f"WITH {_QUOTES} SELECT * FROM daily_quotes"
+
+FX_SENSITIVITY_SQL = _DAILY_BARS + """,
+rates AS (SELECT dt, avg(close) AS c FROM series_quotes WHERE series = 'FX00_000' GROUP BY dt HAVING avg(close) <> 0),
+rate_returns AS (SELECT dt, c / lag(c) OVER (ORDER BY dt) - 1 AS x FROM rates),
+own_returns AS (
+    SELECT stock_code, dt, abs(close_price) / lag(abs(close_price)) OVER (PARTITION BY stock_code ORDER BY dt) - 1 AS y
+    FROM daily_bars WHERE close_price <> 0
+)
+SELECT stock_code, count(*) AS n_days,
+       CASE WHEN count(*) > 1 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END AS correlation,
+       CASE WHEN count(*) > 1 AND var_pop(x) > 0 THEN covar_pop(y, x) / var_pop(x) END AS beta
+FROM own_returns JOIN rate_returns USING (dt) WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY stock_code
+"""
+
+BAR_COVERAGE_AUDIT_SQL = _DAILY_BARS + f""",
+newest AS (
+    SELECT * FROM market_lists QUALIFY rank() OVER (PARTITION BY market_type ORDER BY snapshot_date DESC) = 1
+),
+tokens AS (SELECT {_t('market_type')} AS market_type, unnest(string_split(code_list, ';')[:-2]) AS token FROM newest),
+universe AS (SELECT DISTINCT market_type, {_t('token')} AS stock_code FROM tokens WHERE {_t('token')} <> ''),
+days AS (SELECT DISTINCT market_type, dt FROM daily_bars),
+own AS (
+    SELECT market_type, stock_code, count(b.dt) AS n_bars, min(b.dt) AS first_dt, max(b.dt) AS last_dt
+    FROM universe LEFT JOIN daily_bars b USING (market_type, stock_code) GROUP BY ALL
+),
+counted AS (
+    SELECT o.*, count(d.dt) FILTER (d.dt BETWEEN first_dt AND last_dt) AS n_between,
+           count(d.dt) FILTER (last_dt IS NULL OR d.dt > last_dt) AS n_behind
+    FROM own o LEFT JOIN days d USING (market_type) GROUP BY ALL
+)
+SELECT market_type, stock_code, n_bars, first_dt, last_dt, n_between - n_bars AS n_missing, n_behind,
+       CASE WHEN n_bars = 0 THEN 'no_bars' WHEN n_behind > 0 THEN 'behind' WHEN n_between > n_bars THEN 'gaps'
+               ELSE 'complete' END AS status
+FROM counted
+"""
+
+TRADE_SPREAD_REPORT_SQL = f"""
+WITH records AS (
+    SELECT {_t('stock_code')} AS stock_code, CAST(to_timestamp(epoch(recv_ts)) AT TIME ZONE 'Asia/Seoul' AS DATE) AS dt,
+           recv_ts, seq, {_t('real_type')} AS kind, {_size(_t('price'))} AS price, {_size(_t('volume'))} AS volume,
+           {_size(_t('best_ask'))} AS ask, {_size(_t('best_bid'))} AS bid
+    FROM ticks
+),
+kept AS (
+    SELECT *, kind = '주식체결' AS trade, CASE WHEN kind = '주식우선호가' THEN {{'ask': ask, 'bid': bid}} END AS quote FROM records
+    WHERE (kind = '주식체결' AND price IS NOT NULL AND volume IS NOT NULL) OR (kind = '주식우선호가' AND 0 < bid AND bid < ask)
+),
+matched AS (
+    SELECT *, last_value(quote IGNORE NULLS) OVER (PARTITION BY stock_code, dt ORDER BY recv_ts, seq) AS q FROM kept
+)
+SELECT stock_code, dt, count(*) AS n_trades, count(q) AS n_quoted, count(*) FILTER (price >= q.ask) AS n_at_ask,
+       count(*) FILTER (price <= q.bid) AS n_at_bid,
+       avg(20000 * abs(price - (q.ask + q.bid) / 2) / ((q.ask + q.bid) / 2)) AS avg_spread_bp
+FROM matched WHERE trade GROUP BY ALL
+"""

@@ -100,4 +100,14 @@ SCHEMAS: dict[str, str] = {
     "series_quotes": _ddl(
         "series string, dt date, open double, high double, low double, close double, volume bigint"
     ),
+    "request_log": _ddl(
+        "request_id bigint, requested_at timestamp, request_type string, stock_code string, result_code int"
+    ),
+    "warrant_depth": _ddl(
+        "seq bigint, snapshot_date date, fetched_at timestamp", _strings("stock_code", "ask_size", "bid_size")
+    ),
+    "quote_feed": _ddl(
+        "seq bigint, fetched_at timestamp, stock_code string, dt string",
+        _strings(*OHLC, "net_change", "change_rate", "volume", "trading_value"),
+    ),
 }

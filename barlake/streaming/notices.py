@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barlake.functions import clean_text
+from barlake.operators.orders import BUY, SELL
 
 # The state machine runs in Python workers; ship this module's code with
 # the task so workers need not have the package installed.
@@ -18,8 +19,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Notice types: order or fill, stock balance, derivative balance.
 ROUTES = {"0": "order_fill", "1": "stock_balance", "4": "derivative_balance"}
 OTHER_ROUTE = "other"
-BUY = "+매수"  # side label of a buy order
-SELL = "-매도"  # side label of a sell order
 
 
 def route_notices(stream: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from barlake.operators import warrants as W
 from barlake.operators.ranking import global_rank
 from barlake.operators.universe import instrument_universe
 from barlake.plans import bar_jobs
+from barlake.sources.tables import read_table
 from barlake.sources.schemas import SCHEMAS
 from barlake.streaming.notices import step
 
@@ -207,13 +208,13 @@ def test_grouped_rank_matches_window(spark):
 
 def test_normalize_quotes_blank_and_magnitude(spark):
     raw = spark.createDataFrame(
-        [("20240102", "-100", "", "+90", "-95", "", "+1", "-1.50")],
-        "dt string, open_price string, high_price string, low_price string, close_price string, volume string, "
-        "trading_value string, fluctuation_rate string",
+        [(1, " 000010", "20240102", "-100", "", "+90", "-95", "", "+1", "-1.50"), (2, "000010", "", "1", "1", "1", "1", "1", "1", "1")],
+        "seq bigint, stock_code string, dt string, open_price string, high_price string, low_price string, close_price string, volume string, "
+        "trading_value string, change_rate string",
     )
-    r = B.normalize_quotes(raw).first()
-    assert (r.open_price, r.high_price, r.low_price, r.close_price, r.volume, r.trading_value, r.fluctuation_rate) == (
-        100, 0, 90, 95, 0, 1, "-1.50")
+    [r] = B.normalize_quotes(raw).collect()
+    assert (r.open_price, r.high_price, r.low_price, r.close_price, r.volume, r.trading_value, r.change_rate) == (
+        100, 0, 90, 95, 0, "+1", "-1.50")
 
 
 def test_rollup_bounds(spark):
@@ -341,3 +342,22 @@ def test_fundamentals_sign_rules(spark):
     assert [(r.stock_code, r.net_profit, r.standard_price) for r in snap] == [("C1", 30, -900)]
     hist = history(feed).collect()
     assert [(r.stock_code, r.net_profit) for r in hist] == [("C1", -30)]
+
+
+def test_ranking_board_holds_the_mover_ranking(spark, odd):
+    rows = W.trimmed_snapshot_rows(read_table(spark, odd, "warrant_quotes"))
+    board, movers = W.rank_warrants(rows), W.rank_movers(rows)
+    same = board.where("sort_key = 1 AND right_code = '000' AND exclude_ended").select(movers.columns)
+    assert sorted(same.collect(), key=str) == sorted(movers.collect(), key=str) and movers.count() > 0
+    falls = board.where("sort_key = 3").groupBy("snapshot_date", "right_code", "exclude_ended")
+    assert all(r.a <= r.b for r in falls.agg(F.min_by("change_rate", "rank").alias("a"), F.max_by("change_rate", "rank").alias("b")).collect())
+
+
+def test_balance_sheet_history_takes_the_newest_filing(spark):
+    cells = [
+        ("A", "1", 1, 1, "cash", "제 5 기", "1,000", "(단위 : 천원)"), ("A", "2", 2, 1, "cash", "제 5기", "-7", "(단위 : 백만원)"),
+        ("A", "2", 3, 1, "cash", "제 5 기", "8", "(단위 : 원)"), ("A", "3", 1, 1, "cash", "제 5 기", "9", "(단위 : 달러)"),
+        ("A", "3", 1, 1, "cash", "합계", "9", "(단위 : 원)"), ("A", "3", 1, 2, "cash", "제 4 기", "-", "(단위 : 원)"),
+    ]
+    schema = "stock_code string, rcp_no string, row_no int, col_no int, item string, header string, value string, unit_text string"
+    assert [tuple(r) for r in FI.balance_sheet_history(spark.createDataFrame(cells, schema)).collect()] == [("A", "cash", 5, -7_000_000, "2")]
