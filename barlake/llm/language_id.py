@@ -129,27 +129,33 @@ def _as_windows(texts: list[bytes]) -> np.ndarray:
     return _LOWER[np.frombuffer(joined, np.uint8).reshape(-1, WINDOW)]
 
 
-def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1500, **options) -> Network:
-    """Train on about ``per_language`` windows of each language of ``docs``.
+def training_windows(docs: DataFrame, text: str, lang: str, per_language: int) -> list[tuple[str, bytes]]:
+    """About ``per_language`` windows of each language, sorted, from different texts.
 
-    Every document offers one window from anywhere in its text; a hash of the
-    text decides which documents are taken.  Rows without text or language
-    teach nothing.
+    Every text offers one window from anywhere in it; a hash of the text decides
+    which texts are taken.  Copies count once, so a text that is repeated
+    without end adds one window at most.
     """
     rows = docs.select(F.col(text).cast("binary").alias("b"), F.col(lang).alias("l")).where("b is not null and l is not null")
-    counts = {r.l: r.n for r in rows.groupBy("l").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
-        return train(np.zeros((0, WINDOW), np.uint8), np.zeros(0, int), (UNDETERMINED,), **options)
+    counts = rows.groupBy("l").agg(F.approx_count_distinct(F.xxhash64("b")).alias("n")).collect()
     share = F.lit(1.0)
-    for language, n in counts.items():
+    for language, n in counts:
         share = F.when(F.col("l") == language, min(per_language / n, 1.0)).otherwise(share)
     chance = F.pmod(F.xxhash64("b"), F.lit(1 << 30)) / (1 << 30)
     start = F.pmod(F.xxhash64("b", F.lit(1)), F.greatest(F.length("b") - WINDOW, F.lit(0)) + 1).cast("int") + 1
-    taken = rows.where(chance < share).select("l", F.substring("b", start, F.lit(WINDOW)).alias("b")).collect()
-    taken.sort(key=lambda r: (r.l, bytes(r.b)))
-    languages = tuple(sorted(counts))
-    labels = np.array([languages.index(r.l) for r in taken], dtype=int)
-    return train(_as_windows([bytes(r.b) for r in taken]), labels, languages, **options)
+    taken = rows.where(chance < share).select("l", F.substring("b", start, F.lit(WINDOW)).alias("b")).distinct()
+    return sorted((r.l, bytes(r.b)) for r in taken.collect())
+
+
+def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 1500, **options) -> Network:
+    """Train on about ``per_language`` windows of each language of ``docs``.
+
+    Rows without text or language teach nothing.
+    """
+    taken = training_windows(docs, text, lang, per_language)
+    languages = tuple(sorted({language for language, _ in taken})) or (UNDETERMINED,)
+    labels = np.array([languages.index(language) for language, _ in taken], dtype=int)
+    return train(_as_windows([window for _, window in taken]), labels, languages, **options)
 
 
 def predict_batch(net: Network, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -71,6 +71,12 @@ def test_language_of_odd_texts(spark):
     assert all(got[i] == ("und", 0.0) for i in (0, 1, 2)) and len(got) == len(ODD)
 
 
+def test_copies_do_not_swell_the_language_sample(spark):
+    rows = [("same words again", "en")] * 500 + [(f"text number {i}", "en") for i in range(400)] + [("ein Text", "de"), (None, "de")]
+    taken = language_id.training_windows(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", 100)
+    assert len(taken) == len(set(taken)) and 60 < len(taken) < 140 and ("de", b"ein Text") in taken
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 8])
 def test_benchmark_windows(spark, block_bytes):
     docs = ["a b c d e f g h i j k l", "x a b", None, "", "B!a", "z " * 30]
