@@ -6,9 +6,10 @@ so a look-up searches only the followers of that context.  Keys and pointers are
 Elias-Fano sequences and probabilities 16-bit codes.
 
 The tries are spread over the cluster by context.  A block of documents asks for
-each distinct word and word pair once, with how often it saw them in training
-texts; a trie is built from what all blocks saw, and answers them; each block
-then adds up its documents.  So a frequent word costs one row per block, the
+each distinct word pair once, with how often it saw it in training texts; a trie
+is built from what all blocks saw, and answers them; each block then adds up its
+documents.  Every word is followed by a word or the end of its text, so the
+occurrences of a context are those of the word.  So a frequent word costs one row per block, the
 followers of very frequent words are spread over several tries, and no task ever
 holds the whole model.
 """
@@ -61,6 +62,7 @@ def count_tokens(docs: DataFrame, held_out: str, text: str, frequent: int) -> Co
 
     ``frequent`` is the number of occurrences from which on a word's followers
     are spread over several tries; at most tokens / ``frequent`` words are kept.
+    The start of a text counts as such a word.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +75,10 @@ def count_tokens(docs: DataFrame, held_out: str, text: str, frequent: int) -> Co
     top = F.collect_list(F.when((F.col("n") >= frequent) & (F.col("word") != int(END)), F.struct("word", "n")))
     ends = F.max(F.when(F.col("word") == int(END), F.col("n")))
     row = seen.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), ends, top).first()
-    return Counts(row[0] or 0, row[1], row[2], row[3] or 0, {r.word: r.n for r in row[4]})
+    followed = {r.word: r.n for r in row[4]}
+    if (row[3] or 0) >= frequent:
+        followed[int(START)] = row[3]
+    return Counts(row[0] or 0, row[1], row[2], row[3] or 0, followed)
 
 
 class Trie(NamedTuple):
@@ -121,36 +126,38 @@ def _shards(context: np.ndarray, key: np.ndarray, shards: int, frequent: dict[in
 
 
 class Questions(NamedTuple):
-    """The distinct words and word pairs of a block of texts; equal texts always give the same ones.
+    """The distinct word pairs of a block of texts; equal texts always give the same ones.
 
-    ``pairs`` and ``words`` put them in the order of their tries, ``to`` and ``word_to``.
+    ``word`` holds all distinct words, the end and the start; ``of_context`` and
+    ``of_word`` are the places of each pair's words in it.  ``pairs`` puts the
+    pairs in the order of their tries, ``to``.
     """
 
     sizes: np.ndarray
     word: np.ndarray
-    context: np.ndarray
-    key: np.ndarray
+    of_context: np.ndarray
     of_word: np.ndarray
     of_token: np.ndarray
-    word_of_token: np.ndarray
+    key: np.ndarray
     to: np.ndarray
-    word_to: np.ndarray
     pairs: np.ndarray
-    words: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, shards: int, frequent: dict[int, int], limit: int) -> Questions:
         tokens, sizes = tokens_of(texts)
-        before = np.r_[START, tokens[:-1]]
-        before[np.cumsum(sizes)[:-1]] = START
-        word, word_of_token = np.unique(tokens, return_inverse=True)
-        context, of_context = np.unique(before, return_inverse=True)
-        pair, of_token = np.unique(of_context * len(word) + word_of_token, return_inverse=True)
-        context, of_word = context[pair // len(word)], pair % len(word)
+        word, place = np.unique(np.append(tokens, START), return_inverse=True)
+        place, start = place[:-1], place[-1]
+        before = np.append(start, place[:-1])
+        before[np.cumsum(sizes)[:-1]] = start
+        pair, of_token = np.unique(before * len(word) + place, return_inverse=True)
+        of_context, of_word = np.divmod(pair, len(word))
         key = mix(word[of_word]) >> _U64(64 - KEY_BITS)
-        to, word_to = _shards(context, key, shards, frequent, limit), (mix(word) % _U64(shards)).astype(np.int64)
-        order = (np.argsort(to, kind="stable"), np.argsort(word_to, kind="stable"))
-        return cls(sizes, word, context, key, of_word, of_token, word_of_token, to, word_to, *order)
+        to = _shards(word[of_context], key, shards, frequent, limit)
+        return cls(sizes, word, of_context, of_word, of_token, key, to, np.argsort(to, kind="stable"))
+
+    def by_trie(self, shards: int) -> list[np.ndarray]:
+        """The pairs for each trie, rising by context."""
+        return np.split(self.pairs, np.searchsorted(self.to[self.pairs], np.arange(1, shards)))
 
 
 def _ask(shards: int, frequent: dict[int, int], limit: int):
@@ -163,48 +170,47 @@ def _ask(shards: int, frequent: dict[int, int], limit: int):
                 q = Questions.of(batch.column(2)[start:stop], shards, frequent, limit)
                 train = np.repeat(~batch.column(1)[start:stop].to_numpy(zero_copy_only=False), q.sizes)
                 seen = np.bincount(q.of_token, weights=train, minlength=len(q.key)).astype(np.uint32)
-                uses = np.bincount(q.word_of_token, weights=train, minlength=len(q.word)).astype(np.uint64)
                 block, number = (part << 24) + number, number + 1
                 data, offsets = texts_of(batch.column(2)[start:stop])
                 ids = batch.column(0)[start:stop].to_numpy(zero_copy_only=False).astype(np.int64)
-                packed = pa.compress(data.tobytes(), "zstd", asbytes=True)
-                rows = [(-1 - block, block, -1, packed, offsets.tobytes(), ids.tobytes(), b"")]
-                bounds = np.searchsorted(q.to[q.pairs], np.arange(shards + 1))
-                word_bounds = np.searchsorted(q.word_to[q.words], np.arange(shards + 1))
-                for s in range(shards):
-                    p, w = q.pairs[bounds[s] : bounds[s + 1]], q.words[word_bounds[s] : word_bounds[s + 1]]
-                    if len(p) or len(w):
+                packed = pa.Codec("zstd", compression_level=3).compress(data.tobytes(), asbytes=True)
+                rows = [(-1 - block, block, -1, packed, offsets.tobytes(), ids.tobytes())]
+                for s, p in enumerate(q.by_trie(shards)):
+                    if len(p):
                         narrow = q.key[p].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
-                        inside, runs = np.unique(q.context[p], return_counts=True)
-                        rows.append((
-                            s, block, s, inside.tobytes() + runs.astype(np.int64).tobytes(), narrow.tobytes(),
-                            seen[p].tobytes(), q.word[w].tobytes() + uses[w].tobytes(),
-                        ))
+                        inside, runs = np.unique(q.word[q.of_context[p]], return_counts=True)
+                        rows.append((s, block, s, inside.tobytes() + runs.astype(np.int64).tobytes(), narrow.tobytes(), seen[p].tobytes()))
                 yield pa.RecordBatch.from_pylist([dict(zip(_ROW.names, r)) for r in rows], schema=_ROW)
 
     return ask
 
 
-_ROW = pa.schema([("to", pa.int64()), ("block", pa.int64()), ("shard", pa.int64()), *[(c, pa.binary()) for c in "abcd"]])
-_ROW_DDL = "to long, block long, shard long, a binary, b binary, c binary, d binary"
+_ROW = pa.schema([("to", pa.int64()), ("block", pa.int64()), ("shard", pa.int64()), *[(c, pa.binary()) for c in "abc"]])
+_ROW_DDL = "to long, block long, shard long, a binary, b binary, c binary"
 _wide = lambda b, width, size: np.pad(np.frombuffer(b, np.uint8).reshape(-1, width), ((0, 0), (0, size - width))).view(f"<u{size}").ravel()
 
 
+def _values_of(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key among sorted ``keys``, or 0."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
 def _answer(frequent: dict[int, int], texts: int, prior: float):
-    """Build the trie of one shard from all requests and answer each of them."""
+    """Build the trie of one shard from all requests and answer each: a code per pair, the occurrences of each context."""
 
     def answer(requests: pa.Table) -> pa.Table:
         if requests["to"][0].as_py() < 0:
             return requests
-        contexts, keys, seen, words, uses = [], [], [], [], []
+        asked, contexts, keys, seen = [], [], [], []
         for row in requests.to_pylist():
             inside, runs = np.frombuffer(row["a"], np.uint64).reshape(2, -1)
+            asked.append(inside)
             contexts.append(np.repeat(inside, runs.astype(np.int64)))
             keys.append(_wide(row["b"], KEY_BITS // 8, 8))
             seen.append(np.frombuffer(row["c"], np.uint32))
-            word, use = np.frombuffer(row["d"], np.uint64).reshape(2, -1)
-            words.append(word)
-            uses.append(use)
         context, key, n = np.concatenate(contexts), np.concatenate(keys), np.concatenate(seen)
         order = np.lexsort((key, context))
         order = order[n[order] > 0]
@@ -213,19 +219,17 @@ def _answer(frequent: dict[int, int], texts: int, prior: float):
         n, context, key = np.add.reduceat(n, new) if len(new) else n, context[new], key[new]
         distinct, begin = np.unique(context, return_index=True)
         total = np.add.reduceat(n, begin) if len(begin) else n
+        # This trie may hold only some followers of a frequent word or of the start; their counts are known.
         known = {**frequent, int(START): texts}
-        for i, w in enumerate(distinct.view(np.int64).tolist()):
-            total[i] = known.get(w, total[i])
-        trie = Trie.build(context, key, n, np.repeat(total, np.diff(np.append(begin, len(context)))), prior)
-        word, which = np.unique(np.concatenate(words), return_inverse=True)
-        use = np.bincount(which, weights=np.concatenate(uses).astype(float), minlength=len(word)).astype(np.int64)
-        codes = trie.find(np.concatenate(contexts), np.concatenate(keys))
-        cut = lambda values, parts: np.split(values, np.cumsum([len(p) for p in parts])[:-1])
-        replies = zip(cut(codes, keys), cut(use[which], words))
-        data = [(c.tobytes(), u.tobytes()) for c, u in replies]
-        none = pa.nulls(len(data), pa.binary())
+        spread = np.array(list(known), dtype=np.int64).view(np.uint64)
+        order, counted = np.argsort(spread), np.array(list(known.values()), dtype=np.int64)
+        spread, counted = spread[order], counted[order]
+        occurrences = lambda words: np.maximum(_values_of(distinct, total, words), _values_of(spread, counted, words))
+        trie = Trie.build(context, key, n, occurrences(context), prior)
+        codes = np.split(trie.find(np.concatenate(contexts), np.concatenate(keys)), np.cumsum([len(k) for k in keys])[:-1])
+        data = [(c.tobytes(), occurrences(a).tobytes()) for c, a in zip(codes, asked)]
         fixed = [pa.array([-1] * len(data), pa.int64()), requests["block"], requests["shard"]]
-        return pa.table([*fixed, pa.array([d[0] for d in data], pa.binary()), pa.array([d[1] for d in data], pa.binary()), none, none], schema=_ROW)
+        return pa.table([*fixed, *[pa.array(d, pa.binary()) for d in zip(*data)], pa.nulls(len(data), pa.binary())], schema=_ROW)
 
     return answer
 
@@ -240,12 +244,13 @@ def _add_up(counts: Counts, prior: float, shards: int, limit: int):
         offsets, ids = np.frombuffer(block["b"], np.int64), np.frombuffer(block["c"], np.int64)
         data = pa.decompress(block["a"], int(offsets[-1]), "zstd")
         q = Questions.of(pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(block["b"]), data]), shards, counts.frequent, limit)
-        codes, uses = np.empty(len(q.key), np.uint16), np.empty(len(q.word), np.int64)
+        codes, uses = np.empty(len(q.key), np.uint16), np.zeros(len(q.word), np.int64)
         codes[q.pairs] = np.concatenate([np.frombuffer(r["a"], np.uint16) for r in answers])
-        uses[q.words] = np.concatenate([np.frombuffer(r["b"], np.int64) for r in answers])
-        n = uses[q.of_word]
-        before = uses[np.minimum(np.searchsorted(q.word, q.context), len(uses) - 1)]
-        occurrences = np.where(q.context == START, counts.texts, before)
+        by_trie = [p for p in q.by_trie(shards) if len(p)]
+        for p, row in zip(by_trie, answers, strict=True):
+            uses[np.unique(q.of_context[p])] = np.frombuffer(row["b"], np.int64)
+        uses[np.searchsorted(q.word, END)] = counts.texts
+        n, occurrences = uses[q.of_word], uses[q.of_context]
         alone = np.where(n > 0, (1 - unseen) * n / max(counts.tokens, 1), unseen)
         follows = np.where(codes < 65535, 10.0 ** (-CODE_STEP * codes.astype(float)), 0.0)
         model = np.log10(follows + prior / (occurrences + prior) * alone)
