@@ -67,7 +67,7 @@ def count_tokens(docs: DataFrame, held_out: str, text: str, frequent: int) -> Co
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in pieces(batch.column(0), 16 << 20):
+            for start, stop in pieces(batch.column(0), 4 << 20):
                 word, n = np.unique(tokens_of(batch.column(0)[start:stop])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
