@@ -39,10 +39,14 @@ CONTENT_WORDS = frozenset("article articlebody body content entry main post stor
 _WORD = re.compile(r"[a-z]+")
 
 
+# What it costs to call a block content inside an element that is marked as no article, or that is not shown.
+ASIDE_COST, HIDDEN_COST = 6.5, 40.0
+
+
 class Element(NamedTuple):
     tag: str
     number: int
-    aside: bool
+    aside: float
     content: bool
 
 
@@ -87,9 +91,12 @@ class BlockReader(HTMLParser):
         words = set(_WORD.findall(" ".join(values).lower()))
         inside = any(e.content for e in self.open)
         hidden = any(k in ("hidden",) or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        aside = tag in ASIDE_TAGS or (tag == "header" and not inside) or bool(words & ASIDE_WORDS) or hidden
+        aside = tag in ASIDE_TAGS or (tag == "header" and not inside) or bool(words & ASIDE_WORDS)
+        cost = HIDDEN_COST if hidden else ASIDE_COST if aside else 0.0
+        content = tag in CONTENT_TAGS or bool(words & CONTENT_WORDS)
         self.count += 1
-        self.open.append(Element(tag, self.count, aside, tag in CONTENT_TAGS or bool(words & CONTENT_WORDS)))
+        # Marks of the whole page describe its layout, not a part of it.
+        self.open.append(Element(tag, self.count, *((0.0, False) if tag in ("html", "body") else (cost, content))))
 
     def close_tag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -110,11 +117,44 @@ class BlockReader(HTMLParser):
             self.linked += len(data)
 
 
-def content_score(block: Block) -> float:
-    """Positive for content, negative for boilerplate; its size is the cost of the other label."""
+def wrappers(blocks: list[Block]) -> set[int]:
+    """Numbers of the elements marked as no article that hold the article all the same.
+
+    Such an element holds over half of the page's text outside links, and at
+    least ten times as much as stands in content elements outside it; so a long
+    list of comments below an article is none.
+    """
+    sizes = [len(b.text) * (1 - b.link_share) for b in blocks]
+    total, held = sum(sizes), dict[int, float]()
+    for block, size in zip(blocks, sizes):
+        for e in block.path:
+            if e.aside:
+                held[e.number] = held.get(e.number, 0.0) + size
+    # Elements with over half of the text lie inside each other, the outermost first.
+    large = sorted(number for number, size in held.items() if 2 * size > total)
+    depth = {number: i for i, number in enumerate(large)}
+    beside = [0.0] * (len(large) + 1)
+    for block, size in zip(blocks, sizes):
+        marked = [e.number in depth for e in block.path if e.aside]
+        if all(marked) and any(e.content for e in block.path):
+            beside[len(marked)] += size
+    found, outside = set(), 0.0
+    for i, number in enumerate(large):
+        outside += beside[i]
+        if 10 * outside > held[number]:
+            break
+        found.add(number)
+    return found
+
+
+def content_score(block: Block, ignored: set[int]) -> float:
+    """Positive for content, negative for boilerplate; its size is the cost of the other label.
+
+    Elements whose number is ``ignored`` do not count as marked.
+    """
     score = min(len(block.text) / 100, 3.0) - 1.0 - 4.0 * block.link_share
     score += 4.0 * any(e.content for e in block.path) + 1.0 * block.heading
-    return score - 40.0 * any(e.aside for e in block.path)
+    return score - max((e.aside for e in block.path if e.number not in ignored), default=0.0)
 
 
 def neighbour_edges(blocks: list[Block]) -> list[tuple[int, int, float]]:
@@ -196,7 +236,8 @@ def main_text(html: str | None) -> str:
     reader.feed(html)
     reader.close()
     reader.flush()
-    kept = source_side([content_score(b) for b in reader.blocks], neighbour_edges(reader.blocks))
+    ignored = wrappers(reader.blocks)
+    kept = source_side([content_score(b, ignored) for b in reader.blocks], neighbour_edges(reader.blocks))
     return "\n\n".join(b.text for b, content in zip(reader.blocks, kept) if content)
 
 

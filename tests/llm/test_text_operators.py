@@ -95,6 +95,22 @@ def test_main_text():
     assert html_extraction.main_text(None) == html_extraction.main_text("") == ""
 
 
+@pytest.mark.parametrize("opening", ['<body class="has-sidebar">', '<body id="no-sidebar"><form action="/">', '<body><div class="widget-area">'])
+def test_main_text_inside_a_marked_wrapper(opening):
+    # Page made up for the test.
+    story = ["The river rose again in the night, and by the morning the lower road was under water. " * 2, "Nobody was hurt."]
+    page = f"""<html>{opening}<nav><a href="/">Home</a> <a href="/news">News</a></nav><div class="story"><p>{story[0]}<p>{story[1]}</div>
+    <div class="comments"><p>{"I have seen this road under water before. " * 3}</div><footer>All rights reserved</footer>"""
+    assert html_extraction.main_text(page) == story[0].strip() + "\n\n" + story[1]
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    # Page made up for the test.
+    comments = "".join(f"<p>{'I do not agree with any of this. ' * 4}</p>" for _ in range(6))
+    page = f"<body><form><article><p>{'A short report. ' * 12}</p></article><div class='comments'>{comments}</div></form>"
+    assert html_extraction.main_text(page) == ("A short report. " * 12).strip()
+
+
 def test_minimum_cut_matches_brute_force():
     rng = np.random.default_rng(5)
     for _ in range(50):
