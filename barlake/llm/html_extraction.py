@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Elements whose content is never shown as text.
 HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
+# What can stand in a head; anything else ends it, as its end tag may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -75,7 +77,12 @@ class BlockReader(HTMLParser):
             self.blocks.append(Block(text, min(self.linked / len(text), 1.0), heading, path))
         self.text, self.linked = [], 0
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1].tag == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (tag not in HEAD_TAGS and self.in_head()):
+            self.close_tag("head")
         if tag in VOID:
             self.text.append(" " if tag != "wbr" else "")
             if tag == "hr":
@@ -110,6 +117,8 @@ class BlockReader(HTMLParser):
         self.close_tag(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.close_tag("head")
         if any(e.tag in HIDDEN for e in self.open):
             return
         self.text.append(data)

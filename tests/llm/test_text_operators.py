@@ -104,6 +104,14 @@ def test_main_text_inside_a_marked_wrapper(opening):
     assert html_extraction.main_text(page) == story[0].strip() + "\n\n" + story[1]
 
 
+@pytest.mark.parametrize("opening", ["<body>", "", "<body><div>", "<div>", "<img src='a.png'>", "<noscript><link rel=x></noscript><p>"])
+def test_main_text_without_the_end_of_the_head(opening):
+    # Page made up for the test.
+    story = "The river rose again in the night. " * 5
+    page = f"<html><head><meta charset=utf-8><title>River</title><style>p {{}}</style>\n{opening}{story}"
+    assert html_extraction.main_text(page) == story.strip()
+
+
 def test_comments_longer_than_the_article_are_left_out():
     # Page made up for the test.
     comments = "".join(f"<p>{'I do not agree with any of this. ' * 4}</p>" for _ in range(6))
