@@ -6,7 +6,9 @@ merging their characters, always the pair with the best score first; with a
 other segmentations under other seeds, and the same one whenever it is encoded
 again with the same seed.  Decoding gives back every text exactly.
 
-All distinct words of a batch are merged side by side as arrays.
+All distinct words of a batch are merged side by side as arrays.  Every occurrence
+of a word skips merges of its own; where it skips none, the word's plain
+segmentation is used again.
 """
 
 from __future__ import annotations
@@ -20,11 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlake.llm.token_arrays import list_array, mix, pieces, texts_of
+from barlake.llm.token_arrays import Words, hash_words, list_array, mix, pieces, texts_of
 
 SPACE_MARK = "▁"
-# A word occurs in up to this many segmentations under one seed.
-VARIANTS = 4
 _NONE = np.iinfo(np.int64).max
 
 
@@ -71,25 +71,31 @@ def load_vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(n, char_ids, byte_ids, keys, merged, rank[merged], pa.array(spelled, pa.binary()))
 
 
+def _taken(salt: np.ndarray, start: np.ndarray, merged: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether a merge is not skipped."""
+    place = (start * np.int64(1 << 20) + merged).astype(np.uint64)
+    return (mix(salt ^ mix(place)) >> np.uint64(11)) >= np.uint64(int(dropout * (1 << 53)))
+
+
 def _candidates(v: Vocabulary, ids: np.ndarray, unit: np.ndarray, start: np.ndarray, salt: np.ndarray, dropout: float):
     """Piece and rank of the merge of each symbol with the next; no rank if there is none or it is skipped."""
     keys = ids[:-1] * v.size + ids[1:]
     at = np.minimum(np.searchsorted(v.pair_keys, keys), len(v.pair_keys) - 1)
     good = (v.pair_keys[at] == keys) & (unit[:-1] == unit[1:]) & (ids[:-1] >= 0) & (ids[1:] >= 0)
     if dropout:
-        place = (start[:-1] * np.int64(1 << 20) + v.merged[at]).astype(np.uint64)
-        good &= (mix(salt[unit[:-1]] ^ mix(place)) >> np.uint64(11)) >= np.uint64(int(dropout * (1 << 53)))
+        good &= _taken(salt[unit[:-1]], start[:-1], v.merged[at], dropout)
     return v.merged[at], np.where(good, v.rank[at], _NONE)
 
 
-def merge_words(v: Vocabulary, text: str, lengths: np.ndarray, salt: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of words given end to end, and the number of pieces of each word."""
+def merge_words(v: Vocabulary, text: str, lengths: np.ndarray, salt: np.ndarray, dropout: float) -> tuple[np.ndarray, ...]:
+    """Piece ids of words given end to end, the number of pieces of each word, and the word, place and piece of all merges."""
     points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
     unit = np.repeat(np.arange(len(lengths)), lengths)
     start = np.arange(len(points)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     ids = v.char_ids[points]
     ids = np.where(ids < 0, -1 - points, ids)
     done: list[tuple[np.ndarray, ...]] = []
+    merges = [(np.zeros(0, np.int64),) * 3]
     while len(ids):
         piece, rank = _candidates(v, ids, unit, start, salt, dropout)
         piece, rank = np.append(piece, -1), np.append(rank, _NONE)
@@ -101,6 +107,7 @@ def merge_words(v: Vocabulary, text: str, lengths: np.ndarray, salt: np.ndarray,
         at = at[np.r_[True, unit[at[1:]] != unit[at[:-1]]]] if len(at) else at
         active = np.repeat(best != _NONE, sizes)
         done.append((unit[~active], start[~active], ids[~active]))
+        merges.append((unit[at], start[at], piece[at]))
         ids[at] = piece[at]
         active[at + 1] = False
         ids, unit, start = ids[active], unit[active], start[active]
@@ -114,7 +121,7 @@ def merge_words(v: Vocabulary, text: str, lengths: np.ndarray, salt: np.ndarray,
         width[unknown] = [len(s) for s in spelled]
         unit, ids, is_byte = np.repeat(unit, width), np.repeat(ids, width), np.repeat(ids < 0, width)
         ids[is_byte] = np.concatenate(spelled)
-    return ids, np.bincount(unit, minlength=len(lengths))
+    return ids, np.bincount(unit, minlength=len(lengths)), *(np.concatenate(x) for x in zip(*merges))
 
 
 def encode_batch(v: Vocabulary, column: pa.Array, dropout: float = 0.0, seed: int = 0) -> pa.ListArray:
@@ -133,18 +140,26 @@ def encode_batch(v: Vocabulary, column: pa.Array, dropout: float = 0.0, seed: in
         coded = words.dictionary_encode()
         first = np.searchsorted(starts, offsets)
         opening = np.isin(starts, filled)
-        variant = np.zeros(len(starts), dtype=np.int64)
-        if dropout:
-            place = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first))
-            length = np.repeat(np.diff(offsets), np.diff(first))
-            variant = (mix((length * 1_000_003 + place + seed).astype(np.uint64)) % np.uint64(VARIANTS)).astype(np.int64)
-        code = (coded.indices.to_numpy().astype(np.int64) * 2 + opening) * VARIANTS + variant
+        code = coded.indices.to_numpy().astype(np.int64) * 2 + opening
         distinct, which = np.unique(code, return_inverse=True)
         known = [w.decode() for w in coded.dictionary.to_pylist()]
-        shown = [(" " if c // VARIANTS % 2 else "") + known[c // VARIANTS // 2] for c in distinct.tolist()]
+        shown = [(" " if c % 2 else "") + known[c // 2] for c in distinct.tolist()]
         lengths = np.array([len(w) for w in shown], dtype=np.int64)
-        salt = mix((distinct % VARIANTS + seed * VARIANTS).astype(np.uint64)) + lengths.astype(np.uint64)
-        ids, counts = merge_words(v, "".join(shown), lengths, salt, dropout)
+        ids, counts, unit, start, merged = merge_words(v, "".join(shown), lengths, np.zeros(len(shown), np.uint64), 0.0)
+        if dropout:
+            whole = hash_words(texts_of(column[begin:stop]), Words(offsets[:-1], offsets[1:], np.arange(len(offsets))))
+            place = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first))
+            salt = mix(np.repeat(whole, np.diff(first)) ^ mix((place + (seed << 32)).astype(np.uint64)))
+            order = np.argsort(unit, kind="stable")
+            start, merged, steps = start[order], merged[order], np.bincount(unit, minlength=len(shown))
+            often = steps[which]
+            owner = np.repeat(np.arange(len(which)), often)
+            at = np.arange(len(owner)) + np.repeat((np.cumsum(steps) - steps)[which] - (np.cumsum(often) - often), often)
+            other = np.unique(owner[~_taken(salt[owner], start[at], merged[at], dropout)])
+            text = "".join([shown[w] for w in which[other].tolist()])
+            own_ids, own_counts, *_ = merge_words(v, text, lengths[which[other]], salt[other], dropout)
+            which[other] = len(shown) + np.arange(len(other))
+            ids, counts = np.append(ids, own_ids), np.append(counts, own_counts)
         tokens = list_array(pa.array(ids.astype(np.int32)), counts).take(pa.array(which))
         per_text = np.add.reduceat(np.append(counts[which], 0), np.minimum(first[:-1], len(which))) * (np.diff(first) > 0)
         out.append(list_array(tokens.flatten(), per_text))

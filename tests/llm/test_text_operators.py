@@ -167,6 +167,16 @@ def test_pieces_decode_to_the_same_text(dropout):
         assert encoded[0].to_pylist()[:-2] == [public.encode(t or "") for t in ODD]
 
 
+def test_every_occurrence_of_a_word_skips_its_own_merges():
+    import sentencepiece
+
+    model = queries.piece_model()
+    public = sentencepiece.SentencePieceProcessor(model_proto=model)
+    column = pa.array([f"{i} information" for i in range(2000)])
+    found = sentencepiece_codec.encode_batch(sentencepiece_codec.load_vocabulary(model), column, 0.1, 1).to_pylist()
+    assert len({"|".join(public.id_to_piece(ids)).rsplit("▁", 1)[1] for ids in found}) > 4
+
+
 def test_training_order(spark, tmp_out):
     for n in (1, 2, 5, 1000, 4097):
         assert sorted(training_order.permute(np.arange(n), n, 7)) == list(range(n))
