@@ -91,23 +91,17 @@ def jensen_shannon(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(_sum(parts) / 2, F.lit(0.0)))
 
 
-def _position_mask(words: Column) -> Column:
-    """Low bits that hold every position of the text."""
-    return F.pow(F.lit(2), F.ceil(F.log2(F.size(words) + 1))).cast("long") - 1
-
-
-def _hashed_windows(hashes: Column, hash_mask: Column) -> Column:
-    """Every three-word window as one positive long, sorted: its hash, with its position in the low bits."""
+def _hashed_windows(hashes: Column) -> Column:
+    """Every three-word window as its 64-bit hash ``h`` and its position ``i``, sorted."""
     heads = F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
     hashed = lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))
-    return F.sort_array(F.transform(heads, lambda h, i: hashed(h, i).bitwiseAND(hash_mask).bitwiseOR(i)))
+    return F.sort_array(F.transform(heads, lambda h, i: F.struct(hashed(h, i).alias("h"), i.alias("i"))))
 
 
-def _repeated_windows(windows: Column, mask: Column) -> Column:
+def _repeated_windows(windows: Column) -> Column:
     """Sorted positions of the windows that have an equal neighbour in hash order."""
-    before = F.filter(windows, lambda x, i: x.bitwiseXOR(F.get(windows, i + 1)) <= mask)
-    after = F.filter(windows, lambda x, i: x.bitwiseXOR(F.get(windows, i - 1)) <= mask)
-    return F.sort_array(F.transform(F.array_union(before, after), lambda x: x.bitwiseAND(mask)))
+    same = lambda x, i: (x.h == F.get(windows, i + 1).h) | (x.h == F.get(windows, i - 1).h)
+    return F.sort_array(F.transform(F.filter(windows, same), lambda x: x.i))
 
 
 def _words_covered(positions: Column) -> Column:
@@ -122,10 +116,8 @@ def describe(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFra
     docs = (
         histograms(docs, text, lang)
         .withColumn("_q_lines", lines)
-        .withColumn("_q_mask", _position_mask(F.col("_q_hashes")))
-        .withColumn("_q_hash_mask", F.lit((1 << 63) - 1).bitwiseXOR(F.col("_q_mask")))
-        .withColumn("_q_windows", _hashed_windows(F.col("_q_hashes"), F.col("_q_hash_mask")))
-        .withColumn("_q_repeated", _repeated_windows(F.col("_q_windows"), F.col("_q_mask")))
+        .withColumn("_q_windows", _hashed_windows(F.col("_q_hashes")))
+        .withColumn("_q_repeated", _repeated_windows(F.col("_q_windows")))
         .withColumn("n_words", F.col("_q_n"))
         .withColumn("word_chars", F.col("_q_chars"))
         .withColumn("n_symbols", F.regexp_count("_q_rest", F.lit(SYMBOLS)).cast("long"))

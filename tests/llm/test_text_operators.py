@@ -52,6 +52,12 @@ def test_quality_counts(spark):
     assert quality_rules.describe(docs.limit(0)).count() == 0
 
 
+def test_windows_keep_all_bits_of_their_hash(spark):
+    words = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda x: F.xxhash64(x)).alias("w"))
+    row = words.select(quality_rules._hashed_windows(F.col("w")).alias("found"), F.xxhash64(*[F.col("w")[i] for i in range(3)]).alias("first")).first()
+    assert [x.h for x in row.found if x.i == 0] == [row.first]
+
+
 def test_quality_keeps_prose_and_rejects_junk(spark, sf001):
     judged = queries.document_quality(spark, sf001)
     labels = queries.table(spark, sf001, "labels")
