@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from barlake.llm import (
     chat_format,
     decontamination,
+    fill_in_middle,
     html_extraction,
     language_id,
     license_scan,
+    periodic_runs,
     quality_rules,
     sentencepiece_codec,
     shingle_join,
+    token_counts,
 )
 from barlake.llm.ngram_model import score_texts
 from barlake.llm.staging import staged
@@ -154,3 +157,53 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return score_texts(docs, "held_out").withColumn("held_out", held_out)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the longest, and digests of all runs and of the text without them."""
+    found = docs.select("doc_id", periodic_runs.describe(F.col("text")).alias("found")).select("doc_id", "found.*")
+    shown = F.transform("runs", lambda r: F.concat(r.start, F.lit(","), r.length, F.lit(","), r.period, F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    described = found.withColumn("longest", longest).withColumn("runs_sha256", F.sha2(F.array_join(shown, ""), 256))
+    length, start, period = F.col("longest.length"), -F.col("longest.col2"), -F.col("longest.col3")
+    return described.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        "runs_sha256",
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def gap_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its form, the lengths of its parts, and digests of output and restored text."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    turned = fill_in_middle.rearrange(docs).withColumn("cut", fill_in_middle.parts(F.col("output"), F.col("form")))
+    return turned.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.length("cut.prefix").cast("long").alias("prefix_chars"),
+        F.length("cut.middle").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def word_tokenizer(path: str | None = None) -> bytes:
+    """The content of a tokenizer file; by default the one in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_bytes()
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None = None, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens.
+
+    Pass the same ``cache`` folder again to encode only texts that are new since.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    cache = cache or new_run_dir(spark, "token_count_cache")
+    counted = token_counts.count_tokens(docs, word_tokenizer(), cache, normalise=token_counts.collapse_white_space)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
