@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlake.llm.token_arrays import Texts, Words, list_array, mix, pieces, texts_of, words_of
+from barlake.llm.token_arrays import Texts, Words, coded_words, list_array, mix, pieces, texts_of, words_of
 
 RESULT = "struct<n_words:long,runs:array<struct<start:long,length:long,period:long>>,collapsed:string>"
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
@@ -28,18 +28,6 @@ _ROW = pa.struct([("n_words", pa.int64()), ("runs", pa.list_(_RUN)), ("collapsed
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_ids(texts: Texts, words: Words) -> np.ndarray:
-    """A number per word, equal for equal words."""
-    lengths = words.ends - words.starts
-    inside = np.zeros(len(texts.data) + 1, dtype=np.int8)
-    inside[words.starts] += 1
-    inside[words.ends] -= 1
-    letters = np.ascontiguousarray(texts.data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)])
-    offsets = np.append(0, np.cumsum(lengths))
-    column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-    return column.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
-
-
 def _same(ids: np.ndarray, at: int, step: int, period: int) -> int:
     """How many words from ``at`` on (``step`` 1) or before it (-1) equal those one period later."""
     n, size = 0, 64
@@ -113,7 +101,7 @@ def scan(column: pa.Array) -> pa.Array:
         lengths = counts[order] + 1
         ends = np.cumsum(lengths)
         word = np.arange(ends[-1]) + np.repeat(words.first[:-1][order] - (ends - lengths), lengths)
-        ids = np.append(word_ids(texts, words), 0)[word]
+        ids = np.append(coded_words(texts, words).indices.to_numpy().astype(np.int64), 0)[word]
         ids[ends - 1] = -2 - np.arange(len(ends))
         runs = find_runs(ids, lengths)
         place = np.searchsorted(ends, runs[:, 0], "right")

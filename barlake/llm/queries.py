@@ -205,5 +205,5 @@ def document_token_counts(spark: SparkSession, data_dir: str, cache: str | None
     """
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     cache = cache or new_run_dir(spark, "token_count_cache")
-    counted = token_counts.count_tokens(docs, word_tokenizer(), cache, normalise=token_counts.collapse_white_space)
+    counted = token_counts.count_tokens(docs, word_tokenizer(), cache, drops_white_space=True)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

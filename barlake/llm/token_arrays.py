@@ -145,3 +145,14 @@ def list_array(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), values)
+
+
+def coded_words(texts: Texts, words: Words) -> pa.DictionaryArray:
+    """Every word as an index into the distinct words, which are compared byte by byte."""
+    edges = np.zeros(len(texts.data) + 1, dtype=np.int8)
+    edges[words.starts] += 1
+    edges[words.ends] -= 1
+    letters = np.ascontiguousarray(texts.data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)])
+    offsets = np.append(0, np.cumsum(words.ends - words.starts))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words.starts), buffers).dictionary_encode()

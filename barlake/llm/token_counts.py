@@ -17,22 +17,21 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.staging import staged
+from barlake.llm.token_arrays import SPACE_PATTERN, coded_words, pieces, texts_of, words_of
 from barlake.sources.store import read_if_exists
 
 # Up to this many texts to encode, their digests (32 bytes each) go to every task that reads the corpus.
 FEW_MISSES = 100_000
-_BATCH_BYTES = 1 << 20
-
-
-def collapse_white_space(text: Column) -> Column:
-    """A normal form for tokenizers that drop white space."""
-    return F.trim(F.regexp_replace(text, r"[ \t\n\x0B\f\r]+", " "))
+# A worker forgets its words when it has met this many.
+KNOWN_WORDS = 1_000_000
 
 
 def tokenizer_digest(tokenizer: bytes) -> str:
@@ -42,29 +41,52 @@ def tokenizer_digest(tokenizer: bytes) -> str:
     return hashlib.sha256(tokenizer + tokenizers.__version__.encode()).hexdigest()
 
 
-def token_counter(tokenizer: bytes) -> Callable[[pa.Array], pa.Array]:
-    """A function that counts the tokens of each text, without added begin and end tokens."""
-    made = []
+@lru_cache(maxsize=2)
+def _encoder(tokenizer: bytes) -> Callable[[list[str]], list[int]]:
+    """A function that gives the number of tokens of each text, without added begin and end tokens."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_buffer(tokenizer)
+    library.no_truncation()
+    library.no_padding()
+    return lambda texts: [len(e) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
 
-    def count(column: pa.Array) -> pa.Array:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=2)
+def _known_words(tokenizer: bytes) -> dict[bytes, int]:
+    """Tokens of the short words that this worker has met."""
+    return {}
 
-        if not made:
-            made.append(Tokenizer.from_buffer(tokenizer))
-            made[0].no_truncation()
-            made[0].no_padding()
-        found, waiting, size = [], [], 0
-        for text in [*column, None]:
-            if text is not None:
-                waiting.append(text.as_py() or "")
-                size += len(waiting[-1])
-            if text is None or size > _BATCH_BYTES:
-                found += [len(e) for e in made[0].encode_batch_fast(waiting, add_special_tokens=False)]
-                waiting, size = [], 0
-        return pa.array(found, pa.int64())
 
-    return count
+def _word_sizes(words: list[bytes], tokenizer: bytes) -> np.ndarray:
+    """Tokens of each distinct word; only words that are new to this worker are encoded."""
+    known = _known_words(tokenizer)
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    new = [w for w in words if w not in known]
+    found = dict(zip(new, _encoder(tokenizer)([w.decode() for w in new])))
+    known.update((w, n) for w, n in found.items() if len(w) <= 32)
+    return np.array([found[w] if w in found else known[w] for w in words], dtype=np.int64)
+
+
+def count_batch(column: pa.Array, tokenizer: bytes, drops_white_space: bool) -> pa.Array:
+    """The number of tokens of each text.
+
+    If the tokenizer drops white space, no token crosses it, so a text has as many tokens as its
+    words together.
+    """
+    found = [np.zeros(0, dtype=np.int64)]
+    for begin, stop in pieces(column):
+        if drops_white_space:
+            texts = texts_of(column[begin:stop])
+            words = words_of(texts)
+            coded = coded_words(texts, words)
+            sizes = _word_sizes(coded.dictionary.to_pylist(), tokenizer)[coded.indices.to_numpy()]
+            found.append(np.diff(np.append(0, np.cumsum(sizes))[words.first]))
+        else:
+            found.append(np.array(_encoder(tokenizer)([t or "" for t in column[begin:stop].to_pylist()]), dtype=np.int64))
+    return pa.array(np.concatenate(found), pa.int64())
 
 
 def _cached(docs: DataFrame, path: str, version: str) -> DataFrame | None:
@@ -76,18 +98,19 @@ def _cached(docs: DataFrame, path: str, version: str) -> DataFrame | None:
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: bytes, cache: str, text: str = "text", normalise: Callable[[Column], Column] = lambda t: t
+    docs: DataFrame, tokenizer: bytes, cache: str, text: str = "text", drops_white_space: bool = False
 ) -> DataFrame:
     """Replace the text of every row by ``n_bytes`` (UTF-8) and ``n_tokens``.
 
     ``tokenizer`` is the content of a tokenizer file and ``cache`` the folder of the cache table,
-    which is made if it is missing.  ``normalise`` may remove differences that never change the
-    number of tokens.  A null text is empty and has no tokens.  Repeated rows all stay.
+    which is made if it is missing.  For a tokenizer that drops white space, texts that differ
+    in nothing else share a digest.  A null text is empty and has no tokens.  Repeated rows all stay.
     Runs that count the same texts at the same time may both store them, which does no harm.
     """
     version, spark = tokenizer_digest(tokenizer), docs.sparkSession
     whole = F.coalesce(F.col(text), F.lit(""))
-    digest = F.unhex(F.sha2(normalise(whole), 256))
+    normal = F.trim(F.regexp_replace(whole, SPACE_PATTERN, " ")) if drops_white_space else whole
+    digest = F.unhex(F.sha2(normal, 256))
     sized = docs.withColumn("n_bytes", F.octet_length(whole).cast("long")).withColumn("_digest", digest)
     rows = staged(sized.drop(text, "n_tokens"), "token_count_rows")
     copies = staged(rows.groupBy(F.col("_digest").alias("digest")).agg(F.count(F.lit(1)).alias("copies")), "token_count_digests")
@@ -98,7 +121,7 @@ def count_tokens(
         missing = staged(copies.join(stored, "digest", "left_anti").select("digest"), "token_count_misses")
         few = missing.count() <= FEW_MISSES
         texts = texts.join(F.broadcast(missing) if few else missing, "digest", "left_semi")
-    count = F.arrow_udf(token_counter(tokenizer), "long")
+    count = F.arrow_udf(lambda column: count_batch(column, tokenizer, drops_white_space), "long")
     encoded = texts.groupBy("digest").agg(F.first("text").alias("text")).select("digest", count("text").alias("n_tokens"))
     encoded.withColumn("tokenizer", F.lit(version)).write.mode("append").parquet(cache)
 

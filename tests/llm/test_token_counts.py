@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,7 +15,7 @@ TEXTS = [None, "", " \n ", "Hello  World", "hello world", "a<|endoftext|>b <|END
 
 def count(spark, texts, cache):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, digest string")
-    counted = token_counts.count_tokens(docs, queries.word_tokenizer(), cache, normalise=token_counts.collapse_white_space)
+    counted = token_counts.count_tokens(docs, queries.word_tokenizer(), cache, drops_white_space=True)
     assert counted.columns == ["doc_id", "digest", "n_bytes", "n_tokens"]
     return {r.doc_id: (r.n_bytes, r.n_tokens) for r in counted.collect()}
 
@@ -43,3 +44,13 @@ def test_only_misses_are_encoded(spark, tmp_out):
 
 def test_another_tokenizer_has_counts_of_its_own():
     assert token_counts.tokenizer_digest(b"a") != token_counts.tokenizer_digest(b"b")
+
+
+@pytest.mark.parametrize("known", [token_counts.KNOWN_WORDS, 2])
+def test_words_add_up_to_the_text(monkeypatch, known):
+    monkeypatch.setattr(token_counts, "KNOWN_WORDS", known)
+    library = queries.word_tokenizer()
+    # Texts made up for the test, with marks and white space that could matter to a tokenizer.
+    texts = pa.array([*TEXTS, "a \u0301b \u00a0 c\u2003d", "W\u030a w\u030a ΟΔΟΣ", "don't 'S 've", "\x85x\x00 y\x1c\x1fz", "<|endoftext |><|endoftext|>"])
+    for _ in range(2):
+        assert token_counts.count_batch(texts, library, True).equals(token_counts.count_batch(texts, library, False))
