@@ -73,9 +73,9 @@ HISTORY_COLUMNS = [
 ]
 
 
-def history(feed: DataFrame) -> DataFrame:
-    """One signed row per code and run date, the highest ``seq`` winning."""
+def history(feed: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """One signed row per code and run date, the highest ``seq`` winning, with the fields ``more`` behind the usual ones."""
     kept = conform_fundamentals(feed, keep_sign=True).where(F.col("reject_reason").isNull())
-    return latest_per_key(kept.select("seq", *HISTORY_COLUMNS), ["stock_code", "run_date"]).select(
-        *HISTORY_COLUMNS
+    return latest_per_key(kept.select("seq", *HISTORY_COLUMNS, *more), ["stock_code", "run_date"]).select(
+        *HISTORY_COLUMNS, *more
     )

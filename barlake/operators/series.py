@@ -255,3 +255,23 @@ def rate_sensitivity(bars: DataFrame, quotes: DataFrame) -> DataFrame:
         F.when(moves & (F.col("_own") > 0), F.try_divide("_both", F.sqrt(F.col("_own")) * F.sqrt(F.col("_rate")))).alias("correlation"),
         F.when(moves, F.try_divide("_both", "_rate")).alias("beta"),
     )
+
+
+def valuation(bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Price-earnings and price-to-book ratio of each daily close, by the newest run on or before its date.
+
+    Runs and bars of an instrument are put in one sequence, so each bar takes the last run
+    before it and no later figure leaks into the past.  Bars before the first run and
+    halted days (close 0) are left out; a ratio with a zero divisor is null.
+    """
+    figures = ("earnings_per_share", "bookvalue_per_share")
+    runs = fundamentals.select("stock_code", F.col("run_date").alias("dt"), F.struct("run_date", *figures).alias("run"))
+    closes = bars.select("stock_code", "dt", F.abs("close_price").alias("close_price")).where(F.col("close_price") != 0)
+    # Nulls sort first, so a run counts for the bar of its own date.
+    known = Window.partitionBy("stock_code").orderBy("dt", "close_price").rowsBetween(Window.unboundedPreceding, 0)
+    both = closes.unionByName(runs, allowMissingColumns=True).withColumn("run", F.last("run", ignorenulls=True).over(known))
+    ratio = lambda c: F.when(F.col(f"run.{c}") != 0, F.col("close_price").cast("double") / F.col(f"run.{c}"))
+    return both.where(F.col("close_price").isNotNull() & F.col("run").isNotNull()).select(
+        "stock_code", "dt", "run.run_date", "close_price", *[f"run.{c}" for c in figures],
+        ratio(figures[0]).alias("per"), ratio(figures[1]).alias("pbr"),
+    )

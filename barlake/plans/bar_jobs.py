@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import audits
+from barlake.operators import pages as P
 from barlake.operators import bars as B
+from barlake.operators import fundamentals as FU
 from barlake.operators import series as S
 from barlake.operators.universe import numbered_codes
+from barlake.sources import declared
 from barlake.sources.export import write_csv
 from barlake.sources.store import (
     CATCH_ALL,
@@ -130,6 +133,32 @@ def minute_bar_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return numbered.select(*B.MINUTE_COLUMNS)
 
 
+def chart_page_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str | None = None) -> DataFrame:
+    """Load nested chart pages of every kind into one declared bar table, partitioned by kind, market and year.
+
+    Broken pages and rows that can't be typed go to ``out_dir/rejected_pages`` and
+    ``out_dir/rejected_rows``; all others load.  Upserted on (kind, stock_code, bar_time), the newest page
+    winning, so the same pages loaded again change nothing.  ``table`` names the table in the catalog.
+    """
+    out = out_dir or new_run_dir(spark, "chart_page_load")
+    pages = P.chart_pages(read_table(spark, data_dir, "raw_messages"), declared.MAX_CODE, declared.MAX_MARKET)
+    quarantine(pages.where(F.col("reject_reason").isNotNull()), f"{out}/rejected_pages", key="msg_id")
+    typed = f"{new_run_dir(spark, 'chart_page_rows')}/typed"
+    bars = P.page_bars(pages)
+    bars.write.parquet(typed)
+    bars = spark.read.schema(bars.schema).parquet(typed)
+    quarantine(bars.where(F.col("reject_reason").isNotNull()), f"{out}/rejected_rows", key="arrival")
+    market_table = F.concat(F.lit("stock_"), F.col("kind"), F.lit("_"), market_suffix("market_type"))
+    placed = bars.where(F.col("reject_reason").isNull()).drop("reject_reason").withColumns(
+        {"target_table": market_table, "year": F.substring("bar_time", 1, 4).cast("int")}
+    )
+    stored = upsert(
+        spark, f"{out}/chart_bars", placed, keys=["kind", "stock_code", "bar_time"], partition_cols=["target_table", "year"],
+        set_by_key=("year",), order_col="arrival", table=declared.declare_bars(spark, f"{out}/chart_bars", table),
+    )
+    return stored.select("kind", "stock_code", "bar_time", "market_type", *B.BAR_NUMBERS)
+
+
 def minute_bars(spark: SparkSession, data_dir: str, interval: int | None = None) -> DataFrame:
     """The typed minute bar table (one interval, or both)."""
     bars = B.minute_bars(read_table(spark, data_dir, "minute_feed"), _instruments(spark, data_dir))
@@ -386,3 +415,8 @@ def fx_sensitivity(spark: SparkSession, data_dir: str, series: str = "FX00_000")
 def bar_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instruments of the collection universe whose daily bars are missing, have gaps or lag behind."""
     return audits.bar_coverage(numbered_codes(read_table(spark, data_dir, "market_lists")), daily(spark, data_dir))
+
+
+def valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price-earnings and price-to-book ratio of each daily close with the fundamentals known at that date."""
+    return S.valuation(daily(spark, data_dir), FU.history(read_table(spark, data_dir, "fundamentals_feed"), ("bookvalue_per_share",)))

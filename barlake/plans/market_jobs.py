@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barlake.operators import fundamentals as FU
 from barlake.operators import joins as JN
 from barlake.operators import orders as O
+from barlake.operators import rules as R
 from barlake.operators import ticks as T
 from barlake.operators import warrants as W
 from barlake.operators.series import stack_series
@@ -232,3 +233,15 @@ def trade_spread_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log with the symbol and message of every result code."""
     return JN.decode_errors(read_table(spark, data_dir, "request_log"), JN.error_dictionary(spark))
+
+
+# ------------------------------------------------------------------- rules
+
+
+def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay all price rules over the recorded ticks: shares and amounts traded, capital tied up and profit per instrument."""
+    trades = R.priced_trades(read_table(spark, data_dir, "ticks"))
+    signals = R.rule_signals(trades, R.rule_versions(read_table(spark, data_dir, "raw_messages")))
+    path = new_run_dir(spark, "rule_backtest_signals")
+    signals.write.parquet(path)
+    return R.backtest(spark.read.schema(signals.schema).parquet(path), trades)

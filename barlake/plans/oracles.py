@@ -973,3 +973,88 @@ SELECT stock_code, dt, count(*) AS n_trades, count(q) AS n_quoted, count(*) FILT
        avg(20000 * abs(price - (q.ask + q.bid) / 2) / ((q.ask + q.bid) / 2)) AS avg_spread_bp
 FROM matched WHERE trade GROUP BY ALL
 """
+
+RULE_SIGNAL_STREAM_SQL = f"""
+WITH rules AS (
+    SELECT msg_id AS rule_id, {_t('stock_code')} AS code, {_t('kind')} AS side, recv_ts AS since, limit_price, quantity
+    FROM raw_messages WHERE {_t('source')} = 'rule'
+    QUALIFY row_number() OVER (PARTITION BY code, side, since ORDER BY rule_id DESC) = 1
+),
+asked AS (
+    SELECT seq, {_t('stock_code')} AS stock_code, recv_ts, abs({_int(_t('price'))}) AS price, side
+    FROM ticks CROSS JOIN (VALUES ('buy'), ('sell')) sides(side) WHERE real_type = '주식체결'
+)
+SELECT seq, a.side, rule_id, stock_code, recv_ts, price, quantity
+FROM asked a ASOF JOIN rules r ON a.stock_code = r.code AND a.side = r.side AND a.recv_ts >= r.since
+WHERE quantity > 0 AND CASE a.side WHEN 'buy' THEN price < limit_price ELSE price > limit_price END
+"""
+
+
+def _pushed(field_id: int) -> str:
+    return _t(f"list_filter(fields, lambda x: x.field_id = {field_id})[-1].value")
+
+
+def _decimal(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+([.][0-9]+)?') THEN CAST({expr} AS DOUBLE) END"
+
+
+PUSH_RECORD_DECODE_SQL = f"""
+SELECT msg_id, recv_ts, {_t('kind')} AS kind, {_t('stock_code')} AS stock_code, nullif({_pushed(20)}, '') AS trade_time,
+       abs({_int(_pushed(10))}) AS price, {_int(_pushed(11))} AS net_change, {_decimal(_pushed(12))} AS change_rate,
+       abs({_int(_pushed(27))}) AS best_ask, abs({_int(_pushed(28))}) AS best_bid, {_int(_pushed(15))} AS volume,
+       {_int(_pushed(13))} AS cum_volume, {_int(_pushed(14))} AS cum_value, abs({_int(_pushed(16))}) AS open_price,
+       abs({_int(_pushed(17))}) AS high_price, abs({_int(_pushed(18))}) AS low_price,
+       nullif({_pushed(25)}, '') AS change_sign, {_int(_pushed(26))} AS volume_change, {_int(_pushed(29))} AS value_change,
+       {_decimal(_pushed(30))} AS volume_ratio, {_decimal(_pushed(31))} AS turnover_rate, {_int(_pushed(32))} AS trade_cost,
+       {_decimal(_pushed(228))} AS trade_strength, {_int(_pushed(311))} AS market_cap,
+       nullif({_pushed(290)}, '') AS session_type, {_decimal(_pushed(691))} AS ko_proximity,
+       nullif({_pushed(567)}, '') AS upper_limit_time, nullif({_pushed(568)}, '') AS lower_limit_time,
+       nullif({_pushed(215)}, '') AS market_phase, nullif({_pushed(214)}, '') AS time_to_open
+FROM raw_messages WHERE {_t('source')} = 'push'
+"""
+
+
+def _page_number(name: str) -> str:
+    """A number of a page's row: 0 if left out; blank gives 0 in minute bars, whose numbers lose their sign."""
+    text = _t(f"bar.{name}")
+    if name == "volume":
+        text = f"CASE WHEN {_t('bar.close_price')} = '0' THEN '0' ELSE {text} END"
+    number = f"CASE WHEN minute AND ({text}) = '' THEN 0 WHEN minute THEN abs({_int(f'({text})')}) ELSE {_int(f'({text})')} END"
+    return f"CASE WHEN bar IS NULL THEN NULL WHEN ({text}) IS NULL THEN 0 ELSE {number} END"
+
+
+CHART_PAGE_LOAD_SQL = f"""
+WITH pages AS (
+    SELECT msg_id, {_t('kind')} AS kind, {_t('head.stock_code')} AS stock_code, {_t('market_type')} AS market_type, rows
+    FROM raw_messages WHERE {_t('source')} = 'chart'
+),
+bars AS (
+    SELECT * EXCLUDE (rows), kind LIKE '%min' AS minute, unnest(rows) AS bar, generate_subscripts(rows, 1) AS pos FROM pages
+    WHERE kind IN ('day', 'week', 'month', '5min', '30min') AND stock_code <> '' AND length(stock_code) <= 20
+          AND coalesce(length(market_type), 0) <= 2 AND len(rows) > 0
+),
+typed AS (
+    SELECT msg_id, pos, minute, kind, stock_code, {_t('bar.time')} AS bar_time, market_type, {_page_number('open_price')} AS open_price,
+           {_page_number('high_price')} AS high_price, {_page_number('low_price')} AS low_price,
+           {_page_number('close_price')} AS close_price, {_page_number('volume')} AS volume,
+           CASE WHEN NOT minute THEN {_page_number('trading_value')} END AS trading_value
+    FROM bars
+)
+SELECT * EXCLUDE (msg_id, pos, minute) FROM typed
+WHERE CASE WHEN minute THEN regexp_full_match(bar_time, '[0-9]{{14}}') AND try_strptime(bar_time, '%Y%m%d%H%M%S') IS NOT NULL
+           ELSE regexp_full_match(bar_time, '[0-9]{{8}}') AND try_strptime(bar_time, '%Y%m%d') IS NOT NULL END
+      AND open_price + high_price + low_price + close_price + volume IS NOT NULL AND (minute OR trading_value IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY kind, stock_code, bar_time ORDER BY msg_id DESC, pos DESC) = 1
+"""
+
+VALUATION_HISTORY_SQL = _DAILY_BARS + f""",
+fundamentals AS (
+    {_fund_typed(True)}
+    SELECT stock_code, run_date, earnings_per_share, bookvalue_per_share FROM kept
+    QUALIFY row_number() OVER (PARTITION BY stock_code, run_date ORDER BY seq DESC) = 1
+)
+SELECT b.stock_code, b.dt, f.run_date, abs(b.close_price) AS close_price, earnings_per_share, bookvalue_per_share,
+       abs(b.close_price)::DOUBLE / nullif(earnings_per_share, 0) AS per, abs(b.close_price)::DOUBLE / nullif(bookvalue_per_share, 0) AS pbr
+FROM daily_bars b ASOF JOIN fundamentals f ON b.stock_code = f.stock_code AND b.dt >= f.run_date
+WHERE b.close_price <> 0
+"""

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.operators.rules import priced_trades, rule_signals, rule_versions
 from barlake.sources.schemas import SCHEMAS
 from barlake.sources.store import new_run_dir
-from barlake.sources.tables import read_stream
+from barlake.sources.tables import read_stream, read_table
 from barlake.streaming import notices as N
+from barlake.streaming import pushes
 from barlake.streaming import ticks as TS
 from barlake.streaming.runner import append_files, run_available
 
@@ -109,3 +111,34 @@ def stream_daily_bars(
         "stock_code", "dt", "open_price", "high_price", "low_price", "close_price", "volume",
         "trading_value", "trade_count",
     )
+
+
+def push_record_decode(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """Decode pushed records of numbered fields into named and typed columns (append sink)."""
+    out = _out(spark, "push_record_decode", out_dir)
+    records = pushes.decode_records(read_stream(spark, data_dir, "raw_messages", max_files))
+    return append_files(records, f"{out}/records", f"{out}/_checkpoint")
+
+
+def rule_signal_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """Emit a signal for every trade and side whose price rule fires; no order is placed.
+
+    The rules are read again for every micro-batch, so a rule that lands while the stream
+    runs counts from the next batch on.  Each batch has a folder of its own in the sink: one
+    that is repeated after a failure replaces its own signals.
+    """
+    out = _out(spark, "rule_signal_stream", out_dir)
+
+    def signals(ticks: DataFrame) -> DataFrame:
+        return rule_signals(priced_trades(ticks), rule_versions(read_table(ticks.sparkSession, data_dir, "raw_messages")))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        signals(batch).write.mode("overwrite").parquet(f"{out}/signals/batch={batch_id}")
+
+    run_available(read_stream(spark, data_dir, "ticks", max_files).writeStream.foreachBatch(write_batch), f"{out}/_checkpoint")
+    schema = signals(spark.createDataFrame([], SCHEMAS["ticks"])).schema
+    return spark.read.schema(schema).parquet(f"{out}/signals").select(*schema.names)

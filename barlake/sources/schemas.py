@@ -110,4 +110,12 @@ SCHEMAS: dict[str, str] = {
         "seq bigint, fetched_at timestamp, stock_code string, dt string",
         _strings(*OHLC, "net_change", "change_rate", "volume", "trading_value"),
     ),
+    "raw_messages": _ddl(
+        "msg_id bigint, recv_ts timestamp",
+        _strings("source", "kind", "stock_code", "market_type"),
+        "fields array<struct<field_id: int, value: string>>",
+        "head struct<stock_code: string, next: string>",
+        f"rows array<struct<{_strings('time', *OHLC, 'volume', 'trading_value')}>>",
+        "limit_price bigint, quantity int",
+    ),
 }

@@ -85,8 +85,23 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _overwrite(spark: SparkSession, rows: DataFrame, path: str, partition_cols: list[str], table: str | None) -> None:
+    """Replace the partitions that ``rows`` touch, through the declared ``table`` over ``path`` if there is one."""
+    if table is None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+        return
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def swap_partitions(
-    spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame, partition_cols: list[str], staging: str
+    spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame, partition_cols: list[str], staging: str,
+    table: str | None = None,
 ) -> None:
     """Make ``rows`` the whole content of the ``touched`` partitions of the table at ``path``.
 
@@ -96,7 +111,7 @@ def swap_partitions(
     balanced(rows, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
     emptied = touched.exceptAll(staged.select(*partition_cols).distinct()).collect()
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    _overwrite(spark, staged, path, partition_cols, table)
     for values in emptied:
         folder = "/".join(f"{c}={values[c]}" for c in partition_cols)
         staged.drop(*partition_cols).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
@@ -111,6 +126,7 @@ def upsert(
     set_by_key: tuple[str, ...] = (),
     order_col: str = "seq",
     merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` and return the table read back.
 
@@ -119,12 +135,16 @@ def upsert(
     market.  ``set_by_key`` names the partition columns that follow from the
     key; only partitions with the batch's values of these are searched.
     ``merge(old, batch)`` gives the new rows of the touched partitions; by
-    default the highest ``order_col`` per key wins.
+    default the highest ``order_col`` per key wins.  ``table`` names a declared table
+    over ``path``; rows are then written through it, under its types and length limits.
     """
     merge = merge or (lambda old, new: latest_per_key(old.select(*new.columns).unionByName(new), keys, order_col))
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    existing = read_if_exists(spark, path)
+    existing = spark.table(table) if table else read_if_exists(spark, path)
     batch = latest_per_key(batch, keys, order_col)
+    if table and existing.isEmpty():
+        _overwrite(spark, balanced(batch, partition_cols), path, partition_cols, table)
+        return spark.table(table)
     if existing is None:
         # Nothing is read from the target, so the rows go straight in.
         balanced(batch, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
@@ -143,8 +163,10 @@ def upsert(
     touched.write.parquet(f"{staging}/touched")
     touched = spark.read.schema(touched.schema).parquet(f"{staging}/touched")
     old = existing.join(F.broadcast(touched), partition_cols, "left_semi")
-    swap_partitions(spark, path, merge(old, batch), touched, partition_cols, f"{staging}/merged")
-    return spark.read.parquet(path)
+    swap_partitions(spark, path, merge(old, batch), touched, partition_cols, f"{staging}/merged", table)
+    if table:
+        spark.catalog.refreshTable(table)
+    return spark.table(table) if table else spark.read.parquet(path)
 
 
 def quarantine(rejects: DataFrame, path: str, key: str = "seq") -> None:

@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = (
     "instruments", "market_lists", "theme_members", "corp_actions", "bar_feed", "minute_feed", "ticks",
     "fundamentals_feed", "warrant_quotes", "order_notices", "filing_docs", "series_quotes",
-    "request_log", "warrant_depth", "quote_feed",
+    "request_log", "warrant_depth", "quote_feed", "raw_messages",
 )
 
 
