@@ -173,6 +173,45 @@ def test_pieces_decode_to_the_same_text(dropout):
         assert encoded[0].to_pylist()[:-2] == [public.encode(t or "") for t in ODD]
 
 
+def one_merge_at_a_time(vocabulary, pairs, word, salt, dropout):
+    """Piece ids of a word: the best candidate that is not skipped merges first, the leftmost of equal ones."""
+    symbols = [(i, int(vocabulary.char_ids[ord(c)])) for i, c in enumerate(word)]
+    taken = lambda at, piece: bool(sentencepiece_codec._taken(np.array([salt]), np.array([at]), np.array([piece]), dropout)[0])
+    while True:
+        best = None
+        for i, ((at, left), (_, right)) in enumerate(zip(symbols, symbols[1:])):
+            rank = pairs.get((left, right))
+            if rank is not None and (best is None or rank < best[0]) and taken(at, int(vocabulary.by_rank[rank])):
+                best = (rank, i)
+        if best is None:
+            return [piece for _, piece in symbols]
+        rank, i = best
+        symbols[i : i + 2] = [(symbols[i][0], int(vocabulary.by_rank[rank]))]
+
+
+@pytest.mark.parametrize("long_word", [63, 3])
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.5])
+def test_segmentations_equal_one_merge_at_a_time(monkeypatch, long_word, dropout):
+    monkeypatch.setattr(sentencepiece_codec, "LONG_WORD", long_word)
+    vocabulary = sentencepiece_codec.load_vocabulary(queries.piece_model())
+    used = vocabulary.pair_keys >= 0
+    pairs = {divmod(k, vocabulary.size): r for k, r in zip(vocabulary.pair_keys[used].tolist(), vocabulary.pair_ranks[used].tolist())}
+    words = ["information", " information", "a", "aaaaaaaa", "international", " the", "banana", "unbelievably", "n" * 70] * 5
+    salt = sentencepiece_codec.mix(np.arange(1, len(words) + 1, dtype=np.uint64))
+    spelled = sentencepiece_codec.spell(vocabulary, pa.array([w.encode() for w in words], pa.large_binary()), np.zeros(len(words), int))
+    ids, counts, _ = sentencepiece_codec.merge_words(vocabulary, spelled, salt, dropout)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [
+        one_merge_at_a_time(vocabulary, pairs, w, s, dropout) for w, s in zip(words, salt)
+    ]
+
+
+def test_long_texts_without_spaces():
+    vocabulary = sentencepiece_codec.load_vocabulary(queries.piece_model())
+    column = pa.array(["".join(chr(97 + i * i % 23) for i in range(50_000)), "日本語" * 20_000])
+    encoded = sentencepiece_codec.encode_batch(vocabulary, column, 0.1, 1)
+    assert sentencepiece_codec.decode_batch(vocabulary, encoded).equals(column)
+
+
 def test_every_occurrence_of_a_word_skips_its_own_merges():
     import sentencepiece
 
