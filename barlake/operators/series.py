@@ -42,22 +42,25 @@ def price_changes(bars: DataFrame) -> DataFrame:
 
 
 def price_extremes(bars: DataFrame, n: int = 250) -> DataFrame:
-    """Rolling ``n``-bar high/low with dates (latest on ties) and year-to-date extremes."""
-    # Ordering by (year, dt) is the same row order as by dt; it leaves the rows
-    # sorted the way the year-to-date window needs, so they are sorted once.
-    w = Window.partitionBy("stock_code").orderBy(F.year("dt"), "dt").rowsBetween(-(n - 1), 0)
-    ytd = (
-        Window.partitionBy("stock_code", F.year("dt"))
-        .orderBy("dt")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    high = F.max(F.struct("high_price", "dt")).over(w)
-    # max of (-low, dt) is the lowest low, and among equal lows the latest date
-    low = F.max(F.struct((-F.col("low_price")).alias("neg_low"), F.col("dt"))).over(w)
-    out = bars.select(
+    """Rolling ``n``-bar high/low with dates (latest on ties) and year-to-date extremes.
+
+    An instrument's bars are cut into blocks of ``n``.  Any ``n`` bars are the end of one block
+    and the start of the next, so their extreme is the greater of two running ones, whatever ``n`` is.
+    """
+    by_date = Window.partitionBy("stock_code").orderBy("dt")
+    block = Window.partitionBy("stock_code", "_block")
+    so_far, from_here = (w.rowsBetween(Window.unboundedPreceding, 0) for w in (block.orderBy("dt"), block.orderBy(F.desc("dt"))))
+    ytd = Window.partitionBy("stock_code", F.year("dt")).orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    # The greatest (-low, dt) is the lowest low, and among equal lows the latest date.
+    marks = {"high": F.struct("high_price", "dt"), "low": F.struct((-F.col("low_price")).alias("neg_low"), "dt")}
+    out = bars.withColumn("_block", F.floor((F.row_number().over(by_date) - 1) / n))
+    out = out.withColumns({f"_{m}_end": F.max(marks[m]).over(from_here) for m in marks})
+    out = out.withColumns({f"_{m}": F.max(marks[m]).over(so_far) for m in marks})
+    high, low = (F.greatest(f"_{m}", F.lag(f"_{m}_end", n - 1).over(by_date)) for m in marks)
+    out = out.withColumns({"_high": high, "_low": low}).select(
         "stock_code", "dt", "close_price",
-        high["high_price"].alias("high_250"), high["dt"].alias("high_250_date"),
-        (-low["neg_low"]).alias("low_250"), low["dt"].alias("low_250_date"),
+        F.col("_high.high_price").alias("high_250"), F.col("_high.dt").alias("high_250_date"),
+        (-F.col("_low.neg_low")).alias("low_250"), F.col("_low.dt").alias("low_250_date"),
         F.max("high_price").over(ytd).alias("ytd_high"),
         F.min("low_price").over(ytd).alias("ytd_low"),
     )
@@ -136,53 +139,54 @@ def price_as_of(requests: DataFrame, bars: DataFrame, field: str = "close_price"
     return asked.join(answers, keys, "left")
 
 
+def action_factors(actions: DataFrame) -> DataFrame:
+    """Per action date, the product of the instrument's factors from that date on.
+
+    An action counts once per distinct (stock_code, ex_date, factor).  The product keeps 16
+    decimals and is rounded to 8; where a factor or the product is 1,000,000 or more, it is a
+    double's.
+    """
+    distinct = actions.select("stock_code", "ex_date", "factor").distinct()
+    later = Window.partitionBy("stock_code").orderBy(F.desc("ex_date")).rangeBetween(Window.unboundedPreceding, 0)
+    factors = F.collect_list("factor").over(later)
+    exact = F.aggregate(
+        factors, F.lit(1).cast("decimal(23,16)"), lambda acc, x: (acc * x.try_cast("decimal(14,8)")).try_cast("decimal(23,16)")
+    )
+    rough = F.aggregate(factors, F.lit(1.0), lambda acc, x: acc * x.cast("double")).try_cast("decimal(38,8)")
+    product = F.coalesce(exact.cast("decimal(38,8)"), rough)
+    return distinct.select("stock_code", "ex_date", product.alias("factor")).distinct()
+
+
 def adjustment_factors(bars: DataFrame, actions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per bar, the product of the instrument's action factors with ex_date after dt.
 
-    An action counts once per distinct (stock_code, ex_date, factor).  Bars
-    and actions are unioned per instrument and walked newest first; on an
-    equal date the bar comes first, so an action never adjusts its own
-    ex-date.  The running product keeps 16 decimals and is rounded to 8 at the end.  ``carry``
-    names bar columns passed through, so callers need no join back.
+    The few actions are multiplied first; their products are then carried back in time onto the
+    bars.  On an equal date the bar comes first, so an action never adjusts its own
+    ex-date.  ``carry`` names bar columns passed through, so callers need no join back.
     """
-    acts = actions.select("stock_code", "ex_date", F.col("factor").cast("decimal(20,8)").alias("factor")).distinct()
-    bar_types = dict(bars.dtypes)
-    a = acts.select(
-        "stock_code", F.col("ex_date").alias("_d"), F.lit(1).alias("_kind"), "factor",
-        *[F.lit(None).cast(bar_types[c]).alias(c) for c in carry],
-    )
-    b = bars.select("stock_code", F.col("dt").alias("_d"), F.lit(0).alias("_kind"),
-                    F.lit(None).cast("decimal(20,8)").alias("factor"), *carry)
-    w = (
-        Window.partitionBy("stock_code")
-        .orderBy(F.col("_d").desc(), F.col("_kind"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    product = F.aggregate(
-        F.collect_list(F.col("factor").cast("decimal(14,8)")).over(w),
-        F.lit(1).cast("decimal(23,16)"),
-        lambda acc, x: (acc * x).cast("decimal(23,16)"),
-    )
-    return (
-        a.unionByName(b)
-        .withColumn("factor", product.cast("decimal(38,8)"))
-        .where(F.col("_kind") == 0)
-        .select("stock_code", F.col("_d").alias("dt"), "factor", *carry)
-    )
+    a = action_factors(actions).select("stock_code", F.col("ex_date").alias("dt"), F.lit(1).alias("_kind"), "factor")
+    b = bars.select("stock_code", "dt", F.lit(0).alias("_kind"), *carry)
+    later = Window.partitionBy("stock_code").orderBy(F.desc("dt"), "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    factor = F.coalesce(F.last("factor", ignorenulls=True).over(later), F.lit(1).cast("decimal(38,8)"))
+    both = b.unionByName(a, allowMissingColumns=True).withColumn("factor", factor)
+    return both.where(F.col("_kind") == 0).select("stock_code", "dt", "factor", *carry)
 
 
 def adjust_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
-    """Corporate-action-adjusted prices (times f) and volume (divided by f)."""
+    """Corporate-action-adjusted prices (times f) and volume (divided by f).
+
+    With a factor of 0 prices become 0 and the volume null.  A result too large for its type is null.
+    """
     prices = ("open_price", "high_price", "low_price", "close_price")
     f = adjustment_factors(bars, actions, carry=(*prices, "volume"))
 
     def times_f(c: str) -> Column:
-        exact = F.col(c).cast("decimal(15,0)") * F.col("factor").cast("decimal(20,8)")
-        return F.round(exact, 0).cast("bigint").alias(c)
+        exact = F.try_multiply(F.col(c).try_cast("decimal(15,0)"), F.col("factor").try_cast("decimal(20,8)"))
+        return F.round(exact, 0).try_cast("bigint").alias(c)
 
-    vol = F.round((F.col("volume").cast("decimal(20,0)") / F.col("factor")).cast("decimal(38,8)"), 0)
+    vol = F.round(F.try_divide(F.col("volume").cast("decimal(20,0)"), F.col("factor")).try_cast("decimal(38,8)"), 0)
     return f.select(
-        "stock_code", "dt", "factor", *[times_f(c) for c in prices], vol.cast("bigint").alias("volume"),
+        "stock_code", "dt", "factor", *[times_f(c) for c in prices], vol.try_cast("bigint").alias("volume"),
     )
 
 

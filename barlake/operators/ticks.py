@@ -100,20 +100,22 @@ def duplicate_tick_audit(ticks: DataFrame) -> DataFrame:
     """Per code and local day: records, distinct contents and repeats.
 
     Two records are copies when every column except ``seq`` and ``recv_ts``
-    is equal (NULLs equal).  Grouping by the whole content is a distributed
-    distinct; no pairs are formed.
+    is equal (NULLs equal).  Only a 128-bit hash of the content is shuffled, with a mask of
+    the NULLs, which hashing skips; no pairs are formed.
     """
     content = [c for c in ticks.columns if c not in ("seq", "recv_ts")]
     tr = ticks.where(F.col("real_type") == TRADE).where(
         signed_int("price").isNotNull() & signed_int("volume").isNotNull()
     )
     ev = event_time("recv_ts", "trade_time")
+    nulls = sum((F.col(c).isNull().cast("long") * (1 << i) for i, c in enumerate(content)), F.lit(0).cast("long"))
     keyed = tr.select(
-        *content,
-        F.date_from_unix_date(local_day_number(ev).cast("int")).alias("_dt"),
+        clean_text("stock_code").alias("stock_code"),
+        F.date_from_unix_date(local_day_number(ev).cast("int")).alias("dt"),
+        F.xxhash64(nulls, *content).alias("_a"), F.xxhash64(F.lit(1), nulls, *content).alias("_b"),
     )
-    per_content = keyed.groupBy(*content, "_dt").agg(F.count(F.lit(1)).alias("_n"))
-    return per_content.groupBy(clean_text("stock_code").alias("stock_code"), F.col("_dt").alias("dt")).agg(
+    per_content = keyed.groupBy("stock_code", "dt", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    return per_content.groupBy("stock_code", "dt").agg(
         F.sum("_n").alias("n_records"),
         F.count(F.lit(1)).alias("n_distinct"),
     ).withColumn("n_repeats", F.col("n_records") - F.col("n_distinct"))

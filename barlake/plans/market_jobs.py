@@ -138,14 +138,23 @@ def warrant_ranking_board(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- fundamentals
 
 
+SNAPSHOT_BUCKETS = 16
+
+
 def fundamentals_snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the fundamentals feed and upsert the current snapshot table."""
+    """Type the fundamentals feed and upsert the current snapshot table.
+
+    The table is partitioned by a hash of the code, so a load rewrites only the buckets of its instruments.
+    """
     out = out_dir or new_run_dir(spark, "fundamentals_snapshot_load")
     conformed = FU.conform_fundamentals(read_table(spark, data_dir, "fundamentals_feed"))
     quarantine(conformed.where(F.col("reject_reason").isNotNull()), f"{out}/rejects")
     kept = conformed.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    batch = kept.withColumn("dt", F.col("run_date")).select("seq", *FU.SNAPSHOT_COLUMNS)
-    table = upsert(spark, f"{out}/fundamentals", batch, keys=["stock_code"], partition_cols=[])
+    bucket = F.pmod(F.xxhash64("stock_code"), F.lit(SNAPSHOT_BUCKETS)).cast("int").alias("bucket")
+    batch = kept.withColumn("dt", F.col("run_date")).select("seq", *FU.SNAPSHOT_COLUMNS, bucket)
+    table = upsert(
+        spark, f"{out}/fundamentals", batch, keys=["stock_code"], partition_cols=["bucket"], set_by_key=("bucket",)
+    )
     return table.select(*FU.SNAPSHOT_COLUMNS)
 
 

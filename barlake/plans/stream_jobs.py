@@ -100,6 +100,21 @@ def stream_minute_bars(
     )
 
 
+def closed_minute_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    minutes: int = 5, delay_seconds: int = 600, max_files: int | None = None,
+) -> DataFrame:
+    """Minute bars from the tick stream, each written once when it is final and never revised.
+
+    Unlike :func:`stream_minute_bars` nothing is rewritten; the newest bars appear only after the
+    delay.  Trades that arrive later than the delay are in no bar; they go to ``out_dir/late``.
+    """
+    out = _out(spark, "closed_minute_bars", out_dir)
+    ticks = lambda: read_stream(spark, data_dir, "ticks", max_files)
+    append_files(TS.late_trades(ticks(), delay_seconds), f"{out}/late", f"{out}/_late_checkpoint")
+    return append_files(TS.closed_bars(ticks(), minutes, delay_seconds), f"{out}/closed", f"{out}/_checkpoint")
+
+
 def stream_daily_bars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delay_seconds: int = 4 * 3600,
     max_files: int | None = None,

@@ -116,6 +116,31 @@ def merge_partials(df: DataFrame, keys: list[str], with_value: bool) -> DataFram
     return df.groupBy(*keys).agg(*aggs)
 
 
+def on_time(stream: DataFrame, delay_seconds: int) -> DataFrame:
+    """Trades that arrived within the delay, with a watermark that none of them falls behind."""
+    return trades(stream).where(_lag_ok(delay_seconds)).withWatermark("event_ts", f"{delay_seconds} seconds")
+
+
+def closed_bars(stream: DataFrame, minutes: int, delay_seconds: int) -> DataFrame:
+    """Bars that no trade can change any more, each emitted once.
+
+    Open bars are kept in the stream's state.  A bar closes when a trade is newer than its end by
+    the delay; no trade within the delay can then belong to it.
+    """
+    bars = on_time(stream, delay_seconds).groupBy("stock_code", F.window("event_ts", f"{minutes} minutes").alias("_w"))
+    order = F.struct("event_ts", "seq")
+    return bars.agg(
+        F.min_by("price", order).alias("open_price"), F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"), F.max_by("price", order).alias("close_price"),
+        F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("trade_count"),
+    ).select("stock_code", F.col("_w.start").alias("bar_start"), "open_price", "high_price", "low_price", "close_price", "volume", "trade_count")
+
+
+def late_trades(stream: DataFrame, delay_seconds: int) -> DataFrame:
+    """Trades that arrived after the delay, which no closed bar holds."""
+    return trades(stream).where(~_lag_ok(delay_seconds)).select("seq", "stock_code", "recv_ts", "event_ts", "price", "qty")
+
+
 def batch_bars(ticks: DataFrame, minutes: int | None, delay_seconds: int) -> DataFrame:
     """Partial bars of the trades that arrived within the delay, with their local date."""
     tr = trades(ticks).where(_lag_ok(delay_seconds))

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+import pathlib
+
+from pyspark.sql import functions as F
 
 from barlake.plans import bar_jobs, market_jobs
+from barlake.sources.tables import read_table
 from frames import same, spark_rows
 
 
@@ -93,3 +97,14 @@ def test_command_line_runner(spark, sf001, tmp_out, capsys):
     assert main(["latest_daily_bars", sf001, out]) == 0
     assert spark.read.parquet(out).count() == bar_jobs.latest_daily_bars(spark, sf001).count()
     assert main(["list"]) == 0 and "price_extremes" in capsys.readouterr().out
+
+
+def test_snapshot_load_of_one_instrument_rewrites_one_bucket(spark, sf001, tmp_out):
+    table = os.path.join(tmp_out, "out", "fundamentals")
+    files = lambda: {f.parent.name: f.stat().st_mtime_ns for f in pathlib.Path(table).glob("bucket=*/*.parquet")}
+    before = market_jobs.fundamentals_snapshot_load(spark, sf001, out_dir=os.path.join(tmp_out, "out")).count()
+    old = files()
+    feed = read_table(spark, sf001, "fundamentals_feed").where("trim(standard_price) rlike '^[0-9]+$'").limit(1)
+    feed.withColumn("seq", F.lit(10**9).cast("long")).write.parquet(os.path.join(tmp_out, "fundamentals_feed.parquet"))
+    assert market_jobs.fundamentals_snapshot_load(spark, tmp_out, out_dir=os.path.join(tmp_out, "out")).count() == before
+    assert len(old) > 3 and len(old.items() - files().items()) == 1

@@ -361,3 +361,48 @@ def test_balance_sheet_history_takes_the_newest_filing(spark):
     ]
     schema = "stock_code string, rcp_no string, row_no int, col_no int, item string, header string, value string, unit_text string"
     assert [tuple(r) for r in FI.balance_sheet_history(spark.createDataFrame(cells, schema)).collect()] == [("A", "cash", 5, -7_000_000, "2")]
+
+
+def test_adjustment_with_extreme_factors(spark):
+    """Factors of zero, of a million and more, and products beyond the exact range."""
+    from barlake.operators.series import adjust_prices
+
+    day = lambda n: dt.date(2024, 1, n)
+    bars = spark.createDataFrame(
+        [(c, day(n), 10, 10, 10, 10, 100) for c in "abcd" for n in (1, 3)],
+        "stock_code string, dt date, open_price long, high_price long, low_price long, close_price long, volume long",
+    )
+    actions = [("a", day(2), "0"), ("b", day(2), "2000000"), ("c", day(2), "5000"), ("c", day(3), "5000"), ("c", day(3), "0.5"), ("b", day(2), "2000000")]
+    acted = spark.createDataFrame(actions, "stock_code string, ex_date date, factor string")
+    acted = acted.select(F.monotonically_increasing_id().alias("action_id"), "stock_code", "ex_date", F.col("factor").cast("decimal(18,8)").alias("factor"))
+    got = {(r.stock_code, r.dt.day): (float(r.factor), r.close_price, r.volume) for r in adjust_prices(bars, acted).collect()}
+    assert got == {
+        ("a", 1): (0, 0, None), ("b", 1): (2e6, 20_000_000, 0), ("c", 1): (1.25e7, 125_000_000, 0), ("d", 1): (1, 10, 100),
+        ("a", 3): (1, 10, 100), ("b", 3): (1, 10, 100), ("c", 3): (1, 10, 100), ("d", 3): (1, 10, 100),
+    }
+
+
+def test_extremes_over_several_blocks(spark):
+    """A short window, so that it spans blocks, against a plain search."""
+    from barlake.operators.series import price_extremes
+
+    prices = [5, 9, 9, 3, 3, 8, 1, 7, 7, 2, 6, 6, 4, 9, 1]
+    rows = [("a", dt.date(2023, 12, 25) + dt.timedelta(days=i), p, p, p) for i, p in enumerate(prices)]
+    bars = spark.createDataFrame(rows, "stock_code string, dt date, high_price long, low_price long, close_price long")
+    for n in (1, 2, 4, 20):
+        for i, r in enumerate(price_extremes(bars, n).orderBy("dt").collect()):
+            window = [(p, d) for _, d, p, _, _ in rows[max(0, i - n + 1) : i + 1]]
+            low = min(p for p, _ in window)
+            assert (r.high_250, r.high_250_date) == max(window)
+            assert (r.low_250, r.low_250_date) == (low, max(d for p, d in window if p == low))
+
+
+def test_copies_differ_by_the_place_of_a_null(spark):
+    from barlake.operators.ticks import duplicate_tick_audit
+    from barlake.sources.schemas import SCHEMAS
+
+    now = dt.datetime(2024, 12, 16, tzinfo=dt.timezone.utc)
+    tick = lambda seq, ask, bid: {"seq": seq, "recv_ts": now, "real_type": "주식체결", "stock_code": "a", "trade_time": "090000",
+                                  "price": "1", "volume": "1", "best_ask": ask, "best_bid": bid}
+    ticks = spark.createDataFrame([tick(1, "5", None), tick(2, None, "5"), tick(3, None, "5")], spark.createDataFrame([], SCHEMAS["ticks"]).schema)
+    assert tuple(duplicate_tick_audit(ticks).first())[2:] == (3, 2, 1)

@@ -175,3 +175,21 @@ def test_notice_routing_restart_and_partitions(spark, sf001, tmp_out):
     assert routed.count() == routed.select("seq").distinct().count() == total
     folders = {f for f in os.listdir(os.path.join(out, "notices")) if f.startswith("route=")}
     assert {"route=order_fill", "route=stock_balance"} <= folders
+
+
+def test_closed_bars_are_final_and_written_once(spark, sf001, tmp_out):
+    landing, out = os.path.join(tmp_out, "landing"), os.path.join(tmp_out, "bars")
+    os.makedirs(landing)
+    land = split_landing(spark, sf001, "ticks", landing, parts=3)
+    earlier = []
+    for i in range(3):
+        land(i)
+        rows = spark_rows(stream_jobs.closed_minute_bars(spark, landing, out_dir=out))
+        assert set(earlier) < set(rows)
+        earlier = rows
+    tr = T.trades(read_table(spark, sf001, "ticks")).withColumn("late", F.unix_micros("recv_ts") - F.unix_micros("event_ts") > 600 * 1_000_000)
+    newest = tr.where("not late").agg(F.max("event_ts") - F.expr("interval 600 seconds")).first()[0]
+    bars = T.tick_minute_bars(tr.where("not late"), (5,)).drop("interval_min")
+    closed = bars.where(F.col("bar_start") + F.expr("interval 5 minutes") <= F.lit(newest))
+    assert same(earlier, spark_rows(closed)) is None
+    assert spark.read.parquet(f"{out}/late").count() == tr.where("late").count() > 0
