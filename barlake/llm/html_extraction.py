@@ -11,7 +11,7 @@ so a short line inside an article stays and a long one inside a menu goes.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -20,13 +20,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Elements whose content is never shown as text.
-HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
+HIDDEN = frozenset("script style noscript template head title svg iframe object canvas audio video".split())
 # What can stand in a head; anything else ends it, as its end tag may be left out.
 HEAD_TAGS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+# Elements whose end tag may be left out: what the next one of its kind ends, and the element that it can't leave.
+ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("option", "optgroup"), (("option",), ("select", "datalist"))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table"))),
+    "tr": (("tr",), ("table",)),
+}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr td th".split()
+    "abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
+    "strong sub sup time tt u var wbr td th "
+    "math mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover semantics".split()
 )
 # Elements and words of class, id and role that mark what is not the article, or what is.
 ASIDE_TAGS = frozenset("nav footer aside form button select textarea menu dialog fieldset".split())
@@ -66,8 +75,10 @@ class BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[Element] = []
+        self.n_open: Counter[str] = Counter()
         self.text: list[str] = []
         self.linked = self.count = 0
+        self.in_link = False
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -83,6 +94,10 @@ class BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or (tag not in HEAD_TAGS and self.in_head()):
             self.close_tag("head")
+        if tag == "a":
+            # Only an address makes a link, and links don't hold each other.
+            self.in_link = any(k == "href" for k, _ in attrs)
+            return
         if tag in VOID:
             self.text.append(" " if tag != "wbr" else "")
             if tag == "hr":
@@ -92,8 +107,9 @@ class BlockReader(HTMLParser):
             self.text.append(" ")
         if tag not in INLINE:
             self.flush()
-            if self.open and any(e.tag == "p" for e in self.open):
-                self.close_tag("p")
+            self.close_tag("p")
+        if tag in ENDS:
+            self.close_tag(*ENDS[tag])
         values = [v for k, v in attrs if k in ("class", "id", "role") and v]
         words = set(_WORD.findall(" ".join(values).lower()))
         inside = any(e.content for e in self.open)
@@ -102,16 +118,27 @@ class BlockReader(HTMLParser):
         cost = HIDDEN_COST if hidden else ASIDE_COST if aside else 0.0
         content = tag in CONTENT_TAGS or bool(words & CONTENT_WORDS)
         self.count += 1
+        self.n_open[tag] += 1
         # Marks of the whole page describe its layout, not a part of it.
         self.open.append(Element(tag, self.count, *((0.0, False) if tag in ("html", "body") else (cost, content))))
 
-    def close_tag(self, tag: str) -> None:
+    def close_tag(self, tags: str | tuple[str, ...], within: tuple[str, ...] = ()) -> None:
+        """Close the innermost open element of these ``tags``, unless one of ``within`` lies inside it."""
+        tags = (tags,) if isinstance(tags, str) else tags
+        if not any(self.n_open[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag == tag:
+            if self.open[i].tag in tags:
+                self.n_open.subtract(e.tag for e in self.open[i:])
                 del self.open[i:]
                 return
+            if self.open[i].tag in within:
+                return
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.in_link = False
+            return
         if tag not in INLINE:
             self.flush()
         self.close_tag(tag)
@@ -119,10 +146,10 @@ class BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.in_head() and data.strip():
             self.close_tag("head")
-        if any(e.tag in HIDDEN for e in self.open):
+        if any(self.n_open[t] > 0 for t in HIDDEN):
             return
         self.text.append(data)
-        if any(e.tag == "a" for e in self.open):
+        if self.in_link:
             self.linked += len(data)
 
 
@@ -156,12 +183,22 @@ def wrappers(blocks: list[Block]) -> set[int]:
     return found
 
 
-def content_score(block: Block, ignored: set[int]) -> float:
+def text_around(blocks: list[Block]) -> list[float]:
+    """Characters outside links in the container of each block, the block itself included."""
+    containers = [b.path[-2].number if len(b.path) > 1 else 0 for b in blocks]
+    held: Counter[int] = Counter()
+    for container, b in zip(containers, blocks):
+        held[container] += len(b.text) * (1 - b.link_share)
+    return [held[c] for c in containers]
+
+
+def content_score(block: Block, around: float, ignored: set[int]) -> float:
     """Positive for content, negative for boilerplate; its size is the cost of the other label.
 
-    Elements whose number is ``ignored`` do not count as marked.
+    ``around`` is the text of the block's container, so short paragraphs in a long text are
+    content.  Elements whose number is ``ignored`` do not count as marked.
     """
-    score = min(len(block.text) / 100, 3.0) - 1.0 - 4.0 * block.link_share
+    score = min(max(len(block.text) / 100, around / 300), 3.0) - 1.0 - 4.0 * block.link_share
     score += 4.0 * any(e.content for e in block.path) + 1.0 * block.heading
     return score - max((e.aside for e in block.path if e.number not in ignored), default=0.0)
 
@@ -246,7 +283,8 @@ def main_text(html: str | None) -> str:
     reader.close()
     reader.flush()
     ignored = wrappers(reader.blocks)
-    kept = source_side([content_score(b, ignored) for b in reader.blocks], neighbour_edges(reader.blocks))
+    scores = [content_score(b, around, ignored) for b, around in zip(reader.blocks, text_around(reader.blocks))]
+    kept = source_side(scores, neighbour_edges(reader.blocks))
     return "\n\n".join(b.text for b, content in zip(reader.blocks, kept) if content)
 
 
