@@ -23,6 +23,12 @@ from barlake.llm.staging import staged
 from barlake.llm.token_arrays import mix
 
 ROUNDS = 4
+# Sequences that are compressed together until they are placed.
+TOGETHER = 512
+
+
+def _compressed(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=9).compress(data, asbytes=True)
 
 
 def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -40,21 +46,24 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
 
 
 def pack_sequences(docs: DataFrame, encode: Callable[[list[str]], list[list[int]]], end: int, length: int, text: str = "text") -> DataFrame:
-    """Rows ``part``, ``number``, ``n_tokens`` and ``tokens`` (``length`` unsigned 16-bit ids, as a Zstandard frame).
+    """Sequences of ``length`` unsigned 16-bit ids, up to ``TOGETHER`` in a row: ``part``, ``number`` of the first, ``sizes``, ``tokens``.
+
+    ``tokens`` is one Zstandard frame of all sequences of a row, which takes less room than one for each.
 
     Each text is followed by ``end``.  The texts of a partition are packed end
     to end; only its last sequence is filled up with ``end``, beyond
-    ``n_tokens``.  A null text counts as empty.
+    its size.  A null text counts as empty.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, rest = TaskContext.get().partitionId(), 0, np.zeros(0, np.uint16)
 
         def rows(tokens: np.ndarray, sizes: list[int]) -> pa.RecordBatch:
-            data = [pa.compress(tokens[i * length : (i + 1) * length].tobytes(), "zstd", asbytes=True) for i in range(len(sizes))]
-            numbers = np.arange(number, number + len(sizes))
-            columns = [pa.array(np.full(len(sizes), part)), pa.array(numbers), pa.array(sizes, pa.int32()), pa.array(data, pa.binary())]
-            return pa.RecordBatch.from_arrays(columns, ["part", "number", "n_tokens", "tokens"])
+            first = range(0, len(sizes), TOGETHER)
+            data = [_compressed(tokens[i * length : (i + TOGETHER) * length].tobytes()) for i in first]
+            numbers, own = pa.array([number + i for i in first], pa.int64()), pa.array([sizes[i : i + TOGETHER] for i in first], pa.list_(pa.int32()))
+            columns = [pa.array(np.full(len(data), part)), numbers, own, pa.array(data, pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["part", "number", "sizes", "tokens"])
 
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -68,7 +77,7 @@ def pack_sequences(docs: DataFrame, encode: Callable[[list[str]], list[list[int]
         if len(rest):
             yield rows(np.concatenate([rest, np.full(length - len(rest), end, np.uint16)]), [len(rest)])
 
-    return docs.select(text).mapInArrow(pack, "part long, number long, n_tokens int, tokens binary")
+    return docs.select(text).mapInArrow(pack, "part long, number long, sizes array<int>, tokens binary")
 
 
 def write_shards(sequences: DataFrame, out_dir: str, key: int, per_shard: int) -> DataFrame:
@@ -79,17 +88,24 @@ def write_shards(sequences: DataFrame, out_dir: str, key: int, per_shard: int) -
     repeated task writes the same bytes.  The rows returned are ``slot``,
     ``shard``, ``position`` (bytes into the file), ``part``, ``number`` and ``n_tokens``.
     """
-    sizes = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sequences.groupBy("part").agg(F.sum(F.size("sizes")).alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
-    offsets = sizes.select("part", before.alias("before")).checkpoint()
-    total = sequences.count()
-    slot = F.arrow_udf(lambda index: pa.array(permute(index.to_numpy(), total, key)), "long")
-    placed = (
-        sequences.join(F.broadcast(offsets), "part")
-        .withColumn("slot", slot(F.col("before") + F.col("number")))
-        .withColumn("shard", F.floor(F.col("slot") / per_shard))
-        .select("slot", "shard", "part", "number", "n_tokens", "tokens")
-    )
+    offsets = sizes.select("part", before.alias("before"), "n").checkpoint()
+    total = offsets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, number, first, counts, frame in zip(*(column.to_pylist() for column in batch.columns)):
+                tokens = pa.input_stream(pa.py_buffer(frame), compression="zstd").read()
+                length, n = len(tokens) // len(counts), len(counts)
+                slot = permute(np.arange(first, first + n), total, key)
+                data = [_compressed(tokens[i * length : (i + 1) * length]) for i in range(n)]
+                columns = [slot, slot // per_shard, np.full(n, part), np.arange(number, number + n)]
+                columns = [*(pa.array(c, pa.int64()) for c in columns), pa.array(counts, pa.int32()), pa.array(data, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["slot", "shard", "part", "number", "n_tokens", "tokens"])
+
+    known = sequences.join(F.broadcast(offsets), "part").select("part", "number", F.col("before") + F.col("number"), "sizes", "tokens")
+    placed = known.mapInArrow(place, "slot long, shard long, part long, number long, n_tokens int, tokens binary")
     n_shards = max(-(-total // per_shard), 1)
     ordered = placed.repartitionByRange(n_shards, "shard").sortWithinPartitions("slot")
 
