@@ -6,8 +6,10 @@ import collections
 import json
 import math
 import re
+import time
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -251,3 +253,34 @@ def test_language_model(spark, frequent):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(ts), sum(seen[t] > 0 for t in ts), total)
         assert math.isclose(rows[i].base_score, base, rel_tol=1e-9) and rows[i].score < 0
     assert rows[10].score > rows[13].score
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        # Pages made up for the test: a chapter of short paragraphs, an anchor that is never closed, and a formula.
+        ("<div>" + "".join(f"<p>He said no, {i} times." for i in range(40)) + "</div>", "\n\n".join(f"He said no, {i} times." for i in range(40))),
+        (f"<p><a name=top>{'The river rose again. ' * 9}<p>{'By noon it fell. ' * 9}", f"{'The river rose again. ' * 9}".strip() + "\n\n" + f"{'By noon it fell. ' * 9}".strip()),
+        (f"<p>{'Here we see a rule. ' * 20}Where <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.", f"{'Here we see a rule. ' * 20}Where x=1 holds."),
+        (f"<ul>{'<li>One more thing to bring along' * 30}", "\n\n".join(["One more thing to bring along"] * 30)),
+    ],
+)
+def test_whole_articles(page, text):
+    menu = '<nav><a href="/">Home</a> <a href="/news">News</a></nav>'
+    assert html_extraction.main_text(f"<body>{menu}{page}<footer>All rights reserved</footer>") == text
+
+
+def test_many_open_list_items_take_little_time():
+    start = time.process_time()
+    assert html_extraction.main_text("<ul>" + "<li>item" * 50_000).count("item") == 50_000
+    assert time.process_time() - start < 30
+
+
+def test_text_without_marks_of_the_page(sf001):
+    """Without class names and article tags the text stays nearly the same."""
+    lost = total = 0
+    for html in pd.read_parquet(f"{sf001}/pages.parquet")["html"]:
+        plain = re.sub(r"</?article[^>]*>", "<div>", re.sub(r' (class|id|role)="[^"]*"', "", html or ""))
+        blocks, left = (html_extraction.main_text(page).split("\n\n") for page in (html, plain))
+        lost, total = lost + len(set(blocks) - set(left)), total + len(blocks)
+    assert lost < 0.02 * total
