@@ -16,8 +16,11 @@ from barlake.llm.staging import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with letters and a recognisable language."""
-    found = language_id.predict(docs, language_id.fit(docs), name="_language", score="_language_score")
+    """Documents with letters and a recognisable language; all of them if none has a language to learn from."""
+    network = language_id.fit(docs)
+    if network.languages == (language_id.UNDETERMINED,):
+        return docs
+    found = language_id.predict(docs, network, name="_language", score="_language_score")
     kept = (F.col("_language") != language_id.UNDETERMINED) & (F.col("_language_score") >= 0.3)
     return found.where(kept).select(docs.columns)
 
@@ -29,9 +32,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = shingle_join.similar_documents(docs, k=5, per_cent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of every group of near duplicates: that with the smallest id.
+
+    Rows are told apart by their place in the files of ``docs``, so of a row that is repeated one
+    stays, and so does a document without an id if it has no duplicate.
+    """
+    place = F.struct("doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.select(*docs.columns, place.alias("_place"))
+    groups = shingle_join.similar_documents(placed, "_place", k=5, per_cent=80)
+    kept = groups.where("_place = component_id").select("_place")
+    return placed.join(kept, "_place", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
