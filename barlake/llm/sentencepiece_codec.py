@@ -16,6 +16,7 @@ segmentation is used again.
 from __future__ import annotations
 
 from functools import lru_cache
+from hashlib import blake2b
 from heapq import heappop, heappush
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barlake.llm.token_arrays import Words, hash_words, list_array, mix, pieces, texts_of
+from barlake.llm.token_arrays import list_array, mix, pieces, texts_of
 
 SPACE_MARK = "▁"
 # Words with more characters than this have an agenda of their own.
@@ -255,7 +256,7 @@ def spell(v: Vocabulary, words: pa.LargeBinaryArray, opening: np.ndarray) -> Spe
 
 
 def merge_words(v: Vocabulary, spelled: Spelled, salt: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray, Merges]:
-    """Piece ids of the words end to end, the number of pieces of each word, and all merges."""
+    """Piece ids of the words end to end, the number of pieces of each word, and, without dropout, all merges."""
     chars, ranks, first, lengths = spelled
     counts = np.zeros(len(lengths), dtype=np.int64)
     words, found, merges = [], [], [Merges(*(np.zeros(0, np.int64),) * 3)]
@@ -272,7 +273,9 @@ def merge_words(v: Vocabulary, spelled: Spelled, salt: np.ndarray, dropout: floa
             start, column = np.nonzero(rank != _NONE)
             skipped = ~_taken(salt[word[column]], start, v.by_rank[rank[start, column]], dropout)
             agenda[start[skipped], column[skipped]] = _NONE
-        merges += [m._replace(word=word[m.word]) for m in _merge_short(v, ids, agenda, salt[word], dropout)]
+        done = _merge_short(v, ids, agenda, salt[word], dropout)
+        if not dropout:
+            merges += [Merges(*(x.astype(np.int32) for x in (word[m.word], m.start, m.piece))) for m in done]
         left = (inside & (ids != _GONE)).T
         counts[word] = left.sum(axis=1)
         words.append(word)
@@ -319,16 +322,19 @@ def encode_batch(v: Vocabulary, column: pa.Array, dropout: float = 0.0, seed: in
         spelled = spell(v, coded.dictionary.take(pa.array(distinct // 2)), distinct % 2)
         ids, counts, merges = merge_words(v, spelled, np.zeros(len(distinct), np.uint64), 0.0)
         if dropout:
-            whole = hash_words(texts_of(column[begin:stop]), Words(offsets[:-1], offsets[1:], np.arange(len(offsets))))
+            whole = [blake2b(data[a:b], digest_size=8).digest() for a, b in zip(offsets[:-1], offsets[1:])]
+            whole = np.frombuffer(b"".join(whole), dtype=np.uint64)
             place = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first))
             salt = mix(np.repeat(whole, np.diff(first)) ^ mix((place + (seed << 32)).astype(np.uint64)))
             order = np.argsort(merges.word, kind="stable")
             start, merged, steps = merges.start[order], merges.piece[order], np.bincount(merges.word, minlength=len(distinct))
-            often = steps[which]
-            owner = np.repeat(np.arange(len(which)), often)
-            at = _runs((np.cumsum(steps) - steps)[which], often)
+            before = np.cumsum(steps) - steps
             skips = np.zeros(len(which), dtype=bool)
-            skips[owner[~_taken(salt[owner], start[at], merged[at], dropout)]] = True
+            for i in range(0, len(which), _WORDS_AT_ONCE):
+                some = which[i : i + _WORDS_AT_ONCE]
+                owner = i + np.repeat(np.arange(len(some)), steps[some])
+                at = _runs(before[some], steps[some])
+                skips[owner[~_taken(salt[owner], start[at], merged[at], dropout)]] = True
             other = np.flatnonzero(skips)
             own_ids, own_counts, _ = merge_words(v, spelled.take(which[other]), salt[other], dropout)
             which[other] = len(distinct) + np.arange(len(other))
