@@ -27,8 +27,8 @@ ROUNDS = 4
 TOGETHER = 512
 
 
-def _compressed(data: bytes) -> bytes:
-    return pa.Codec("zstd", compression_level=9).compress(data, asbytes=True)
+def _compressed(data: bytes, level: int) -> bytes:
+    return pa.Codec("zstd", compression_level=level).compress(data, asbytes=True)
 
 
 def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -60,7 +60,7 @@ def pack_sequences(docs: DataFrame, encode: Callable[[list[str]], list[list[int]
 
         def rows(tokens: np.ndarray, sizes: list[int]) -> pa.RecordBatch:
             first = range(0, len(sizes), TOGETHER)
-            data = [_compressed(tokens[i * length : (i + TOGETHER) * length].tobytes()) for i in first]
+            data = [_compressed(tokens[i * length : (i + TOGETHER) * length].tobytes(), 9) for i in first]
             numbers, own = pa.array([number + i for i in first], pa.int64()), pa.array([sizes[i : i + TOGETHER] for i in first], pa.list_(pa.int32()))
             columns = [pa.array(np.full(len(data), part)), numbers, own, pa.array(data, pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["part", "number", "sizes", "tokens"])
@@ -99,7 +99,7 @@ def write_shards(sequences: DataFrame, out_dir: str, key: int, per_shard: int) -
                 tokens = pa.input_stream(pa.py_buffer(frame), compression="zstd").read()
                 length, n = len(tokens) // len(counts), len(counts)
                 slot = permute(np.arange(first, first + n), total, key)
-                data = [_compressed(tokens[i * length : (i + 1) * length]) for i in range(n)]
+                data = [_compressed(tokens[i * length : (i + 1) * length], 3) for i in range(n)]
                 columns = [slot, slot // per_shard, np.full(n, part), np.arange(number, number + n)]
                 columns = [*(pa.array(c, pa.int64()) for c in columns), pa.array(counts, pa.int32()), pa.array(data, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["slot", "shard", "part", "number", "n_tokens", "tokens"])
