@@ -153,7 +153,7 @@ def test_chat_round_trip(spark):
 
 def test_licenses(spark):
     docs = ["Some words. Released under the MIT License. More.", "é é Licensed under CC BY-NC 4.0", "the license of the work", None,
-            license_scan.TEMPLATES[1][1].replace("sublicense,", "lend,")]
+            license_scan.NOTICES[1][1].replace("sublicense,", "lend,")]
     found = texts(spark, docs).withColumn("found", license_scan.find_licenses(F.col("text"))).collect()
     assert [[m.license for m in r.found] for r in found] == [["MIT"], ["CC-BY-NC-4.0"], [], [], ["MIT"]]
     assert [r.text[m.start : m.stop] for r in found[:2] for m in r.found] == ["Released under the MIT License", "Licensed under CC BY-NC 4.0"]
