@@ -41,9 +41,18 @@ class Counts(NamedTuple):
     tokens: int
     types: int
     singles: int
+    doubles: int
     texts: int
     frequent: dict[int, int]
 
+    def unseen(self) -> tuple[float, float]:
+        """The probability kept for all unseen words, and that of each of them.
+
+        Their number is estimated from the words seen once and twice (Chao's estimator).
+        """
+        share = max(self.singles, 1) / (self.tokens + 1)
+        return share, share / max(self.singles * (self.singles - 1) / (2 * (self.doubles + 1)), 1)
+
 
 def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words and text ends, and the number of tokens of each text."""
@@ -74,11 +83,11 @@ def count_tokens(docs: DataFrame, held_out: str, text: str, frequent: int) -> Co
     seen = docs.where(~F.col(held_out)).select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = F.collect_list(F.when((F.col("n") >= frequent) & (F.col("word") != int(END)), F.struct("word", "n")))
     ends = F.max(F.when(F.col("word") == int(END), F.col("n")))
-    row = seen.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), ends, top).first()
-    followed = {r.word: r.n for r in row[4]}
-    if (row[3] or 0) >= frequent:
-        followed[int(START)] = row[3]
-    return Counts(row[0] or 0, row[1], row[2], row[3] or 0, followed)
+    row = seen.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2), ends, top).first()
+    followed = {r.word: r.n for r in row[5]}
+    if (row[4] or 0) >= frequent:
+        followed[int(START)] = row[4]
+    return Counts(row[0] or 0, row[1], row[2], row[3], row[4] or 0, followed)
 
 
 class Trie(NamedTuple):
@@ -95,7 +104,7 @@ class Trie(NamedTuple):
         contexts, first = np.unique(context, return_index=True)
         sizes = np.diff(np.append(first, len(context)))
         level = np.repeat(np.arange(len(contexts), dtype=np.uint64), sizes)
-        codes = np.minimum(-np.log10(n / (total + prior)) / CODE_STEP, 65534).astype(np.uint16)
+        codes = np.minimum(np.ceil(-np.log10(n / (total + prior)) / CODE_STEP), 65534).astype(np.uint16)
         return cls(
             EliasFano.pack(contexts), EliasFano.pack(np.append(first, len(context))), EliasFano.pack((level << _U64(KEY_BITS)) | key), codes
         )
@@ -104,12 +113,15 @@ class Trie(NamedTuple):
         """The code of each pair, or 65535 if the context never had this follower."""
         if not len(self.codes):
             return np.full(len(key), 65535, dtype=np.uint16)
-        contexts, keys = self.contexts.unpack(), self.keys.unpack()
-        at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-        place = np.minimum(np.searchsorted(keys, (at.astype(np.uint64) << _U64(KEY_BITS)) | key), len(keys) - 1)
-        first = self.first.unpack().astype(np.int64)
-        known = (contexts[at] == context) & (place >= first[at]) & (place < first[at + 1])
-        known &= (keys[place] & _U64((1 << KEY_BITS) - 1)) == key
+        # Pairs with one context stand together, so each context is looked up once.
+        new = np.append(True, context[1:] != context[:-1])[: len(context)]
+        level = np.minimum(self.contexts.successor(context[new]), self.contexts.size - 1)
+        inside = self.contexts.at(level) == context[new]
+        begin, end = self.first.at(level).astype(np.int64), self.first.at(level + 1).astype(np.int64)
+        run = np.cumsum(new) - 1
+        wanted = (level.astype(np.uint64)[run] << _U64(KEY_BITS)) | key
+        place = np.minimum(self.keys.successor(wanted, begin[run], end[run]), self.keys.size - 1)
+        known = inside[run] & (self.keys.at(place) == wanted)
         return np.where(known, self.codes[place], np.uint16(65535))
 
 
@@ -172,9 +184,10 @@ def _ask(shards: int, frequent: dict[int, int], limit: int):
                 seen = np.bincount(q.of_token, weights=train, minlength=len(q.key)).astype(np.uint32)
                 block, number = (part << 24) + number, number + 1
                 data, offsets = texts_of(batch.column(2)[start:stop])
-                ids = batch.column(0)[start:stop].to_numpy(zero_copy_only=False).astype(np.int64)
+                named = batch.column(0)[start:stop]
+                ids = named.fill_null(0).to_numpy().tobytes() + named.is_valid().to_numpy(zero_copy_only=False).tobytes()
                 packed = pa.Codec("zstd", compression_level=3).compress(data.tobytes(), asbytes=True)
-                rows = [(-1 - block, block, -1, packed, offsets.tobytes(), ids.tobytes())]
+                rows = [(-1 - block, block, -1, packed, offsets.tobytes(), ids)]
                 for s, p in enumerate(q.by_trie(shards)):
                     if len(p):
                         narrow = q.key[p].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
@@ -236,12 +249,14 @@ def _answer(frequent: dict[int, int], texts: int, prior: float):
 
 def _add_up(counts: Counts, prior: float, shards: int, limit: int):
     """Scores of the documents of one block from its texts and the answers of all tries."""
-    unseen = max(counts.singles, 1) / (counts.tokens + 1)
+    unseen, each = counts.unseen()
 
     def add_up(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("shard").to_pylist()
         block, answers = rows[0], rows[1:]
-        offsets, ids = np.frombuffer(block["b"], np.int64), np.frombuffer(block["c"], np.int64)
+        offsets = np.frombuffer(block["b"], np.int64)
+        rows_in = len(offsets) - 1
+        ids = pa.array(np.frombuffer(block["c"], np.int64, rows_in), mask=~np.frombuffer(block["c"], bool, offset=8 * rows_in))
         data = pa.decompress(block["a"], int(offsets[-1]), "zstd")
         q = Questions.of(pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(block["b"]), data]), shards, counts.frequent, limit)
         codes, uses = np.empty(len(q.key), np.uint16), np.zeros(len(q.word), np.int64)
@@ -251,14 +266,14 @@ def _add_up(counts: Counts, prior: float, shards: int, limit: int):
             uses[np.unique(q.of_context[p])] = np.frombuffer(row["b"], np.int64)
         uses[np.searchsorted(q.word, END)] = counts.texts
         n, occurrences = uses[q.of_word], uses[q.of_context]
-        alone = np.where(n > 0, (1 - unseen) * n / max(counts.tokens, 1), unseen)
+        alone = np.where(n > 0, (1 - unseen) * n / max(counts.tokens, 1), each)
         follows = np.where(codes < 65535, 10.0 ** (-CODE_STEP * codes.astype(float)), 0.0)
         model = np.log10(follows + prior / (occurrences + prior) * alone)
         base = np.log10((n + 1) / (counts.tokens + counts.types + 1))
         first = np.cumsum(q.sizes) - q.sizes
         total = lambda per_pair: np.add.reduceat(per_pair[q.of_token], first)
-        columns = [ids, q.sizes, total((n > 0).astype(np.int64)), total(base), total(model)]
-        return pa.table([pa.array(c) for c in columns], names=["id", "n_tokens", "n_known", "base_score", "score"])
+        columns = [q.sizes, total((n > 0).astype(np.int64)), total(base), total(model)]
+        return pa.table([ids, *map(pa.array, columns)], names=["id", "n_tokens", "n_known", "base_score", "score"])
 
     return add_up
 
@@ -279,8 +294,8 @@ def score_texts(
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10
     probability by single words with one added to each count) and ``score``
     (log10 probability by the model).  A word pair is smoothed with ``prior``
-    occurrences by single words; a word never seen has the share of words seen
-    once.  Ids are whole numbers; rows with equal ids are scored one by one.
+    occurrences by single words; words never seen share the probability of words
+    seen once.  Ids are whole numbers or null; rows with equal ids are scored one by one.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(held_out, F.lit(True)).alias("held"), F.col(text).alias("text"))
     counts = count_tokens(rows, "held", "text", frequent)

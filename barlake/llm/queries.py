@@ -153,8 +153,8 @@ def training_sequences(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log probabilities of every document; fold 2 of 7 is kept out of the training."""
-    held_out = fold("doc_id", 7) == 2
+    """Log probabilities of every document; fold 2 of 7 and rows without an id are kept out of the training."""
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(True))
     docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return score_texts(docs, "held_out").withColumn("held_out", held_out)
 
